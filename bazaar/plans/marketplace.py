@@ -32,6 +32,8 @@ class _LazySilver(Mapping):
         self._raw_of = {silver: raw for raw, silver in SILVER_NAMES.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built and name in self._owner.given_silver:
+            self._built[name] = self._owner.given_silver[name]
         if name not in self._built:
             raw = self._raw_of[name]
             self._built[name] = SILVER_BUILDERS[raw](self._owner.raw(raw))
@@ -45,19 +47,26 @@ class _LazySilver(Mapping):
 
 
 class Marketplace:
-    """Silver and gold views of the raw exports stored under ``source_dir``."""
+    """Silver and gold views of the raw exports stored under ``source_dir``.
+
+    ``raw_tables`` replaces raw tables by name; ``silver_tables`` supplies
+    already-typed silver tables (for example a written silver build), which are
+    then used as they are.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str,
                  calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                  calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 raw_tables: dict[str, DataFrame] | None = None):
+                 raw_tables: Mapping[str, DataFrame] | None = None,
+                 silver_tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.start = as_date(calendar_start)
         self.end = as_date(calendar_end)
         self.rows_per_bucket = rows_per_bucket
         self._raw = dict(raw_tables or {})
+        self.given_silver = dict(silver_tables or {})
 
     # raw and silver -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:

@@ -11,11 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
-from bazaar.operators import gold, measures, quality, reports, silver
+from bazaar.operators import approx, gold, measures, models, quality, reports, silver
 from bazaar.operators.calendar import dim_date as build_dim_date
+from bazaar.plans import warehouse
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS
 from bazaar.sources.tables import read_raw, read_table
+from bazaar.streaming import orders as stream_orders
+from bazaar.streaming import reviews as stream_reviews
 
 
 def _m(spark: SparkSession, source_dir: str, start=DEFAULT_CALENDAR_START,
@@ -375,3 +378,93 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str,
     """Recency, frequency, monetary values and 1-5 scores per person."""
     m = _m(spark, source_dir)
     return reports.customer_rfm_scores(m.orders, m.customers, m.items, as_of)
+
+
+# builds ---------------------------------------------------------------------
+def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate keys, type and write the nine silver tables into a new build."""
+    return warehouse.build_silver(spark, source_dir)
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the seventeen checks now and replace today's rows of a quality log."""
+    return warehouse.run_quality_checks(spark, source_dir)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the ten gold tables into a new build."""
+    return warehouse.build_gold(spark, source_dir)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver, quality log and gold, published as one build."""
+    return warehouse.build_warehouse(spark, source_dir)
+
+
+# approximate ----------------------------------------------------------------
+def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct persons per purchase month."""
+    m = _m(spark, source_dir)
+    return approx.approx_unique_customers_by_month(m.orders, m.customers)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per customer state."""
+    m = _m(spark, source_dir)
+    return approx.approx_delivery_days_quantiles(m.orders, m.customers)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """About the k products with the most order lines, in one pass."""
+    return approx.approx_top_products(read_raw(spark, source_dir, "order_items"), k)
+
+
+# models ---------------------------------------------------------------------
+def geo_kmeans_regions(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """Zip prefixes grouped into k regions by their mean coordinates."""
+    centroids = measures.geolocation_prefix_centroids(_m(spark, source_dir).geolocation)
+    return models.geo_kmeans_regions(centroids, k)
+
+
+def customer_rfm_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Behavioural segments of persons from recency, frequency and monetary value."""
+    m = _m(spark, source_dir)
+    return models.customer_rfm_clusters(m.orders, m.customers, m.items, k)
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str,
+                             cutoff: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
+    """Late-delivery probability of delivered orders purchased from ``cutoff`` on."""
+    m = _m(spark, source_dir)
+    return models.late_delivery_classifier(m.orders, m.items, m.customers, m.sellers,
+                                           m.products, cutoff)
+
+
+def low_review_classifier(spark: SparkSession, source_dir: str,
+                          cutoff_key: int = 20190701) -> DataFrame:
+    """Low-review probability of reviews of orders purchased from ``cutoff_key`` on."""
+    m = _m(spark, source_dir)
+    return models.low_review_classifier(m.fact_order_reviews, m.order_measures, cutoff_key)
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str,
+                           horizon_days: int = 28) -> DataFrame:
+    """Daily revenue and orders forecast for the days after the last purchase day."""
+    m = _m(spark, source_dir)
+    return models.daily_revenue_forecast(m.orders, m.items, horizon_days)
+
+
+# streaming ------------------------------------------------------------------
+def stream_daily_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders and line revenue kept current from order and line streams."""
+    return stream_orders.stream_daily_order_kpis(spark, source_dir)
+
+
+def stream_hourly_orders_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase hour and customer state from the order stream."""
+    return stream_orders.stream_hourly_orders_by_state(spark, source_dir)
+
+
+def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review stream without exact repeated rows."""
+    return stream_reviews.stream_review_dedup(spark, source_dir)
