@@ -36,16 +36,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def run_to_completion(writer: DataStreamWriter) -> None:
-    """Process everything available now, then stop (resumes from the checkpoint next time)."""
-    query = writer.trigger(availableNow=True).start()
+def run_to_completion(*writers: DataStreamWriter) -> None:
+    """Process everything available now, then stop (resumes from the checkpoint next time).
+
+    Several writers run as concurrent queries and are awaited together.
+    """
+    queries = [w.trigger(availableNow=True).start() for w in writers]
     try:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
     finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def batch_writer(out_dir: str):

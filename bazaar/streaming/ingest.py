@@ -59,12 +59,14 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_root: str,
     ``table_name``, ``row_count`` and ``file_count`` of everything taken in so far.
     """
     names = tables or [n for n in RAW_SCHEMAS if is_directory(spark, f"{landing_dir}/{n}")]
-    for name in names:
-        stream = new_file_stream(spark, f"{landing_dir}/{name}", name, max_files_per_trigger)
-        run_to_completion(
-            stream.writeStream.foreachBatch(
-                _write_batch(f"{raw_root}/{name}", f"{raw_root}/_files/{name}"))
-            .option("checkpointLocation", f"{checkpoint_root}/{name}"))
+    writers = [
+        new_file_stream(spark, f"{landing_dir}/{name}", name, max_files_per_trigger)
+        .writeStream.queryName(f"ingest_{name}")
+        .foreachBatch(_write_batch(f"{raw_root}/{name}", f"{raw_root}/_files/{name}"))
+        .option("checkpointLocation", f"{checkpoint_root}/{name}")
+        for name in names
+    ]
+    run_to_completion(*writers)
     return ingest_summary(spark, raw_root, names)
 
 

@@ -39,6 +39,11 @@ ORDER_STATE_SCHEMA = T.StructType([
 ])
 
 
+def cents(c: str) -> F.Column:
+    """An amount as whole cents, exact after rounding to two places."""
+    return (to_money(c) * 100).cast("bigint")
+
+
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders and lines as one stream of per-order events; money in whole cents."""
     o = orders.select(
@@ -48,7 +53,6 @@ def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("price_cents"),
         F.lit(0).cast("bigint").alias("freight_cents"),
     )
-    cents = lambda c: (to_money(c) * 100).cast("bigint")
     i = items.select(
         "order_id",
         F.lit(None).cast("date").alias("purchase_date"),
