@@ -29,9 +29,12 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Surrounding spaces are data: Spark's CSV writer trims them unless told not to.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
-                    "inferSchema": "false", "encoding": "UTF-8"}
-CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "true"}
+                    "inferSchema": "false", "encoding": "UTF-8",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "true",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 class DuplicateTableName(ValueError):

@@ -21,7 +21,8 @@ def spark():
         "bazaar-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.default.parallelism": "8",
-              "spark.driver.memory": "4g"})
+              "spark.driver.memory": "4g",
+              "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bazaar-tests-"))
