@@ -11,8 +11,8 @@ Shared definitions:
 Shape rules followed throughout: reduce each side to the grain of the measure
 before joining (so nothing multiplies), aggregate map-side before shuffling hot
 keys (one seller holds a tenth of all lines, one state a quarter of customers),
-and compute shares by joining a one-row total on a constant key instead of a
-cross join. Windows without a partition run only over results whose size is
+and compute shares against totals taken as scalar subqueries (``scalar()``:
+evaluated once, no join). Windows without a partition run only over results whose size is
 bounded by a calendar or by the number of places, never by the number of rows.
 """
 
@@ -28,17 +28,6 @@ from bazaar.operators.gold import on_time
 UNKNOWN_CATEGORY = "unknown"
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row ``total`` to every row of ``df``.
-
-    The join is on a constant key and the one-row side is broadcast, so this is
-    an equi-join with a size bound of one row.
-    """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
-
-
 def dated_orders(orders_fact: DataFrame) -> DataFrame:
     """Orders whose purchase day is on the calendar."""
     return orders_fact.where(F.col("purchase_date_key").isNotNull())
@@ -218,16 +207,13 @@ def revenue_by_customer_state(orders_fact: DataFrame, customers: DataFrame) -> D
         money_sum("items_gross_revenue").alias("gross_revenue"),
         F.count_distinct("order_id").alias("orders_count"),
     )
-    total = per_state.agg(F.sum("gross_revenue").alias("_total"))
+    total = per_state.agg(F.sum("gross_revenue")).scalar()
     by_revenue = Window.orderBy(F.desc("gross_revenue"))
-    return (
-        with_total(per_state, total)
-        .select(
-            "customer_state", "gross_revenue",
-            F.col("orders_count").cast("bigint").alias("orders_count"),
-            ratio("gross_revenue", "_total").alias("revenue_share"),
-            F.rank().over(by_revenue).cast("int").alias("revenue_rank"),
-        )
+    return per_state.select(
+        "customer_state", "gross_revenue",
+        F.col("orders_count").cast("bigint").alias("orders_count"),
+        ratio("gross_revenue", total).alias("revenue_share"),
+        F.rank().over(by_revenue).cast("int").alias("revenue_rank"),
     )
 
 
@@ -316,13 +302,13 @@ def seller_on_time_rate(orders_fact: DataFrame, items_fact: DataFrame,
     known = items_fact.select("order_id", "seller_id").join(
         sellers.select("seller_id"), "seller_id", "left_semi").select("order_id").distinct()
     overall = known.join(status, "order_id").agg(
-        ratio(F.count_if(on_time()), F.count(F.lit(1))).alias("_overall"))
-    return with_total(per_state, overall).select(
+        ratio(F.count_if(on_time()), F.count(F.lit(1)))).scalar()
+    return per_state.select(
         "seller_state",
         F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
         F.col("on_time_orders").cast("bigint").alias("on_time_orders"),
         ratio("on_time_orders", "delivered_orders").alias("on_time_rate"),
-        (ratio("on_time_orders", "delivered_orders") - F.col("_overall")).alias("rate_gap"),
+        (ratio("on_time_orders", "delivered_orders") - overall).alias("rate_gap"),
     )
 
 
@@ -382,12 +368,12 @@ def payment_type_share(payments_fact: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders_count"),
         money_sum("payment_value").alias("payment_value"),
     )
-    total = payments_fact.agg(F.count_distinct("order_id").alias("_orders"))
-    return with_total(per_type, total).select(
+    total = payments_fact.agg(F.count_distinct("order_id")).scalar()
+    return per_type.select(
         "payment_type",
         F.col("orders_count").cast("bigint").alias("orders_count"),
         "payment_value",
-        ratio("orders_count", "_orders").alias("order_share"),
+        ratio("orders_count", total).alias("order_share"),
     )
 
 

@@ -83,11 +83,10 @@ def ingest_summary(spark: SparkSession, raw_root: str, names: list[str]) -> Data
             parts.append(spark.createDataFrame(
                 [(name, 0, 0)], "table_name string, row_count bigint, file_count bigint"))
             continue
-        rows = read_ingested(spark, raw_root, name).agg(F.count(F.lit(1)).alias("row_count"))
+        rows = read_ingested(spark, raw_root, name).agg(F.count(F.lit(1))).scalar()
         files = spark.read.parquet(f"{raw_root}/_files/{name}").agg(
-            F.count_distinct("_source_file").alias("file_count"))
-        one = F.lit(1).alias("_one")
-        parts.append(rows.select("*", one).join(files.select("*", one), "_one").select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
-            F.col("file_count").cast("bigint")))
+            F.count_distinct("_source_file")).scalar()
+        parts.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), rows.cast("bigint").alias("row_count"),
+            files.cast("bigint").alias("file_count")))
     return reduce(DataFrame.unionByName, parts)
