@@ -174,7 +174,8 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
     :mod:`bazaar.operators.ranking` for how that avoids a one-task window.
     """
     measures = order_measures(orders, items, payments, start, end)
-    numbered = dense_row_number(measures, "order_id", "order_key", rows_per_bucket)
+    numbered = dense_row_number(measures, "order_id", "order_key", rows_per_bucket,
+                                keys=orders.select("order_id"))
     return numbered.select("order_key", *measures.columns)
 
 

@@ -8,6 +8,10 @@ Shared definitions:
 * a month is the first day of the month;
 * a person is ``customer_unique_id`` of the order's customer record.
 
+The order fact has exactly one row per order, so orders are counted with
+``count(*)``; that leaves at most one distinct count per aggregate, which Spark
+plans as a two-phase aggregate without row expansion.
+
 Shape rules followed throughout: reduce each side to the grain of the measure
 before joining (so nothing multiplies), aggregate map-side before shuffling hot
 keys (one seller holds a tenth of all lines, one state a quarter of customers),
@@ -52,7 +56,7 @@ def executive_kpis(orders_fact: DataFrame, customers: DataFrame,
         o.join(people, "customer_id", "left")
         .agg(
             money_sum(revenue).alias("gross_revenue"),
-            F.count_distinct("order_id").alias("orders_count"),
+            F.count(F.lit(1)).alias("orders_count"),
             F.count_distinct("customer_unique_id").alias("customers_count"),
             F.count_if(on_time()).alias("_on_time"),
             F.count_if(F.col("order_status") == "delivered").alias("_delivered"),
@@ -174,9 +178,9 @@ def new_vs_returning_customers(orders_fact: DataFrame, customers: DataFrame) ->
 
 
 def orders_by_person(orders_fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct dated orders per person."""
+    """Dated orders per person (the order fact has one row per order)."""
     return orders_with_person(orders_fact, customers).groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("orders"))
+        F.count(F.lit(1)).alias("orders"))
 
 
 def orders_per_customer(orders_fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -205,7 +209,7 @@ def revenue_by_customer_state(orders_fact: DataFrame, customers: DataFrame) -> D
     """Revenue, orders, share of revenue and rank (1, 2, 2, 4) per customer state."""
     per_state = orders_with_person(orders_fact, customers).groupBy("customer_state").agg(
         money_sum("items_gross_revenue").alias("gross_revenue"),
-        F.count_distinct("order_id").alias("orders_count"),
+        F.count(F.lit(1)).alias("orders_count"),
     )
     total = per_state.agg(F.sum("gross_revenue")).scalar()
     by_revenue = Window.orderBy(F.desc("gross_revenue"))
@@ -252,7 +256,7 @@ def customer_geo_demand(orders_fact: DataFrame, customers: DataFrame,
     """
     demand = orders_with_person(orders_fact, customers).groupBy(
         F.col("customer_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.count_distinct("order_id").alias("orders_count"),
+        F.count(F.lit(1)).alias("orders_count"),
         F.count_distinct("customer_unique_id").alias("persons"),
         money_sum("items_gross_revenue").alias("gross_revenue"),
     )

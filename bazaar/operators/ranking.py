@@ -59,14 +59,22 @@ def _bucket_count(rows: int, rows_per_bucket: int) -> int:
 
 
 def dense_row_number(df: DataFrame, order_col: str, out_col: str,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out_col`` = 1..N following ascending ``order_col`` (byte order for text)."""
-    total = df.count()
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     keys: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col`` = 1..N following ascending ``order_col`` (byte order for text).
+
+    ``keys`` is a cheaper DataFrame with the same ``order_col`` values, one per
+    row of ``df`` (for example the key column of the table ``df`` was built
+    from); the row count and the cut-point sample are taken from it, so ``df``
+    itself is computed only once.
+    """
+    keys = keys if keys is not None else df
+    total = keys.count()
     buckets = _bucket_count(total, rows_per_bucket)
     if buckets == 1:
         w = Window.orderBy(F.col(order_col).asc_nulls_first())
         return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
-    cuts = cut_points(df, order_col, buckets, total)
+    cuts = cut_points(keys, order_col, buckets, total)
     tagged = df.withColumn("_bucket", bucket_of(order_col, cuts))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from bazaar.operators.ranking import dense_row_number, rank_by_value
+from bazaar.plans.marketplace import Marketplace
+from bazaar.plans.reports_sql import FACT_ORDERS
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1000, 7])
@@ -30,3 +33,9 @@ def test_rank_by_value_matches_sql_rank_with_a_hot_value(spark, ascending, rows_
     for i, v in enumerate(values):
         before = sum(1 for w in values if (w < v if ascending else w > v))
         assert got[i] == before + 1
+
+
+def test_order_key_through_many_ranges_matches_reference_sql(spark, sf001):
+    facts = Marketplace(spark, sf001, rows_per_bucket=450).fact_orders
+    assert "_bucket" not in facts.columns
+    assert_same_rows(rows_of_spark(facts), rows_of_duck(duck(sf001), FACT_ORDERS), "order_key")
