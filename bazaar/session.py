@@ -8,10 +8,7 @@ under the shared folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -84,28 +81,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executors' Python workers.
-
-    Jobs that run pandas functions on executors pickle them by module name, so
-    the workers must be able to import the package. Installed deployments
-    already can; otherwise the package is zipped once per application and
-    added with ``addPyFile``, which Spark distributes to every executor.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="bazaar-pkg-"), "bazaar.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("bazaar", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

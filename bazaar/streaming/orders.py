@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.dates import parse_timestamp
 from bazaar.functions.money import MONEY, to_money
 from bazaar.operators.silver import silver_customers
-from bazaar.session import new_run_dir, ship_package
+from bazaar.session import new_run_dir
 from bazaar.sources.tables import read_raw
 from bazaar.streaming.common import (
     batch_writer,
@@ -22,7 +18,8 @@ from bazaar.streaming.common import (
     run_to_completion,
 )
 
-DELTA_SCHEMA = T.StructType([
+ORDER_TOTALS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
     T.StructField("purchase_date", T.DateType()),
     T.StructField("orders", T.LongType()),
     T.StructField("lines", T.LongType()),
@@ -30,14 +27,6 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("freight_cents", T.LongType()),
 ])
 
-ORDER_STATE_SCHEMA = T.StructType([
-    T.StructField("purchase_date", T.DateType()),
-    T.StructField("order_seen", T.BooleanType()),
-    T.StructField("pending_lines", T.LongType()),
-    T.StructField("pending_price_cents", T.LongType()),
-    T.StructField("pending_freight_cents", T.LongType()),
-])
-
 
 def cents(c: str) -> F.Column:
     """An amount as whole cents, exact after rounding to two places."""
@@ -49,67 +38,45 @@ def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     o = orders.select(
         "order_id",
         F.to_date(parse_timestamp("order_purchase_timestamp")).alias("purchase_date"),
-        F.lit(True).alias("is_order"),
+        F.lit(1).cast("bigint").alias("orders"),
+        F.lit(0).cast("bigint").alias("lines"),
         F.lit(0).cast("bigint").alias("price_cents"),
         F.lit(0).cast("bigint").alias("freight_cents"),
     )
     i = items.select(
         "order_id",
         F.lit(None).cast("date").alias("purchase_date"),
-        F.lit(False).alias("is_order"),
+        F.lit(0).cast("bigint").alias("orders"),
+        F.lit(1).cast("bigint").alias("lines"),
         cents("price").alias("price_cents"),
         cents("freight_value").alias("freight_cents"),
     )
     return o.unionByName(i)
 
 
-def fold_order_events(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: turn arriving order and line rows into per-day deltas.
+def order_totals(events: DataFrame) -> DataFrame:
+    """Running totals per order: its purchase day (once the order arrived), lines and money.
 
-    Lines that arrive before their order wait in the state as running totals;
-    when the order arrives its purchase day is remembered, the waiting totals
-    are released, and later lines go straight to that day. Lines of an order
-    that never arrives are never released. Batches arrive as bounded Arrow
-    chunks, so a large order never has to fit in memory at once.
+    As a streaming aggregation the state is one small row per order, kept in the
+    JVM state store; lines that arrive before their order simply wait there
+    with a NULL purchase day.
     """
-    if state.exists:
-        day, seen, n_lines, price, freight = state.get
-    else:
-        day, seen, n_lines, price, freight = None, False, 0, 0, 0
-    out = []
-    for pdf in batches:
-        is_order = pdf["is_order"].astype(bool)
-        orders = pdf[is_order]
-        lines = pdf[~is_order]
-        n_new = len(lines)
-        p_new = int(lines["price_cents"].sum()) if n_new else 0
-        f_new = int(lines["freight_cents"].sum()) if n_new else 0
-        if not seen and len(orders):
-            day, seen = orders["purchase_date"].iloc[0], True
-            out.append((day, len(orders), n_lines + n_new, price + p_new, freight + f_new))
-            n_lines, price, freight = 0, 0, 0
-        elif seen:
-            out.append((day, len(orders), n_new, p_new, f_new))
-        else:
-            n_lines, price, freight = n_lines + n_new, price + p_new, freight + f_new
-    state.update((day, seen, n_lines, price, freight))
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def order_day_deltas(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per-day deltas of orders, lines and money from order and line streams."""
-    return order_events(orders, items).groupBy("order_id").applyInPandasWithState(
-        fold_order_events, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def daily_totals_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Sum the delta log into one row per purchase day."""
+    return events.groupBy("order_id").agg(
+        F.max("purchase_date").alias("purchase_date"),
+        F.sum("orders").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("price_cents").alias("price_cents"),
+        F.sum("freight_cents").alias("freight_cents"),
+    )
+
+
+def daily_totals_from_orders(per_order: DataFrame) -> DataFrame:
+    """One row per purchase day from per-order totals; orders never seen are left out."""
     def money(c: str) -> F.Column:
         return (F.sum(c).cast("decimal(38,0)") / 100).cast(MONEY)
 
-    return deltas.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
+    known = per_order.where(F.col("purchase_date").isNotNull() & (F.col("orders") > 0))
+    return known.groupBy("purchase_date").agg(
         F.sum("orders").cast("bigint").alias("orders_count"),
         F.sum("lines").cast("bigint").alias("lines_count"),
         money("price_cents").alias("gross_revenue"),
@@ -122,19 +89,20 @@ def stream_daily_order_kpis(spark: SparkSession, source_dir: str, work_dir: str
     """Keep daily order counts and line revenue current as orders and lines stream in.
 
     No row is dropped for arriving late, and lines may come before their order.
-    The state holds one purchase day per order (plus running totals for lines
-    still waiting for their order). Deltas go to an exactly-once Parquet sink;
-    the daily table is their sum. Re-running with the same ``work_dir`` resumes.
+    Per-order totals are a JVM streaming aggregation in update mode; each
+    micro-batch writes the new totals of the orders it touched into its own
+    ``batch_id`` folder (exactly-once by overwrite), and the daily table sums
+    each order's latest totals. Re-running with the same ``work_dir`` resumes.
     """
-    ship_package(spark)
     work_dir = work_dir or new_run_dir(spark, "daily-order-kpis")
     orders = read_raw_stream(spark, source_dir, "market_orders", max_files_per_trigger)
     items = read_raw_stream(spark, source_dir, "order_items", max_files_per_trigger)
-    deltas = order_day_deltas(orders, items)
-    run_to_completion(deltas.writeStream.format("parquet").outputMode("append")
-                      .option("path", f"{work_dir}/deltas")
+    totals = order_totals(order_events(orders, items))
+    run_to_completion(totals.writeStream.outputMode("update")
+                      .foreachBatch(batch_writer(f"{work_dir}/updates"))
                       .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    return daily_totals_from_deltas(spark.read.schema(DELTA_SCHEMA).parquet(f"{work_dir}/deltas"))
+    latest = latest_versions(spark, f"{work_dir}/updates", ["order_id"], ORDER_TOTALS_SCHEMA)
+    return daily_totals_from_orders(latest)
 
 
 HOURLY_SCHEMA = T.StructType([
