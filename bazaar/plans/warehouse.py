@@ -33,6 +33,7 @@ from bazaar.operators import gold
 from bazaar.operators.calendar import dim_date
 from bazaar.operators.quality import quality_report
 from bazaar.operators.silver import SILVER_BUILDERS, primary_key_violations
+from bazaar.concurrency import run_all
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS, SILVER_NAMES
 from bazaar.session import new_run_dir, new_run_id
@@ -98,13 +99,15 @@ def write_silver(spark: SparkSession, raw: Mapping[str, DataFrame], silver_dir:
     of its table; since the build folder is new, nothing published changes.
     """
     validate_primary_keys(raw)
-    paths = {}
-    for raw_name, build in SILVER_BUILDERS.items():
-        name = SILVER_NAMES[raw_name]
-        path = f"{silver_dir}/{name}"
-        if not (resume and is_complete(spark, path)):
-            write_table(build(raw[raw_name]), path)
-        paths[name] = path
+    paths = {SILVER_NAMES[raw_name]: f"{silver_dir}/{SILVER_NAMES[raw_name]}"
+             for raw_name in SILVER_BUILDERS}
+    writes = {
+        SILVER_NAMES[raw_name]: (lambda b=build, r=raw_name:
+                                 write_table(b(raw[r]), paths[SILVER_NAMES[r]]))
+        for raw_name, build in SILVER_BUILDERS.items()
+        if not (resume and is_complete(spark, paths[SILVER_NAMES[raw_name]]))
+    }
+    run_all(writes)
     return paths
 
 
@@ -171,12 +174,13 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: s
             spark.read.parquet(f"{gold_dir}/fact_orders"),
             spark.read.parquet(f"{gold_dir}/dim_date")),
     }
-    paths = {}
-    for name in GOLD_TABLES:
-        path = f"{gold_dir}/{name}"
-        if not (resume and is_complete(spark, path)):
-            write_table(builders[name](), path)
-        paths[name] = path
+    paths = {name: f"{gold_dir}/{name}" for name in GOLD_TABLES}
+    todo = [n for n in GOLD_TABLES if not (resume and is_complete(spark, paths[n]))]
+    # The daily KPI table reads the written order fact and calendar, so it goes last.
+    last = "fact_daily_marketplace_kpis"
+    run_all({n: (lambda n=n: write_table(builders[n](), paths[n])) for n in todo if n != last})
+    if last in todo:
+        write_table(builders[last](), paths[last])
     return paths
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
 from bazaar.session import new_run_id
 
@@ -92,9 +93,12 @@ def land_files(spark: SparkSession, source_dir: str, landing_root: str) -> tuple
     """
     files = discover_csv_files(spark, source_dir)
     load_dir = f"{landing_root.rstrip('/')}/load={new_run_id()}"
-    for name, path in sorted(files.items()):
+
+    def land(name: str, path: str) -> None:
         read_export(spark, path).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(
             f"{load_dir}/{name}")
+
+    run_all({name: (lambda n=name, p=path: land(n, p)) for name, path in sorted(files.items())})
     return load_dir, sorted(files)
 
 
@@ -158,10 +162,9 @@ def ingest_raw_tables(spark: SparkSession, load_dir: str, raw_root: str) -> Data
     tables = landed_tables(spark, load_dir)
     if not tables:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    parts = []
-    for name in tables:
-        target = f"{raw_root.rstrip('/')}/{name}.parquet"
-        ingest_table(spark, f"{load_dir}/{name}", name).write.mode("overwrite").parquet(target)
-        parts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
+    targets = {name: f"{raw_root.rstrip('/')}/{name}.parquet" for name in tables}
+    run_all({name: (lambda n=name: ingest_table(spark, f"{load_dir}/{n}", n)
+                    .write.mode("overwrite").parquet(targets[n])) for name in tables})
+    parts = [spark.read.parquet(targets[name]).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     return reduce(DataFrame.unionByName, parts)
