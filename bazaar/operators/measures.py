@@ -293,13 +293,24 @@ def order_seller_states(items_fact: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def seller_on_time_rate(orders_fact: DataFrame, items_fact: DataFrame,
-                        sellers: DataFrame) -> DataFrame:
-    """Delivered orders, on-time orders, rate and gap to the overall rate per seller state."""
+                        sellers: DataFrame, by: str = "seller_state") -> DataFrame:
+    """Delivered orders, on-time orders, rate and gap to the overall rate per seller group.
+
+    ``by`` is ``seller_state`` (default) or ``seller_id``. An order counts once
+    in every group one of its lines belongs to. The overall rate is taken over
+    the distinct delivered orders with at least one line of a known seller.
+    """
+    if by not in ("seller_state", "seller_id"):
+        raise ValueError(f"by must be seller_state or seller_id, not {by!r}")
     status = orders_fact.select("order_id", "order_status", "delivered_customer_date_key",
                                 "estimated_delivery_date_key").where(
         F.col("order_status") == "delivered")
-    states = order_seller_states(items_fact, sellers).join(status, "order_id")
-    per_state = states.groupBy("seller_state").agg(
+    if by == "seller_state":
+        groups = order_seller_states(items_fact, sellers)
+    else:
+        groups = items_fact.select("order_id", "seller_id").distinct().join(
+            sellers.select("seller_id"), "seller_id", "left_semi")
+    per_group = groups.join(status, "order_id").groupBy(by).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(on_time()).alias("on_time_orders"),
     )
@@ -307,8 +318,8 @@ def seller_on_time_rate(orders_fact: DataFrame, items_fact: DataFrame,
         sellers.select("seller_id"), "seller_id", "left_semi").select("order_id").distinct()
     overall = known.join(status, "order_id").agg(
         ratio(F.count_if(on_time()), F.count(F.lit(1)))).scalar()
-    return per_state.select(
-        "seller_state",
+    return per_group.select(
+        by,
         F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
         F.col("on_time_orders").cast("bigint").alias("on_time_orders"),
         ratio("on_time_orders", "delivered_orders").alias("on_time_rate"),

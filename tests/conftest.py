@@ -22,7 +22,8 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.default.parallelism": "8",
               "spark.driver.memory": "4g",
-              "spark.ui.showConsoleProgress": "false"})
+              "spark.ui.showConsoleProgress": "false",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="bazaar-tests-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bazaar-tests-"))
