@@ -28,7 +28,7 @@ def parse_timestamp(c: str | Column, label: str | None = None) -> Column:
     """Parse export text into ``timestamp_ntz``; NULL stays NULL, junk fails the job.
 
     Under ANSI mode the parser itself raises; the explicit ``raise_error`` keeps
-    the same contract when a session runs with ANSI mode off.
+    the same behaviour when a session runs with ANSI mode off.
     """
     text = _col(c)
     parsed = F.to_timestamp_ntz(text, F.lit(TIMESTAMP_PATTERN))
