@@ -36,7 +36,7 @@ from bazaar.operators.silver import SILVER_BUILDERS, primary_key_violations
 from bazaar.concurrency import run_all
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS, SILVER_NAMES
-from bazaar.session import new_run_dir, new_run_id
+from bazaar.session import new_run_dir, new_run_id, path_exists
 from bazaar.sources.jdbc import publish_tables
 from bazaar.sources.tables import read_raw
 
@@ -51,16 +51,9 @@ class PrimaryKeyViolation(RuntimeError):
     """A keyed raw table holds a NULL or repeated key; nothing was written."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder carries the writer's ``_SUCCESS`` flag."""
-    fs, hpath = _hadoop_path(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(hpath))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -208,8 +201,7 @@ def publish_build(spark: SparkSession, dest_root: str, run_id: str) -> None:
 
 def published_build(spark: SparkSession, dest_root: str) -> str | None:
     """Folder of the newest published build, or None before the first one."""
-    fs, hpath = _hadoop_path(spark, f"{dest_root}/published")
-    if not fs.exists(hpath):
+    if not path_exists(spark, f"{dest_root}/published"):
         return None
     latest = spark.read.parquet(f"{dest_root}/published").agg(F.max("run_id")).first()[0]
     return None if latest is None else f"{dest_root}/builds/{latest}"
