@@ -327,6 +327,41 @@ def seller_on_time_rate(orders_fact: DataFrame, items_fact: DataFrame,
     )
 
 
+def delivery_performance_by_route(orders_fact: DataFrame, items_fact: DataFrame,
+                                  sellers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders, mean delivery days and late share per (seller state, customer state).
+
+    Orders count when delivered with purchase, delivery and estimated days all
+    on the calendar; an order shipped from two seller states counts on both
+    routes. Delivery days are calendar days from purchase to delivery; late
+    means delivered on a day after the estimated day.
+    """
+    delivered = dated_orders(orders_fact).where(
+        (F.col("order_status") == "delivered")
+        & F.col("delivered_customer_date_key").isNotNull()
+        & F.col("estimated_delivery_date_key").isNotNull()
+    ).select(
+        "order_id", "customer_id",
+        F.datediff(key_to_date("delivered_customer_date_key"),
+                   key_to_date("purchase_date_key")).alias("days"),
+        (F.col("delivered_customer_date_key") > F.col("estimated_delivery_date_key"))
+        .alias("late"))
+    routes = (
+        order_seller_states(items_fact, sellers)
+        .join(delivered, "order_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    agg = routes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg(F.col("days").cast("double")).alias("avg_delivery_days"),
+        F.count_if("late").alias("_late"),
+    )
+    return agg.select("seller_state", "customer_state",
+                      F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+                      "avg_delivery_days",
+                      ratio("_late", "delivered_orders").alias("late_share"))
+
+
 def _cancellation(grouped: DataFrame, key: str) -> DataFrame:
     agg = grouped.groupBy(key).agg(
         F.count(F.lit(1)).alias("orders_count"),

@@ -280,6 +280,13 @@ def cancellation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.cancellation_by_state(m.order_measures, m.fact_order_items, m.sellers)
 
 
+def delivery_performance_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, mean delivery days and late share per seller-to-customer state route."""
+    m = _m(spark, source_dir)
+    return measures.delivery_performance_by_route(m.order_measures, m.fact_order_items,
+                                                  m.sellers, m.customers)
+
+
 def cancellation_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled share per customer state."""
     m = _m(spark, source_dir)

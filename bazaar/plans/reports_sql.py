@@ -307,6 +307,21 @@ SELECT os.seller_state, COUNT(*) AS orders_count,
     AS cancellation_rate
 FROM os JOIN fo o ON o.order_id = os.order_id GROUP BY 1""")
 
+DELIVERY_PERFORMANCE_BY_ROUTE = _q("""
+, os AS (SELECT DISTINCT fi.order_id, s.seller_state FROM fi JOIN sellers s ON s.seller_id = fi.seller_id),
+d AS (
+  SELECT f.order_id, c.customer_state,
+    datediff('day', strptime(CAST(f.purchase_date_key AS VARCHAR), '%Y%m%d'),
+      strptime(CAST(f.delivered_customer_date_key AS VARCHAR), '%Y%m%d')) AS days,
+    f.delivered_customer_date_key > f.estimated_delivery_date_key AS late
+  FROM fo_dated f JOIN customers c ON c.customer_id = f.customer_id
+  WHERE f.order_status = 'delivered' AND f.delivered_customer_date_key IS NOT NULL
+    AND f.estimated_delivery_date_key IS NOT NULL)
+SELECT os.seller_state, d.customer_state, COUNT(*) AS delivered_orders,
+  AVG(CAST(d.days AS DOUBLE)) AS avg_delivery_days,
+  CAST(SUM(CASE WHEN d.late THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS late_share
+FROM os JOIN d ON d.order_id = os.order_id GROUP BY 1, 2""")
+
 CANCELLATION_BY_CUSTOMER_STATE = _q("""
 SELECT customer_state, COUNT(*) AS orders_count,
   SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders,

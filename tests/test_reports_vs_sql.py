@@ -42,6 +42,7 @@ CASES = {
     "seller_on_time_rate": reports_sql.SELLER_ON_TIME_RATE,
     "cancellation_by_state": reports_sql.CANCELLATION_BY_STATE,
     "cancellation_by_customer_state": reports_sql.CANCELLATION_BY_CUSTOMER_STATE,
+    "delivery_performance_by_route": reports_sql.DELIVERY_PERFORMANCE_BY_ROUTE,
     "review_score_by_delivery": reports_sql.REVIEW_SCORE_BY_DELIVERY,
     "payment_type_share": reports_sql.PAYMENT_TYPE_SHARE,
     "payment_mix_by_month": reports_sql.PAYMENT_MIX_BY_MONTH,
