@@ -63,14 +63,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def _count_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``(table_name, row_count)`` read back from written tables, as one Spark job."""
-    parts = [spark.read.parquet(p).select(F.lit(name).alias("table_name"))
-             for name, p in paths.items()]
-    counted = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("row_count"))
-    names = spark.createDataFrame([(n,) for n in paths], "table_name string")
-    return names.join(counted, "table_name", "left").select(
-        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+    """``(table_name, row_count)`` read back from written tables.
+
+    Each count reads no column data; the counts run side by
+    side and only one number per table reaches the driver.
+    """
+    counted = run_all({name: (lambda p=p: spark.read.parquet(p).count())
+                       for name, p in paths.items()})
+    return spark.createDataFrame([(name, int(counted[name])) for name in paths],
+                                 "table_name string, row_count bigint")
 
 
 # silver -----------------------------------------------------------------------
