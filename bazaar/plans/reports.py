@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
 from bazaar.operators import approx, gold, measures, models, quality, reports, silver
-from bazaar.operators.calendar import dim_date as build_dim_date
 from bazaar.plans import warehouse
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS
@@ -84,12 +83,6 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # gold -----------------------------------------------------------------------
-def dim_date(spark: SparkSession, source_dir: str, calendar_start=DEFAULT_CALENDAR_START,
-             calendar_end=DEFAULT_CALENDAR_END) -> DataFrame:
-    """The calendar dimension (its size depends only on the two dates)."""
-    return build_dim_date(spark, calendar_start, calendar_end)
-
-
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension."""
     return gold.dim_customers(_m(spark, source_dir).customers)
