@@ -56,10 +56,25 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+# Day key each fact is partitioned by when a build asks for day partitions.
+FACT_DAY_KEYS = {
+    "fact_order_reviews": "review_creation_date_key",
+    "fact_order_items": "order_purchase_date_key",
+    "fact_order_payments": "order_approved_at",
+    "fact_orders": "purchase_date_key",
+}
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+                partition_by: str | None = None) -> None:
     """Write one table as Parquet. Modes: ``overwrite`` (replace), ``append``,
-    ``errorifexists`` (fail if present) and ``ignore`` (keep an existing table)."""
-    df.write.mode(mode).parquet(path)
+    ``errorifexists`` (fail if present) and ``ignore`` (keep an existing table).
+    ``partition_by`` writes one folder per value of that column, so readers that
+    filter on it skip the other folders."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def _count_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -151,8 +166,14 @@ def run_quality_checks(spark: SparkSession, source_dir: str, log_dir: str | None
 
 # gold -------------------------------------------------------------------------
 def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: str,
-               start: dt.date, end: dt.date, resume: bool = False) -> dict[str, str]:
-    """Write the ten gold tables from silver; the daily KPIs read the written order fact."""
+               start: dt.date, end: dt.date, resume: bool = False,
+               partition_facts_by_day: bool = False) -> dict[str, str]:
+    """Write the ten gold tables from silver; the daily KPIs read the written order fact.
+
+    ``partition_facts_by_day`` writes the four facts partitioned by their day key
+    (see ``FACT_DAY_KEYS``): worth it for large facts read by date range, too many
+    small files for small ones.
+    """
     m = Marketplace(spark, "", start, end, silver_tables=silver)
     builders = {
         "dim_customers": lambda: gold.dim_customers(m.customers),
@@ -172,7 +193,11 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: s
     todo = [n for n in GOLD_TABLES if not (resume and is_complete(spark, paths[n]))]
     # The daily KPI table reads the written order fact and calendar, so it goes last.
     last = "fact_daily_marketplace_kpis"
-    run_all({n: (lambda n=n: write_table(builders[n](), paths[n])) for n in todo if n != last})
+    def write(name: str) -> None:
+        key = FACT_DAY_KEYS.get(name) if partition_facts_by_day else None
+        write_table(builders[name](), paths[name], partition_by=key)
+
+    run_all({n: (lambda n=n: write(n)) for n in todo if n != last})
     if last in todo:
         write_table(builders[last](), paths[last])
     return paths
@@ -181,13 +206,14 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: s
 def build_gold(spark: SparkSession, source_dir: str, dest_root: str | None = None,
                calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
-               run_id: str | None = None) -> DataFrame:
+               run_id: str | None = None, partition_facts_by_day: bool = False) -> DataFrame:
     """Build the star schema from the silver form of ``source_dir`` into a new build."""
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     silver = Marketplace(spark, source_dir).silver
     paths = write_gold(spark, silver, f"{dest_root}/builds/{run_id}/gold",
-                       as_date(calendar_start), as_date(calendar_end), resume=True)
+                       as_date(calendar_start), as_date(calendar_end), resume=True,
+                       partition_facts_by_day=partition_facts_by_day)
     return _count_tables(spark, paths)
 
 
@@ -212,7 +238,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
                     as_of: dt.datetime | None = None,
                     calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                     calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
-                    run_id: str | None = None) -> DataFrame:
+                    run_id: str | None = None,
+                    partition_facts_by_day: bool = False) -> DataFrame:
     """Silver, then the quality log, then gold, published together at the end.
 
     A key or timestamp failure raises before gold and before publishing, so the
@@ -231,7 +258,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
     silver_paths = write_silver(spark, raw, f"{build_dir}/silver", resume=True)
     silver = read_layer(spark, silver_paths)
     log_rows = write_quality_log(spark, silver, f"{dest_root}/quality_log", as_of)
-    gold_paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=True)
+    gold_paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=True,
+                            partition_facts_by_day=partition_facts_by_day)
     publish_build(spark, dest_root, run_id)
 
     quality_count = log_rows.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -76,3 +76,15 @@ def test_rebuild_reflects_changed_input(spark, sf0001, tmp_path):
     got = {r.table_name: r.row_count for r in warehouse.build_gold(spark, smaller, root,
                                                                     run_id="two").collect()}
     assert got["fact_orders"] == 100
+
+
+def test_day_partitioned_facts_hold_the_same_rows(spark, sf0001, tmp_path):
+    plain = {r.table_name: r.row_count for r in warehouse.build_gold(
+        spark, sf0001, str(tmp_path / "a"), run_id="p").collect()}
+    parted = {r.table_name: r.row_count for r in warehouse.build_gold(
+        spark, sf0001, str(tmp_path / "b"), run_id="p", partition_facts_by_day=True).collect()}
+    assert plain == parted
+    facts = spark.read.parquet(str(tmp_path / "b" / "builds" / "p" / "gold" / "fact_orders"))
+    assert facts.where("purchase_date_key = 20170101").count() == spark.read.parquet(
+        str(tmp_path / "a" / "builds" / "p" / "gold" / "fact_orders")).where(
+        "purchase_date_key = 20170101").count()
