@@ -1,0 +1 @@
+"""Reading raw exports, landing and ingesting CSV files, publishing and materialising tables."""

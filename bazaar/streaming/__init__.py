@@ -1,0 +1 @@
+"""Structured Streaming jobs: order KPIs, hourly orders, review de-duplication, file ingestion."""
