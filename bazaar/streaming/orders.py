@@ -112,6 +112,25 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def _ntz_epoch() -> F.Column:
+    """The zone-less epoch, 1970-01-01 00:00:00."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_as_utc(ntz: F.Column) -> F.Column:
+    """A zone-less time as the zoned instant with the same wall-clock reading in UTC.
+
+    Watermarks need a zoned timestamp; this mapping is exact and independent of
+    the session time zone, and hour windows on it are wall-clock hours.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), ntz))
+
+
+def utc_as_wall_clock(ts: F.Column) -> F.Column:
+    """Inverse of :func:`wall_clock_as_utc`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _ntz_epoch())
+
+
 def hourly_orders_by_state(orders: DataFrame, customers: DataFrame,
                            watermark: str | None = None) -> DataFrame:
     """Orders per one-hour purchase window and customer state (NULL without a record).
@@ -121,13 +140,15 @@ def hourly_orders_by_state(orders: DataFrame, customers: DataFrame,
     ``"91 days"`` windows older than that are closed and their state freed.
     """
     timed = orders.select(
-        "customer_id", parse_timestamp("order_purchase_timestamp").alias("purchase_ts"))
+        "customer_id",
+        wall_clock_as_utc(parse_timestamp("order_purchase_timestamp")).alias("event_time"))
     if watermark:
-        timed = timed.withWatermark("purchase_ts", watermark)
+        timed = timed.withWatermark("event_time", watermark)
     placed = timed.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-    return placed.groupBy(F.window("purchase_ts", "1 hour"), "customer_state").agg(
+    return placed.groupBy(F.window("event_time", "1 hour"), "customer_state").agg(
         F.count(F.lit(1)).alias("orders_count")).select(
-        F.col("window.start").alias("window_start"), "customer_state", "orders_count")
+        utc_as_wall_clock(F.col("window.start")).alias("window_start"), "customer_state",
+        "orders_count")
 
 
 def stream_hourly_orders_by_state(spark: SparkSession, source_dir: str,

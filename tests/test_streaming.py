@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -66,14 +67,19 @@ def test_review_dedup_across_files_and_restarts(spark, sf0001, tmp_path):
     assert_same_rows(rows_of_spark(result), rows_of_spark(batch), "reviews")
 
 
-def test_hourly_orders_with_restart(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("watermark", [None, "91 days"])
+def test_hourly_orders_with_restart(spark, sf0001, tmp_path, watermark):
     src, work = tmp_path / "src", str(tmp_path / "work")
     orders = load(sf0001, "market_orders")
-    drop_file(src, "market_orders", 0, orders.iloc[200:])
+    # Without a watermark the earliest orders may arrive years late; with one, the
+    # waves follow the stored order, whose late rows stay within 90 days.
+    first, second = ((orders.iloc[200:], orders.iloc[:200]) if watermark is None
+                     else (orders.iloc[:200], orders.iloc[200:]))
+    drop_file(src, "market_orders", 0, first)
     (tmp_path / "src" / "customers.parquet").symlink_to(f"{sf0001}/customers.parquet")
-    stream_orders.stream_hourly_orders_by_state(spark, str(src), work)
-    drop_file(src, "market_orders", 1, orders.iloc[:200])
-    result = stream_orders.stream_hourly_orders_by_state(spark, str(src), work)
+    stream_orders.stream_hourly_orders_by_state(spark, str(src), work, watermark)
+    drop_file(src, "market_orders", 1, second)
+    result = stream_orders.stream_hourly_orders_by_state(spark, str(src), work, watermark)
     sql = """
     SELECT CAST(date_trunc('hour', strptime(o.order_purchase_timestamp,
              ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d'])) AS TIMESTAMP) AS window_start,

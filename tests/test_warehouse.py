@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.plans import warehouse
 from bazaar.schemas import RAW_SCHEMAS
@@ -88,3 +89,20 @@ def test_day_partitioned_facts_hold_the_same_rows(spark, sf0001, tmp_path):
     assert facts.where("purchase_date_key = 20170101").count() == spark.read.parquet(
         str(tmp_path / "a" / "builds" / "p" / "gold" / "fact_orders")).where(
         "purchase_date_key = 20170101").count()
+
+
+def test_unparseable_timestamp_fails_before_publishing(spark, sf0001, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, sf0001, root, AS_OF, run_id="good")
+    bad = str(tmp_path / "bad")
+    for name in RAW_SCHEMAS:
+        df = read_raw(spark, sf0001, name)
+        if name == "market_orders":
+            # A made-up broken export value for the test.
+            df = df.withColumn("order_approved_at", F.when(
+                F.col("order_id") == F.lit(df.first().order_id), F.lit("not a time"))
+                .otherwise(F.col("order_approved_at")))
+        df.write.parquet(f"{bad}/{name}.parquet")
+    with pytest.raises(Exception):
+        warehouse.build_warehouse(spark, bad, root, AS_OF, run_id="broken")
+    assert warehouse.published_build(spark, root).endswith("/builds/good")
