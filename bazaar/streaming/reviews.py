@@ -14,12 +14,12 @@ REVIEW_COLUMNS = [f.name for f in RAW_SCHEMAS["order_reviews"].fields]
 
 
 def row_fingerprint(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's JSON form: equal rows (NULL equal to NULL) give equal values.
+    """SHA-256 of a row's JSON form as 32 bytes: equal rows (NULL equal to NULL) match.
 
     Deduplicating on the fingerprint keeps 32 bytes of state per distinct row
     instead of the row itself (review texts run to hundreds of words).
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def dedup_reviews(reviews: DataFrame) -> DataFrame:
