@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a marketplace job wants; ``build_session`` applies them only when the
-# caller has not set them already.
+# Settings a marketplace job wants; ``build_session`` applies them, and the
+# caller's ``conf`` overrides any of them. Checkpoint cleaning lets Spark remove
+# the checkpoint files of feature tables once nothing references them.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,12 +22,13 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(app_name: str = "bazaar", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
