@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.llm import exact_dedup
+from bazaar.llm import exact_dedup, simhash
 from bazaar.sources.tables import read_table
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another's text; of equal texts the largest id stays."""
     return exact_dedup.copy_groups(read_table(spark, folder, "documents"), keep="largest")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its component of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), words=4, max_distance=4)
