@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, simhash
+from bazaar.llm import exact_dedup, mixing, packing, simhash
 from bazaar.sources.tables import read_table
 
+# The tokenizer that packing uses, and the id that it sets behind each document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+
+def tokenizer_json() -> str:
+    """The tokenizer's definition, from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_json(), END_ID,
+                          length=4096, words_apart=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset", "source")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    return mixing.mixture(read_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, repeats=2)
+
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another's text; of equal texts the largest id stays."""
