@@ -8,13 +8,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, mixing, packing, simhash
+from bazaar.llm import exact_dedup, mixing, packing, simhash, url_filter, vector_search
 from bazaar.sources.tables import read_table
 
 # The tokenizer that packing uses, and the id that it sets behind each document.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# Finds over 99 % of the true neighbours among 64-dimensional vectors; 8 finds 93 %.
+VECTOR_RELAXATION = 5.0
+
+ADDRESS_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def tokenizer_json() -> str:
     """The tokenizer's definition, from the folder that TOKENIZER_DIR names."""
@@ -29,6 +40,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset", "source")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5,
+                                            relaxation=VECTOR_RELAXATION)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and the rule that says so."""
+    return url_filter.judge(read_table(spark, folder, "pages"),
+                            spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, repeats counted."""
     return mixing.mixture(read_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, repeats=2)
