@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per Python worker, each about 200 bytes.
-KEPT_WORDS = 500_000
+# Words kept per Python worker, each about 200 bytes; as many older ones are kept beside them.
+KEPT_WORDS = 600_000
 CLOSING_MARKS = ".,;:!?|"
 # Below this code point a letter is one character in every normal form.
-COMBINING = "̀"
+COMBINING = 0x300
 
 
 class WordIds(dict):
@@ -24,43 +24,40 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: str):
         super().__init__()
-        self.tokenizer, self.dtype = tokenizer, dtype
-        self.bases: dict[str, bytes] = {}
-        self.letters: dict[str, str] = {}
+        self.tokenizer, self.code = tokenizer, {"<u2": "H", "<u4": "I"}[dtype]
+        self.split = tokenizer.model.tokenize
+        self.marks = {mark: self.whole(mark) for mark in CLOSING_MARKS}
+        # How the model's vocabulary writes the letters beyond ASCII.
+        self.letters = {code: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(chr(code)))
+                        for code in range(128, COMBINING) if chr(code).isalpha()}
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-            self.bases.clear()
-        text = word.decode()
-        base = text.lower()
-        mark = base[-1:] if base[-1:] in CLOSING_MARKS else ""
-        base = base[:-1] if mark else base
-        if base.isalpha() and max(base) < COMBINING:
-            ids = self._base(base) + (self._whole(mark) if mark else b"")
-        else:
-            ids = self._whole(text)
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            base = text.lower()
+            mark = self.marks.get(base[-1], b"")
+            if mark:
+                base = base[:-1]
+            if not base.isalpha():
+                ids = self.whole(text)
+            elif base.isascii():
+                ids = array(self.code, [token.id for token in self.split(base)]).tobytes() + mark
+            elif ord(max(base)) < COMBINING:
+                base = base.translate(self.letters)
+                ids = array(self.code, [token.id for token in self.split(base)]).tobytes() + mark
+            else:
+                ids = self.whole(text)
         self[word] = ids
         return ids
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _whole(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _letter(self, letter: str) -> str:
-        """How the model's vocabulary writes a letter."""
-        if letter not in self.letters:
-            self.letters[letter] = "".join(
-                part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-        return self.letters[letter]
-
-    def _base(self, base: str) -> bytes:
-        if base not in self.bases:
-            self.bases[base] = self._packed([token.id for token in self.tokenizer.model.tokenize(
-                "".join(map(self._letter, base)))])
-        return self.bases[base]
+    def whole(self, text: str) -> bytes:
+        """The packed ids of any text, by the tokenizer's whole way."""
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 _encoders: dict[tuple[str, bool], Callable[[str], bytes]] = {}
@@ -80,5 +77,5 @@ def encoder(tokenizer_json: str, dtype: str, words_apart: bool) -> Callable[[str
         tokenizer = Tokenizer.from_str(tokenizer_json)
         ids = WordIds(tokenizer, dtype)
         _encoders[key] = ((lambda text: b"".join(map(ids.__getitem__, text.encode().split())))
-                          if words_apart else ids._whole)
+                          if words_apart else ids.whole)
     return _encoders[key]
