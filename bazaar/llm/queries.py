@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, mixing, packing, simhash, url_filter, vector_search
+from bazaar.llm import exact_dedup, language_id, mixing, packing, simhash, url_filter, vector_search
 from bazaar.sources.tables import read_table
 
 # The tokenizer that packing uses, and the id that it sets behind each document.
@@ -27,6 +27,11 @@ ADDRESS_RULES = [
 ]
 
 
+def fold(parts: int) -> Column:
+    """A fixed part of all documents, told by a checksum of the id, to keep some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def tokenizer_json() -> str:
     """The tokenizer's definition, from the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
@@ -66,3 +71,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its component of near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), words=4, max_distance=4)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, learned from four fifths of the labelled documents."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.train(docs.where(fold(5) != 0))
+    return language_id.with_languages(docs.select("doc_id", "text"), model).select(
+        "record.doc_id", "lang_pred", "score", "languages").select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
