@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, language_id, mixing, packing, simhash, url_filter, vector_search
+from bazaar.llm import (class_lm, exact_dedup, language_id, mixing, packing, pii, simhash, toxicity,
+                        url_filter, vector_search)
 from bazaar.sources.tables import read_table
 
 # The tokenizer that packing uses, and the id that it sets behind each document.
@@ -26,6 +27,9 @@ ADDRESS_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+# Scores from here on count as toxic.
+TOXIC_FROM = 0.3
+
 
 def fold(parts: int) -> Column:
     """A fixed part of all documents, told by a checksum of the id, to keep some out of training."""
@@ -80,3 +84,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.with_languages(docs.select("doc_id", "text"), model).select(
         "record.doc_id", "lang_pred", "score", "languages").select(
         "doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability in a class model learned from six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    model = class_lm.train(docs.where(fold(7) != 2))
+    return class_lm.score(docs, model).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labelled documents."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(fold(4) != 2))
+    return (toxicity.with_scores(docs.select("doc_id", "text"), model).select("record.doc_id", "score")
+            .select("doc_id", (fold(4) == 2).alias("held_out"), "score",
+                    (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal numbers, dates and mail addresses replaced by pseudonyms.
+
+    The secret key is the setting ``spark.bazaar.pseudonymKey``; runs with one key link equal
+    values. Without the setting the result is linked, but anyone can undo it.
+    """
+    key = spark.conf.get("spark.bazaar.pseudonymKey", "no secret")
+    return pii.pseudonymise(read_table(spark, folder, "documents"), key.encode()).select(
+        "record.doc_id", "record.text", "found")

@@ -49,10 +49,14 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str,
             first = last
 
 
-def word_spans(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where words begin and end, and the number of words before each text (one more at the end)."""
+def word_spans(data: bytes, offsets: np.ndarray,
+               letters: np.ndarray = ~IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words begin and end, and the number of words before each text (one more at the end).
+
+    ``letters`` tells for each byte value whether it belongs to words.
+    """
     inside = np.empty(len(data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[np.frombuffer(data, np.uint8)]
+    inside[:-1] = letters[np.frombuffer(data, np.uint8)]
     inside[-1] = False
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
