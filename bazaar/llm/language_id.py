@@ -105,7 +105,7 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -
     """Learn from ``text`` and non-null ``lang``; about so many texts of each language are used.
 
     The bound holds for the number of texts that are counted, chosen by a hash of the
-    text; what reaches the driver is one row of bucket counts per language and part.
+    text; what reaches the driver is at most one count per language and bucket.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -124,14 +124,18 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -
                 if lang not in totals:
                     totals[lang] = np.zeros(BUCKETS)
                 totals[lang] += np.bincount(found[a:b], minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict(
-            {"lang": pa.array(list(totals), pa.string()),
-             "counts": pa.array([x.tobytes() for x in totals.values()], pa.binary())})
+        for lang, counts in totals.items():
+            used = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])],
+                ["lang", "bucket", "n"])
 
     sample = labelled.where(place < part[F.col("lang")]).repartition(parts, F.xxhash64("text"))
+    found = (sample.mapInArrow(count, "lang string, bucket long, n double")
+             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     table = np.full((BUCKETS, len(languages)), PRIOR)
-    for row in sample.mapInArrow(count, "lang string, counts binary").collect():
-        table[:, languages.index(row["lang"])] += np.frombuffer(row["counts"])
+    column = found["lang"].to_pandas().map({lang: i for i, lang in enumerate(languages)})
+    table[found["bucket"].to_numpy(), column.to_numpy(int)] += found["n"].to_numpy()
     return LanguageModel(languages, np.log(table / table.sum(axis=0)))
 
 

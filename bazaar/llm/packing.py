@@ -39,7 +39,8 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, shards: int,
     dtype = id_type(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_json, dtype, words_apart), np.array([end_id], dtype).tobytes()
+        ids_of, end = encoder(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
+        encode = ids_of.of_words if words_apart else ids_of.whole
         place = TaskContext.get().partitionId()
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
@@ -50,6 +51,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, shards: int,
                      pa.array((np.arange(len(ids)) + place) % shards, pa.int32())],
                     ["doc_id", "source", "ids", "doc_tokens", "shard"])
                 place += len(ids)
+        ids_of.end_task()
 
     return docs.select("doc_id", "source", "text").mapInArrow(
         run, "doc_id long, source string, ids binary, doc_tokens long, shard int")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable
+from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
-# Words kept per Python worker, each about 200 bytes; as many older ones are kept beside them.
+# Words kept per task, each about 200 bytes; as many older ones are kept beside them.
 KEPT_WORDS = 600_000
+# Words that a Python worker keeps for its next task; those met first are the frequent ones.
+KEPT_BETWEEN_TASKS = 150_000
 CLOSING_MARKS = ".,;:!?|"
 # Below this code point a letter is one character in every normal form.
 COMBINING = 0x300
@@ -55,27 +58,33 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
+    def of_words(self, text: str) -> bytes:
+        """The packed ids of a text, word by word."""
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+    def end_task(self) -> None:
+        """Free the memory of all but the first words, for whatever this process does next."""
+        self.older = dict(islice(self.items(), KEPT_BETWEEN_TASKS))
+        self.clear()
+
     def whole(self, text: str) -> bytes:
         """The packed ids of any text, by the tokenizer's whole way."""
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-_encoders: dict[tuple[str, bool], Callable[[str], bytes]] = {}
+_encoders: dict[str, WordIds] = {}
 
 
+@lru_cache(maxsize=1)
 def id_type(tokenizer_json: str) -> str:
     """Two bytes for an id if all of the vocabulary fits, else four; little-endian."""
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     return "<u2" if size <= 1 << 16 else "<u4"
 
 
-def encoder(tokenizer_json: str, dtype: str, words_apart: bool) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids, made once per Python process."""
-    key = tokenizer_json, words_apart
-    if key not in _encoders:
+def encoder(tokenizer_json: str, dtype: str) -> WordIds:
+    """The word ids of a tokenizer, made once per Python process."""
+    if tokenizer_json not in _encoders:
         _encoders.clear()
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        ids = WordIds(tokenizer, dtype)
-        _encoders[key] = ((lambda text: b"".join(map(ids.__getitem__, text.encode().split())))
-                          if words_apart else ids.whole)
-    return _encoders[key]
+        _encoders[tokenizer_json] = WordIds(Tokenizer.from_str(tokenizer_json), dtype)
+    return _encoders[tokenizer_json]
