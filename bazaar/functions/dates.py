@@ -33,11 +33,8 @@ def parse_timestamp(c: str | Column, label: str | None = None) -> Column:
     text = _col(c)
     parsed = F.to_timestamp_ntz(text, F.lit(TIMESTAMP_PATTERN))
     what = label or "timestamp"
-    return (
-        F.when(text.isNotNull() & parsed.isNull(),
-               F.raise_error(F.concat(F.lit(f"cannot parse {what} text: "), text)))
-        .otherwise(parsed)
-    )
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(
+        F.concat(F.lit(f"cannot parse {what} text: "), text)).cast("timestamp_ntz")))
 
 
 def date_key(d: str | Column) -> Column:

@@ -28,7 +28,7 @@ from bazaar.functions.dates import (
     calendar_key,
 )
 from bazaar.functions.money import MONEY, money_sum, ratio
-from bazaar.operators.ranking import DEFAULT_ROWS_PER_BUCKET, dense_row_number
+from bazaar.operators.ranking import dense_row_number
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -166,15 +166,14 @@ def order_measures(orders: DataFrame, items: DataFrame, payments: DataFrame,
 
 def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
                 start: dt.date = DEFAULT_CALENDAR_START,
-                end: dt.date = DEFAULT_CALENDAR_END,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                end: dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
     """One row per order: five date keys, line and payment totals, dense ``order_key``.
 
     ``order_key`` numbers orders 1..N by ascending ``order_id``; see
     :mod:`bazaar.operators.ranking` for how that avoids a one-task window.
     """
     measures = order_measures(orders, items, payments, start, end)
-    numbered = dense_row_number(measures, "order_id", "order_key", rows_per_bucket,
+    numbered = dense_row_number(measures, "order_id", "order_key",
                                 keys=orders.select("order_id"))
     return numbered.select("order_key", *measures.columns)
 

@@ -114,9 +114,8 @@ def quality_order_rules(silver: dict[str, DataFrame], as_of: dt.datetime) -> Dat
         F.count_if(F.col("freight_value") < 0).alias("negative_freight_value"),
     )
     return reduce(DataFrame.unionByName, [
-        _unpivot_positive(order_counts, ["orders_delivered_before_purchase"], as_of),
+        _unpivot_positive(order_counts, ["orders_delivered_before_purchase", "orders_in_future"], as_of),
         _unpivot_positive(early, ["reviews_before_order_purchase"], as_of),
-        _unpivot_positive(order_counts, ["orders_in_future"], as_of),
         _unpivot_positive(item_counts, ["negative_or_zero_price", "negative_freight_value"], as_of),
     ])
 
@@ -160,7 +159,6 @@ def event_quality_checks(events: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"))
     dupes = groups.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicate_events"))
     return reduce(DataFrame.unionByName, [
-        _unpivot_positive(row_checks, ["missing_event_types"], as_of),
+        _unpivot_positive(row_checks, ["missing_event_types", "missing_user_ids"], as_of),
         _unpivot_positive(dupes, ["duplicate_events"], as_of),
-        _unpivot_positive(row_checks, ["missing_user_ids"], as_of),
     ])

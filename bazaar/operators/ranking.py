@@ -1,125 +1,64 @@
-"""Global row numbers and ranks without a single-partition window.
-
-``row_number().over(Window.orderBy(k))`` moves every row into one task. The
-helpers here split the key range into buckets instead:
-
-1. sample cut points of the key once and fix them as literals (at most
-   ``buckets - 1`` values reach the driver);
-2. place each row in its bucket with a balanced ``CASE`` tree over the cuts
-   (``log2(buckets)`` comparisons, all inside generated code);
-3. count rows per bucket, turn the counts into running offsets (a table with one
-   row per bucket, broadcast because its size is the bucket count);
-4. number rows inside each bucket with a window partitioned by bucket and add
-   the bucket's offset.
-
-Equal keys always share a bucket, so ranks with ties come out right. Ranks are
-computed on the distinct values first (``groupBy(value).count()``): a value held
-by a third of all rows collapses to one row before any window sees it.
+"""Global row numbers and ranks without sending the rows to one task.
+
+``row_number().over(Window.orderBy(k))`` moves every row into one task. Here only
+the distinct values of the key are ordered, each with its number of rows: they are
+range-partitioned and stored with their partition's number; rows are counted per
+partition, and the counts before a partition are added to those before a value inside
+it. The rows then meet their value's result in a join. A value held by a third of all
+rows is one row until then, and the only table that one task sees holds one row per
+partition.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
-SAMPLES_PER_BUCKET = 64
-
+from bazaar.session import ensure_checkpoint_dir
 
-def cut_points(df: DataFrame, column: str, buckets: int, total_rows: int,
-               seed: int = 7) -> list:
-    """Sorted distinct cut values splitting ``column`` into about ``buckets`` ranges."""
-    if buckets <= 1 or total_rows == 0:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total_rows)
-    sample = df.select(column).where(F.col(column).isNotNull()).sample(False, fraction, seed)
-    tiles = sample.withColumn("_tile", F.ntile(buckets).over(Window.orderBy(column)))
-    uppers = tiles.groupBy("_tile").agg(F.max(column).alias("_upper"))
-    values = sorted({row["_upper"] for row in uppers.collect()})
-    return values[:-1]
 
+def rows_before(df: DataFrame, column: str, ascending: bool = True) -> DataFrame:
+    """``_value``, ``_before``: for each distinct value the number of rows ordered before it.
 
-def bucket_of(c: str | Column, cuts: list) -> Column:
-    """Number of cut values strictly below ``c``: bucket ``0..len(cuts)``; NULL goes to 0."""
-    col = F.col(c) if isinstance(c, str) else c
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col <= F.lit(cuts[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return F.when(col.isNull(), F.lit(0)).otherwise(tree(0, len(cuts)))
-
-
-def _bucket_count(rows: int, rows_per_bucket: int) -> int:
-    return max(1, math.ceil(rows / max(1, rows_per_bucket)))
+    NULL comes first in ascending order. The result is stored, so that whatever
+    joins it plans a plain scan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    order = F.col("_value").asc_nulls_first() if ascending else F.col("_value").desc_nulls_last()
+    values = (df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+              .repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint())
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = values.groupBy("_part").agg(F.sum("_rows").alias("_part_rows")).select(
+        "_part", F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (values.join(parts, "_part")
+            .select("_value", (F.col("_offset") + F.coalesce(F.sum("_rows").over(inside), F.lit(0)))
+                    .cast("bigint").alias("_before"))
+            .checkpoint())
 
 
 def dense_row_number(df: DataFrame, order_col: str, out_col: str,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                      keys: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = 1..N following ascending ``order_col`` (byte order for text).
 
     ``keys`` is a cheaper DataFrame with the same ``order_col`` values, one per
     row of ``df`` (for example the key column of the table ``df`` was built
-    from); the row count and the cut-point sample are taken from it, so ``df``
-    itself is computed only once.
+    from); then ``df`` itself is computed only once. Rows that share a value are
+    numbered in any order.
     """
-    keys = keys if keys is not None else df
-    total = keys.count()
-    buckets = _bucket_count(total, rows_per_bucket)
-    if buckets == 1:
-        w = Window.orderBy(F.col(order_col).asc_nulls_first())
-        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
-    cuts = cut_points(keys, order_col, buckets, total)
-    tagged = df.withColumn("_bucket", bucket_of(order_col, cuts))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc_nulls_first())
-    return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+    before = rows_before(keys if keys is not None else df, order_col)
+    same = Window.partitionBy(order_col).orderBy(order_col)
+    return (df.join(before, df[order_col].eqNullSafe(before["_value"]))
+            .withColumn(out_col, F.col("_before") + F.row_number().over(same))
+            .drop("_value", "_before"))
 
 
-def rank_by_value(df: DataFrame, value_col: str, out_col: str, ascending: bool = True,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def rank_by_value(df: DataFrame, value_col: str, out_col: str, ascending: bool = True) -> DataFrame:
     """Add ``out_col`` = 1 + number of rows ordered strictly before this row's value.
 
     This is SQL ``rank()`` over the whole table (ties share the smallest rank).
-    ``value_col`` must be non-NULL.
     """
-    hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value_col).asc() if ascending else F.col(value_col).desc()
-    distinct_values = hist.count()
-    buckets = _bucket_count(distinct_values, rows_per_bucket)
-    if buckets == 1:
-        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    else:
-        cuts = cut_points(hist, value_col, buckets, distinct_values)
-        tagged = hist.withColumn("_bucket", bucket_of(value_col, cuts))
-        per_bucket = tagged.groupBy("_bucket").agg(F.sum("_n").alias("_rows"))
-        bucket_order = F.col("_bucket").asc() if ascending else F.col("_bucket").desc()
-        prior = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(
-            "_bucket", F.coalesce(F.sum("_rows").over(prior), F.lit(0)).alias("_offset"))
-        inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
-            Window.unboundedPreceding, -1)
-        ranked = (
-            tagged.join(F.broadcast(offsets), "_bucket")
-            .withColumn("_before",
-                        F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-        )
-    ranks = ranked.select(F.col(value_col).alias("_value"),
-                          (F.col("_before") + 1).cast("bigint").alias(out_col))
-    return (
-        df.join(ranks, df[value_col] == ranks["_value"])
-        .drop("_value")
-    )
+    before = rows_before(df, value_col, ascending)
+    return (df.join(before, df[value_col].eqNullSafe(before["_value"]))
+            .withColumn(out_col, F.col("_before") + 1)
+            .drop("_value", "_before"))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, as_date
 from bazaar.operators import gold
 from bazaar.operators.calendar import dim_date
-from bazaar.operators.ranking import DEFAULT_ROWS_PER_BUCKET
 from bazaar.operators.silver import SILVER_BUILDERS
 from bazaar.schemas import SILVER_NAMES
 from bazaar.sources.tables import read_raw
@@ -57,14 +56,12 @@ class Marketplace:
     def __init__(self, spark: SparkSession, source_dir: str,
                  calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                  calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  raw_tables: Mapping[str, DataFrame] | None = None,
                  silver_tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.start = as_date(calendar_start)
         self.end = as_date(calendar_end)
-        self.rows_per_bucket = rows_per_bucket
         self._raw = dict(raw_tables or {})
         self.given_silver = dict(silver_tables or {})
 
@@ -138,8 +135,7 @@ class Marketplace:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return gold.fact_orders(self.orders, self.items, self.payments, self.start, self.end,
-                                self.rows_per_bucket)
+        return gold.fact_orders(self.orders, self.items, self.payments, self.start, self.end)
 
     @cached_property
     def order_measures(self) -> DataFrame:

@@ -454,6 +454,22 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str,
     return models.daily_revenue_forecast(m.orders, m.items, horizon_days)
 
 
+# review texts ---------------------------------------------------------------
+def review_text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share and length of review comments per score."""
+    return reports.review_text_quality(silver_order_reviews(spark, source_dir))
+
+
+def review_terms_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the review comments with their reviews and mean score."""
+    return reports.review_terms_by_score(silver_order_reviews(spark, source_dir))
+
+
+def query_warehouse_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse and count its tables by their names."""
+    return warehouse.query_warehouse_by_name(spark, source_dir)
+
+
 # streaming ------------------------------------------------------------------
 def stream_daily_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and line revenue kept current from order and line streams."""

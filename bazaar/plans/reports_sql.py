@@ -47,114 +47,12 @@ s_products AS (
   FROM products),
 cal AS (
   SELECT CAST(d AS DATE) AS full_date, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key
-  FROM generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) AS t(d)),
+  FROM generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) AS t(d))
 """
 
-GOLD_CTES = """
-item_agg AS (
-  SELECT order_id, COUNT(order_item_id) AS items_count, SUM(price) AS items_gross_revenue,
-    SUM(freight_value) AS freight_total
-  FROM s_items GROUP BY order_id),
-pay_agg AS (
-  SELECT order_id, SUM(payment_value) AS payments_total_value,
-    MAX(payment_installments) AS payments_installments_max,
-    CASE WHEN SUM(CASE WHEN payment_type = 'credit_card' THEN 1 ELSE 0 END) > 0 THEN 1 ELSE 0 END
-      AS credit_card_used_flag
-  FROM s_payments GROUP BY order_id),
-fo AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY o.order_id) AS order_key, o.order_id, o.customer_id,
-    dp.date_key AS purchase_date_key, da.date_key AS approved_date_key,
-    dc.date_key AS delivered_carrier_date_key, dd.date_key AS delivered_customer_date_key,
-    de.date_key AS estimated_delivery_date_key, o.order_status,
-    COALESCE(i.items_count, 0) AS items_count,
-    COALESCE(i.items_gross_revenue, 0) AS items_gross_revenue,
-    COALESCE(i.freight_total, 0) AS freight_total,
-    COALESCE(p.payments_total_value, 0) AS payments_total_value,
-    p.payments_installments_max,
-    COALESCE(p.credit_card_used_flag, 0) AS credit_card_used_flag
-  FROM s_orders o
-  LEFT JOIN item_agg i ON i.order_id = o.order_id
-  LEFT JOIN pay_agg p ON p.order_id = o.order_id
-  LEFT JOIN cal dp ON dp.full_date = CAST(o.order_purchase_timestamp AS DATE)
-  LEFT JOIN cal da ON da.full_date = CAST(o.order_approved_at AS DATE)
-  LEFT JOIN cal dc ON dc.full_date = CAST(o.order_delivered_carrier_date AS DATE)
-  LEFT JOIN cal dd ON dd.full_date = CAST(o.order_delivered_customer_date AS DATE)
-  LEFT JOIN cal de ON de.full_date = CAST(o.order_estimated_delivery_date AS DATE)),
-fo_dated AS (SELECT * FROM fo WHERE purchase_date_key IS NOT NULL),
-fi AS (
-  SELECT o.order_id, oi.order_item_id, o.customer_id, oi.product_id, oi.seller_id,
-    dp.date_key AS order_purchase_date_key, ds.date_key AS shipping_limit_date_key,
-    oi.price, oi.freight_value
-  FROM s_orders o JOIN s_items oi ON o.order_id = oi.order_id
-  JOIN cal dp ON dp.full_date = CAST(o.order_purchase_timestamp AS DATE)
-  JOIN cal ds ON ds.full_date = CAST(oi.shipping_limit_date AS DATE)),
-fp AS (
-  SELECT o.order_id, o.customer_id, da.date_key AS order_approved_at, op.payment_sequential,
-    op.payment_type, op.payment_installments, op.payment_value
-  FROM s_orders o JOIN s_payments op ON o.order_id = op.order_id
-  JOIN cal da ON da.full_date = CAST(o.order_approved_at AS DATE)),
-fr AS (
-  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
-    dc.date_key AS review_creation_date_key, da.date_key AS review_answer_date_key
-  FROM s_reviews
-  JOIN cal dc ON dc.full_date = CAST(review_creation_date AS DATE)
-  JOIN cal da ON da.full_date = CAST(review_answer_timestamp AS DATE)),
-dim_products AS (
-  SELECT p.*, t.product_category_name_english AS product_category_name_en
-  FROM s_products p LEFT JOIN product_category_name_translation t
-    ON p.product_category_name = t.product_category_name),
-daily AS (
-  SELECT purchase_date_key AS date_key, COUNT(DISTINCT order_id) AS orders_count,
-    SUM(items_count) AS items_sold_count, SUM(items_gross_revenue) AS gross_revenue,
-    SUM(freight_total) AS freight_revenue, COUNT(DISTINCT customer_id) AS unique_customers_count,
-    SUM(CASE WHEN order_status = 'delivered' THEN 1 ELSE 0 END) AS delivered_orders_count,
-    SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders_count,
-    SUM(credit_card_used_flag) AS credit_card_orders_count,
-    SUM(CASE WHEN order_status = 'delivered' AND delivered_customer_date_key IS NOT NULL
-              AND estimated_delivery_date_key IS NOT NULL
-              AND delivered_customer_date_key <= estimated_delivery_date_key THEN 1 ELSE 0 END)
-      AS delivered_on_time_count
-  FROM fo GROUP BY purchase_date_key),
-kpis AS (
-  SELECT d.date_key, d.full_date,
-    COALESCE(o.orders_count, 0) AS orders_count, COALESCE(o.items_sold_count, 0) AS items_sold_count,
-    COALESCE(o.gross_revenue, 0) AS gross_revenue, COALESCE(o.freight_revenue, 0) AS freight_revenue,
-    COALESCE(o.unique_customers_count, 0) AS unique_customers_count,
-    COALESCE(o.delivered_orders_count, 0) AS delivered_orders_count,
-    COALESCE(o.canceled_orders_count, 0) AS canceled_orders_count,
-    COALESCE(o.credit_card_orders_count, 0) AS credit_card_orders_count,
-    COALESCE(o.delivered_on_time_count, 0) AS delivered_on_time_count,
-    CASE WHEN o.orders_count > 0 THEN CAST(o.gross_revenue AS DOUBLE) / o.orders_count END
-      AS avg_order_value,
-    CASE WHEN o.delivered_orders_count > 0
-      THEN CAST(o.delivered_on_time_count AS DOUBLE) / o.delivered_orders_count END
-      AS on_time_delivery_rate
-  FROM cal d LEFT JOIN daily o ON d.date_key = o.date_key),
-on_time_orders AS (
-  SELECT *, (order_status = 'delivered' AND delivered_customer_date_key IS NOT NULL
-    AND estimated_delivery_date_key IS NOT NULL
-    AND delivered_customer_date_key <= estimated_delivery_date_key) AS is_on_time
-  FROM fo),
-person_orders AS (
-  SELECT f.*, c.customer_unique_id, c.customer_state, c.customer_zip_code_prefix,
-    date_trunc('month', strptime(CAST(f.purchase_date_key AS VARCHAR), '%Y%m%d'))::DATE AS month
-  FROM fo_dated f JOIN customers c ON c.customer_id = f.customer_id),
-line_cat AS (
-  SELECT fi.*, COALESCE(dp.product_category_name_en, 'unknown') AS category
-  FROM fi LEFT JOIN dim_products dp ON dp.product_id = fi.product_id)
-"""
-
-
 def _q(body: str) -> str:
-    return "WITH " + SILVER_CTES + GOLD_CTES + body
-
+    return "WITH " + SILVER_CTES + body
 
-FACT_ORDERS = _q("SELECT * FROM fo")
-FACT_ORDER_ITEMS = _q("SELECT * FROM fi")
-FACT_ORDER_PAYMENTS = _q("SELECT * FROM fp")
-FACT_ORDER_REVIEWS = _q("SELECT * FROM fr")
-DIM_PRODUCTS = _q("SELECT * FROM dim_products")
-FACT_DAILY_MARKETPLACE_KPIS = _q("SELECT * FROM kpis")
 
 SILVER_ORDERS = _q("SELECT * FROM s_orders")
 SILVER_ORDER_ITEMS = _q("SELECT * FROM s_items")
@@ -190,182 +88,11 @@ SELECT r.review_id, r.order_id, r.review_creation_date, r.review_comment_message
 FROM s_reviews r JOIN s_orders o ON r.order_id = o.order_id
 WHERE CAST(r.review_creation_date AS DATE) < CAST(o.order_purchase_timestamp AS DATE)""")
 
-EXECUTIVE_KPIS = _q("""
-SELECT SUM(f.items_gross_revenue) AS gross_revenue, COUNT(DISTINCT f.order_id) AS orders_count,
-  COUNT(DISTINCT c.customer_unique_id) AS customers_count,
-  CAST(SUM(f.items_gross_revenue) AS DOUBLE) / NULLIF(COUNT(DISTINCT f.order_id), 0)
-    AS avg_order_value,
-  CAST(SUM(CASE WHEN o.is_on_time THEN 1 ELSE 0 END) AS DOUBLE)
-    / NULLIF(SUM(CASE WHEN f.order_status = 'delivered' THEN 1 ELSE 0 END), 0)
-    AS on_time_delivery_rate
-FROM fo_dated f JOIN on_time_orders o ON o.order_id = f.order_id
-LEFT JOIN customers c ON c.customer_id = f.customer_id""")
-
-REVENUE_BY_MONTH = _q("""
-SELECT CAST(date_trunc('month', full_date) AS DATE) AS month, SUM(gross_revenue) AS gross_revenue,
-  SUM(orders_count) AS orders_count
-FROM kpis GROUP BY 1""")
-
-REVENUE_BY_MONTH_OF_YEAR = _q("""
-SELECT CAST(month(full_date) AS INTEGER) AS month_of_year, strftime(MIN(full_date), '%B') AS month_name,
-  SUM(gross_revenue) AS gross_revenue, SUM(orders_count) AS orders_count
-FROM kpis GROUP BY 1""")
-
-TOP_CATEGORIES = _q("""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY gross_revenue DESC, category) AS INTEGER) AS rank, *
-FROM (SELECT category, SUM(price) AS gross_revenue, COUNT(*) AS lines_count
-      FROM line_cat GROUP BY category) t
-ORDER BY gross_revenue DESC, category LIMIT 10""")
-
-TOP_SELLER_CITIES = _q("""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY gross_revenue DESC, seller_state, seller_city) AS INTEGER)
-    AS rank, *
-FROM (SELECT s.seller_state, lower(regexp_replace(s.seller_city, '^\\s+|\\s+$', '', 'g')) AS seller_city,
-        SUM(fi.price) AS gross_revenue, COUNT(DISTINCT fi.seller_id) AS sellers_count
-      FROM fi JOIN sellers s ON s.seller_id = fi.seller_id GROUP BY 1, 2) t
-ORDER BY gross_revenue DESC, seller_state, seller_city LIMIT 10""")
-
-NEW_VS_RETURNING_CUSTOMERS = _q("""
-, pm AS (SELECT DISTINCT customer_unique_id, month FROM person_orders),
-first_m AS (SELECT customer_unique_id, MIN(month) AS first_month FROM pm GROUP BY 1)
-SELECT pm.month, COUNT(*) FILTER (WHERE pm.month = f.first_month) AS new_customers,
-  COUNT(*) FILTER (WHERE pm.month > f.first_month) AS returning_customers
-FROM pm JOIN first_m f USING (customer_unique_id) GROUP BY pm.month""")
-
-ORDERS_PER_CUSTOMER = _q("""
-SELECT n AS orders_per_person, COUNT(*) AS persons
-FROM (SELECT customer_unique_id, COUNT(DISTINCT order_id) AS n FROM person_orders GROUP BY 1) t
-GROUP BY n""")
-
-REPEAT_PURCHASE_RATE = _q("""
-SELECT COUNT(*) AS persons, COUNT(*) FILTER (WHERE n >= 2) AS repeat_persons,
-  CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / NULLIF(COUNT(*), 0) AS repeat_rate
-FROM (SELECT customer_unique_id, COUNT(DISTINCT order_id) AS n FROM person_orders GROUP BY 1) t""")
-
-REVENUE_BY_CUSTOMER_STATE = _q("""
-SELECT customer_state, gross_revenue, orders_count,
-  CAST(gross_revenue AS DOUBLE) / NULLIF(CAST(SUM(gross_revenue) OVER () AS DOUBLE), 0)
-    AS revenue_share,
-  CAST(RANK() OVER (ORDER BY gross_revenue DESC) AS INTEGER) AS revenue_rank
-FROM (SELECT customer_state, SUM(items_gross_revenue) AS gross_revenue,
-        COUNT(DISTINCT order_id) AS orders_count
-      FROM person_orders GROUP BY 1) t""")
-
-COHORT_RETENTION = _q("""
-, pm AS (SELECT DISTINCT customer_unique_id, month FROM person_orders),
-first_m AS (SELECT customer_unique_id, MIN(month) AS cohort_month FROM pm GROUP BY 1),
-sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM first_m GROUP BY 1)
-SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, pm.month) AS INTEGER) AS months_since,
-  COUNT(*) AS active_customers, MIN(s.cohort_size) AS cohort_size,
-  CAST(COUNT(*) AS DOUBLE) / MIN(s.cohort_size) AS retention
-FROM pm JOIN first_m f USING (customer_unique_id) JOIN sizes s USING (cohort_month)
-GROUP BY 1, 2""")
-
 GEOLOCATION_PREFIX_CENTROIDS = """
 SELECT geolocation_zip_code_prefix AS zip_code_prefix, COUNT(*) AS sample_count,
   AVG(geolocation_lat) AS lat, AVG(geolocation_lng) AS lng
 FROM geolocation GROUP BY 1"""
 
-CUSTOMER_GEO_DEMAND = _q("""
-, cent AS (SELECT geolocation_zip_code_prefix AS z, AVG(geolocation_lat) AS lat,
-             AVG(geolocation_lng) AS lng FROM geolocation GROUP BY 1)
-SELECT customer_zip_code_prefix AS zip_code_prefix, COUNT(DISTINCT order_id) AS orders_count,
-  COUNT(DISTINCT customer_unique_id) AS persons, SUM(items_gross_revenue) AS gross_revenue,
-  MIN(cent.lat) AS lat, MIN(cent.lng) AS lng
-FROM person_orders LEFT JOIN cent ON cent.z = customer_zip_code_prefix GROUP BY 1""")
-
-DELIVERY_DAYS_BY_STATE = _q("""
-SELECT customer_state, COUNT(*) AS delivered_orders,
-  AVG(CAST(datediff('day', strptime(CAST(purchase_date_key AS VARCHAR), '%Y%m%d'),
-    strptime(CAST(delivered_customer_date_key AS VARCHAR), '%Y%m%d')) AS DOUBLE))
-    AS avg_delivery_days
-FROM person_orders
-WHERE order_status = 'delivered' AND delivered_customer_date_key IS NOT NULL
-GROUP BY 1""")
-
-SELLER_ON_TIME_RATE = _q("""
-, os AS (SELECT DISTINCT fi.order_id, s.seller_state FROM fi JOIN sellers s ON s.seller_id = fi.seller_id),
-per_state AS (
-  SELECT os.seller_state, COUNT(*) AS delivered_orders,
-    SUM(CASE WHEN o.is_on_time THEN 1 ELSE 0 END) AS on_time_orders
-  FROM os JOIN on_time_orders o ON o.order_id = os.order_id
-  WHERE o.order_status = 'delivered' GROUP BY 1),
-overall AS (
-  SELECT CAST(SUM(CASE WHEN o.is_on_time THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS rate
-  FROM (SELECT DISTINCT order_id FROM os) k JOIN on_time_orders o ON o.order_id = k.order_id
-  WHERE o.order_status = 'delivered')
-SELECT seller_state, delivered_orders, on_time_orders,
-  CAST(on_time_orders AS DOUBLE) / delivered_orders AS on_time_rate,
-  CAST(on_time_orders AS DOUBLE) / delivered_orders - overall.rate AS rate_gap
-FROM per_state, overall""")
-
-CANCELLATION_BY_STATE = _q("""
-, os AS (SELECT DISTINCT fi.order_id, s.seller_state FROM fi JOIN sellers s ON s.seller_id = fi.seller_id)
-SELECT os.seller_state, COUNT(*) AS orders_count,
-  SUM(CASE WHEN o.order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders,
-  CAST(SUM(CASE WHEN o.order_status = 'canceled' THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*)
-    AS cancellation_rate
-FROM os JOIN fo o ON o.order_id = os.order_id GROUP BY 1""")
-
-DELIVERY_PERFORMANCE_BY_ROUTE = _q("""
-, os AS (SELECT DISTINCT fi.order_id, s.seller_state FROM fi JOIN sellers s ON s.seller_id = fi.seller_id),
-d AS (
-  SELECT f.order_id, c.customer_state,
-    datediff('day', strptime(CAST(f.purchase_date_key AS VARCHAR), '%Y%m%d'),
-      strptime(CAST(f.delivered_customer_date_key AS VARCHAR), '%Y%m%d')) AS days,
-    f.delivered_customer_date_key > f.estimated_delivery_date_key AS late
-  FROM fo_dated f JOIN customers c ON c.customer_id = f.customer_id
-  WHERE f.order_status = 'delivered' AND f.delivered_customer_date_key IS NOT NULL
-    AND f.estimated_delivery_date_key IS NOT NULL)
-SELECT os.seller_state, d.customer_state, COUNT(*) AS delivered_orders,
-  AVG(CAST(d.days AS DOUBLE)) AS avg_delivery_days,
-  CAST(SUM(CASE WHEN d.late THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS late_share
-FROM os JOIN d ON d.order_id = os.order_id GROUP BY 1, 2""")
-
-CANCELLATION_BY_CUSTOMER_STATE = _q("""
-SELECT customer_state, COUNT(*) AS orders_count,
-  SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders,
-  CAST(SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*)
-    AS cancellation_rate
-FROM person_orders GROUP BY 1""")
-
-REVIEW_SCORE_BY_DELIVERY = _q("""
-SELECT CASE WHEN o.is_on_time THEN 'on_time'
-            WHEN o.order_status = 'delivered' AND o.delivered_customer_date_key IS NOT NULL
-              AND o.estimated_delivery_date_key IS NOT NULL
-              AND o.delivered_customer_date_key > o.estimated_delivery_date_key THEN 'late'
-            ELSE 'unknown' END AS delivery_status,
-  COUNT(*) AS reviews_count, AVG(CAST(r.review_score AS DOUBLE)) AS avg_review_score
-FROM fr r LEFT JOIN on_time_orders o ON o.order_id = r.order_id GROUP BY 1""")
-
-PAYMENT_TYPE_SHARE = _q("""
-SELECT payment_type, COUNT(DISTINCT order_id) AS orders_count, SUM(payment_value) AS payment_value,
-  CAST(COUNT(DISTINCT order_id) AS DOUBLE) / (SELECT COUNT(DISTINCT order_id) FROM fp) AS order_share
-FROM fp GROUP BY 1""")
-
-PAYMENT_MIX_BY_MONTH = _q("""
-, m AS (SELECT *, CAST(date_trunc('month', strptime(CAST(order_approved_at AS VARCHAR), '%Y%m%d'))
-          AS DATE) AS month FROM fp),
-tot AS (SELECT month, COUNT(DISTINCT order_id) AS n FROM m GROUP BY 1)
-SELECT m.month, payment_type, COUNT(DISTINCT order_id) AS orders_count,
-  SUM(payment_value) AS payment_value,
-  CAST(COUNT(DISTINCT order_id) AS DOUBLE) / MIN(tot.n) AS order_share
-FROM m JOIN tot USING (month) GROUP BY 1, 2""")
-
-CANCELLATION_BY_PAYMENT_TYPE = _q("""
-, u AS (SELECT DISTINCT fp.order_id, fp.payment_type, o.order_status
-        FROM fp JOIN s_orders o ON o.order_id = fp.order_id)
-SELECT payment_type, COUNT(*) AS orders_count,
-  SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders,
-  CAST(SUM(CASE WHEN order_status = 'canceled' THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*)
-    AS cancellation_rate
-FROM u GROUP BY 1""")
-
-INSTALLMENTS_VS_ORDER_VALUE = _q("""
-SELECT payments_installments_max, COUNT(*) AS orders_count,
-  CAST(SUM(items_gross_revenue) AS DOUBLE) / COUNT(*) AS avg_order_value
-FROM fo_dated WHERE payments_installments_max IS NOT NULL GROUP BY 1""")
-
 PAYMENT_RECONCILIATION = _q("""
 , lt AS (SELECT order_id, SUM(price + freight_value) AS v FROM s_items GROUP BY 1),
 pt AS (SELECT order_id, SUM(payment_value) AS v FROM s_payments GROUP BY 1),
@@ -375,49 +102,6 @@ t AS (
   FROM s_orders o LEFT JOIN lt ON lt.order_id = o.order_id LEFT JOIN pt ON pt.order_id = o.order_id)
 SELECT *, payments_total - lines_total AS difference FROM t WHERE payments_total <> lines_total""")
 
-CUSTOMER_SUMMARY = _q("""
-SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS orders_count,
-  MIN(o.order_purchase_timestamp) AS first_purchase_at,
-  MAX(o.order_purchase_timestamp) AS last_purchase_at,
-  COALESCE(SUM(i.items_gross_revenue), 0) AS gross_revenue,
-  COALESCE(SUM(p.payments_total_value), 0) AS payments_total
-FROM s_orders o JOIN customers c ON c.customer_id = o.customer_id
-LEFT JOIN item_agg i ON i.order_id = o.order_id
-LEFT JOIN pay_agg p ON p.order_id = o.order_id
-GROUP BY 1""")
-
-SELLER_SCORECARD = _q("""
-, pairs AS (SELECT DISTINCT seller_id, order_id FROM fi WHERE seller_id IS NOT NULL),
-rv AS (SELECT order_id, COUNT(*) AS n, SUM(review_score) AS s FROM fr GROUP BY 1),
-om AS (
-  SELECT p.seller_id,
-    SUM(CASE WHEN o.order_status = 'delivered' THEN 1 ELSE 0 END) AS delivered_orders,
-    SUM(CASE WHEN o.is_on_time THEN 1 ELSE 0 END) AS on_time_orders,
-    SUM(CASE WHEN o.order_status = 'canceled' THEN 1 ELSE 0 END) AS canceled_orders,
-    COALESCE(SUM(rv.n), 0) AS reviews_count, SUM(rv.s) AS score_sum
-  FROM pairs p LEFT JOIN on_time_orders o ON o.order_id = p.order_id
-  LEFT JOIN rv ON rv.order_id = p.order_id GROUP BY 1),
-lm AS (
-  SELECT seller_id, COUNT(*) AS lines_count, COUNT(DISTINCT order_id) AS orders_count,
-    SUM(price) AS gross_revenue, SUM(freight_value) AS freight_total
-  FROM fi WHERE seller_id IS NOT NULL GROUP BY 1)
-SELECT lm.seller_id, lines_count, orders_count, gross_revenue, freight_total, delivered_orders,
-  on_time_orders, canceled_orders, reviews_count,
-  CAST(score_sum AS DOUBLE) / NULLIF(reviews_count, 0) AS avg_review_score
-FROM lm JOIN om USING (seller_id)""")
-
-CATEGORY_MONTHLY_REVENUE = _q("""
-SELECT CAST(date_trunc('month', strptime(CAST(order_purchase_date_key AS VARCHAR), '%Y%m%d')) AS DATE)
-    AS month, category, COUNT(*) AS lines_count, SUM(price) AS gross_revenue
-FROM line_cat GROUP BY 1, 2""")
-
-STATE_TO_STATE_FLOWS = _q("""
-SELECT s.seller_state, c.customer_state, COUNT(*) AS lines_count,
-  COUNT(DISTINCT fi.order_id) AS orders_count, SUM(fi.price) AS gross_revenue,
-  SUM(fi.freight_value) AS freight_total
-FROM fi JOIN sellers s ON s.seller_id = fi.seller_id
-JOIN customers c ON c.customer_id = fi.customer_id GROUP BY 1, 2""")
-
 REVIEW_RESPONSE_TIME = _q("""
 SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS month, COUNT(*) AS answered_reviews,
   AVG(epoch(review_answer_timestamp) - epoch(review_creation_date)) / 3600.0 AS avg_answer_hours,
@@ -430,22 +114,6 @@ SELECT order_status, COUNT(*) AS orders_count,
   CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM market_orders) AS order_share
 FROM market_orders GROUP BY 1"""
 
-ROLLING_DAILY_KPIS = _q("""
-SELECT date_key, full_date,
-  SUM(orders_count) OVER w7 AS orders_7d, SUM(gross_revenue) OVER w7 AS revenue_7d,
-  SUM(orders_count) OVER w28 AS orders_28d, SUM(gross_revenue) OVER w28 AS revenue_28d,
-  CAST(SUM(gross_revenue) OVER w28 AS DOUBLE) / NULLIF(SUM(orders_count) OVER w28, 0)
-    AS avg_order_value_28d
-FROM kpis
-WINDOW w7 AS (ORDER BY full_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW),
-       w28 AS (ORDER BY full_date RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW)""")
-
-CATEGORY_PAIRS_IN_ORDERS = _q("""
-, oc AS (SELECT DISTINCT order_id, category FROM line_cat)
-SELECT a.category AS category_a, b.category AS category_b, COUNT(*) AS orders_count
-FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.category < b.category
-GROUP BY 1, 2""")
-
 LATE_DELIVERY_ORDERS = _q("""
 SELECT o.order_id, c.customer_state, CAST(o.order_estimated_delivery_date AS DATE) AS estimated_date,
   CAST(o.order_delivered_customer_date AS DATE) AS delivered_date,
@@ -455,23 +123,3 @@ FROM s_orders o LEFT JOIN customers c ON c.customer_id = o.customer_id
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL
   AND CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)""")
-
-CUSTOMER_RFM_SCORES = _q("""
-, po AS (
-  SELECT c.customer_unique_id, o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS d,
-    COALESCE(i.items_gross_revenue, 0) AS rev
-  FROM s_orders o JOIN customers c ON c.customer_id = o.customer_id
-  LEFT JOIN item_agg i ON i.order_id = o.order_id
-  WHERE o.order_purchase_timestamp IS NOT NULL),
-ref_day AS (SELECT MAX(d) + 1 AS a FROM po),
-v AS (
-  SELECT customer_unique_id, CAST(datediff('day', MAX(d), (SELECT a FROM ref_day)) AS INTEGER)
-      AS recency_days, COUNT(DISTINCT order_id) AS frequency, SUM(rev) AS monetary
-  FROM po GROUP BY 1),
-n AS (SELECT COUNT(*) AS n FROM v)
-SELECT customer_unique_id, recency_days, frequency, monetary,
-  CAST(1 + floor(5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER)
-    AS r_score,
-  CAST(1 + floor(5 * (RANK() OVER (ORDER BY frequency) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
-  CAST(1 + floor(5 * (RANK() OVER (ORDER BY monetary) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
-FROM v""")

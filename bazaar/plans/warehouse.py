@@ -5,13 +5,15 @@ Storage layout under a warehouse root::
     <root>/builds/<run_id>/silver/<table>/     typed tables of one build
     <root>/builds/<run_id>/gold/<table>/       star schema of one build
     <root>/quality_log/run_date=<day>/         one partition per run day
+    <root>/builds/<run_id>/inputs/             what the build was made from
     <root>/published/run_id=<run_id>/          one marker per complete build
 
 A build is written into its own folder and becomes visible only when its
 marker is written, after every table of the build exists. Readers take the
-newest marker, so a failed or interrupted build never changes what they see.
-Re-running with the same ``run_id`` resumes: tables whose folder already holds
-a ``_SUCCESS`` flag are kept, the rest are rewritten.
+marker written last, so a failed or interrupted build never changes what they see.
+A rerun replaces every table; one with the id of a published build goes to a new
+folder first. ``resume=True`` keeps the finished tables of an interrupted build,
+provided that its source files and calendar are still the same.
 
 Parquet has no multi-table transaction; publishing through a marker gives
 all-or-nothing visibility for readers that go through :func:`published_build`,
@@ -89,6 +91,25 @@ def _count_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
                                  "table_name string, row_count bigint")
 
 
+def _inputs(spark: SparkSession, source_dir: str, start: dt.date | None,
+            end: dt.date | None) -> DataFrame:
+    """One row that changes whenever a source file or the calendar does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(source_dir)
+             .agg(F.count("*").alias("files"),
+                  F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("state")))
+    return files.select("files", "state", F.lit(f"{start} {end}").alias("calendar"))
+
+
+def _may_resume(spark: SparkSession, build_dir: str, inputs: DataFrame, resume: bool) -> bool:
+    """Whether to keep a build's finished tables; notes the inputs of a build that starts anew."""
+    noted = f"{build_dir}/inputs"
+    if resume and is_complete(spark, noted) and spark.read.parquet(noted).collect() == inputs.collect():
+        return True
+    write_table(inputs.coalesce(1), noted)
+    return False
+
+
 # silver -----------------------------------------------------------------------
 def validate_primary_keys(raw: Mapping[str, DataFrame]) -> None:
     """Raise :class:`PrimaryKeyViolation` listing a few offending keys, if any."""
@@ -125,15 +146,17 @@ def read_layer(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataF
 
 
 def build_silver(spark: SparkSession, source_dir: str, dest_root: str | None = None,
-                 run_id: str | None = None) -> DataFrame:
-    """Type the nine raw tables of ``source_dir`` into a new silver build.
+                 run_id: str | None = None, resume: bool = False) -> DataFrame:
+    """Type the nine raw tables of ``source_dir`` into a silver build, replacing its tables.
 
     Returns ``(table_name, row_count)`` read back from the written tables.
     """
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     raw = {name: read_raw(spark, source_dir, name) for name in SILVER_BUILDERS}
-    paths = write_silver(spark, raw, f"{dest_root}/builds/{run_id}/silver", resume=True)
+    build_dir = f"{dest_root}/builds/{run_id}"
+    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, None, None), resume)
+    paths = write_silver(spark, raw, f"{build_dir}/silver", resume=resume)
     return _count_tables(spark, paths)
 
 
@@ -206,31 +229,36 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: s
 def build_gold(spark: SparkSession, source_dir: str, dest_root: str | None = None,
                calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
-               run_id: str | None = None, partition_facts_by_day: bool = False) -> DataFrame:
-    """Build the star schema from the silver form of ``source_dir`` into a new build."""
+               run_id: str | None = None, partition_facts_by_day: bool = False,
+               resume: bool = False) -> DataFrame:
+    """Build the star schema from the silver form of ``source_dir``, replacing a build's tables."""
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     silver = Marketplace(spark, source_dir).silver
-    paths = write_gold(spark, silver, f"{dest_root}/builds/{run_id}/gold",
-                       as_date(calendar_start), as_date(calendar_end), resume=True,
+    start, end, build_dir = as_date(calendar_start), as_date(calendar_end), f"{dest_root}/builds/{run_id}"
+    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, start, end), resume)
+    paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=resume,
                        partition_facts_by_day=partition_facts_by_day)
     return _count_tables(spark, paths)
 
 
 # whole build ------------------------------------------------------------------
-def publish_build(spark: SparkSession, dest_root: str, run_id: str) -> None:
-    """Make a complete build the one readers see."""
+MARKER = "folder string, published_at timestamp_ntz"
+
+
+def publish_build(spark: SparkSession, dest_root: str, run_id: str, folder: str | None = None) -> None:
+    """Make a complete build the one readers see; ``folder`` is its name if it isn't the run id."""
     marker = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "run_id string, published_at timestamp_ntz")
-    write_table(marker.coalesce(1).drop("run_id"), f"{dest_root}/published/run_id={run_id}")
+        [(folder or run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], MARKER)
+    write_table(marker.coalesce(1), f"{dest_root}/published/run_id={run_id}")
 
 
 def published_build(spark: SparkSession, dest_root: str) -> str | None:
-    """Folder of the newest published build, or None before the first one."""
+    """Folder of the build published last, or None before the first one."""
     if not path_exists(spark, f"{dest_root}/published"):
         return None
-    latest = spark.read.parquet(f"{dest_root}/published").agg(F.max("run_id")).first()[0]
+    latest = (spark.read.schema(MARKER).parquet(f"{dest_root}/published")
+              .agg(F.max_by("folder", "published_at")).first()[0])
     return None if latest is None else f"{dest_root}/builds/{latest}"
 
 
@@ -239,28 +267,31 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
                     calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                     calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
                     run_id: str | None = None,
-                    partition_facts_by_day: bool = False) -> DataFrame:
+                    partition_facts_by_day: bool = False, resume: bool = False) -> DataFrame:
     """Silver, then the quality log, then gold, published together at the end.
 
     A key or timestamp failure raises before gold and before publishing, so the
     previously published build stays the visible one. Quality violations are
-    logged and never stop the build. Passing the ``run_id`` of an interrupted
-    run resumes it, keeping the tables it finished.
+    logged and never stop the build. ``resume=True`` with the ``run_id`` of an
+    interrupted run keeps the tables it finished if its inputs are unchanged.
     Returns ``(layer, table_name, row_count)`` for every written table.
     """
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     as_of = as_of or dt.datetime.now().replace(microsecond=0)
     start, end = as_date(calendar_start), as_date(calendar_end)
-    build_dir = f"{dest_root}/builds/{run_id}"
+    published = path_exists(spark, f"{dest_root}/published/run_id={run_id}")
+    folder = f"{run_id}.{new_run_id()}" if published else run_id
+    build_dir = f"{dest_root}/builds/{folder}"
+    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, start, end), resume)
 
     raw = {name: read_raw(spark, source_dir, name) for name in SILVER_BUILDERS}
-    silver_paths = write_silver(spark, raw, f"{build_dir}/silver", resume=True)
+    silver_paths = write_silver(spark, raw, f"{build_dir}/silver", resume=resume)
     silver = read_layer(spark, silver_paths)
     log_rows = write_quality_log(spark, silver, f"{dest_root}/quality_log", as_of)
-    gold_paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=True,
+    gold_paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=resume,
                             partition_facts_by_day=partition_facts_by_day)
-    publish_build(spark, dest_root, run_id)
+    publish_build(spark, dest_root, run_id, folder)
 
     quality_count = log_rows.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("quality").alias("layer"), F.lit("data_quality_violations").alias("table_name"),
@@ -272,6 +303,39 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
     ])
 
 
+def name_published_tables(spark: SparkSession, dest_root: str) -> DataFrame:
+    """Make the published build readable as ``silver.<table>`` and ``gold.<table>``.
+
+    The names are views in the session's catalog, the quality log being
+    ``silver.data_quality_violations``. They change only when this runs after a build was
+    published. Returns ``schema_name``, ``table_name``, ``row_count`` and ``column_count``,
+    read through the names.
+    """
+    build_dir = published_build(spark, dest_root)
+    if build_dir is None:
+        raise FileNotFoundError(f"no published build in {dest_root}")
+    folders = {("silver", name): f"{build_dir}/silver/{name}" for name in SILVER_NAMES.values()}
+    folders |= {("gold", name): f"{build_dir}/gold/{name}" for name in GOLD_TABLES}
+    folders["silver", "data_quality_violations"] = f"{dest_root}/quality_log"
+    for layer in ("silver", "gold"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    for (layer, name), path in folders.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+    counted = run_all({key: (lambda k=key: spark.table(".".join(k)).count()) for key in folders})
+    return spark.createDataFrame(
+        [(layer, name, counted[layer, name], len(spark.table(f"{layer}.{name}").columns))
+         for layer, name in folders],
+        "schema_name string, table_name string, row_count bigint, column_count int")
+
+
+def query_warehouse_by_name(spark: SparkSession, source_dir: str, dest_root: str | None = None,
+                            as_of: dt.datetime | None = None) -> DataFrame:
+    """Build and publish the warehouse of ``source_dir``, then name and count its tables."""
+    dest_root = dest_root or new_run_dir(spark, "warehouse")
+    build_warehouse(spark, source_dir, dest_root, as_of)
+    return name_published_tables(spark, dest_root)
+
+
 def publish_gold_tables(spark: SparkSession, gold_dir: str, url: str, mode: str = "replace",
                         properties: Mapping[str, str] | None = None) -> DataFrame:
     """Publish the ten written gold tables of ``gold_dir`` to a database for the BI tool."""

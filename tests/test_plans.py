@@ -11,7 +11,7 @@ from bazaar.plans import reports
 
 # Jobs that run models, streams or writes; their plans are checked elsewhere.
 SKIPPED = {
-    "build_silver", "build_gold", "build_warehouse", "run_quality_checks",
+    "query_warehouse_by_name", "build_silver", "build_gold", "build_warehouse", "run_quality_checks",
     "stream_daily_order_kpis", "stream_hourly_orders_by_state", "stream_review_dedup",
     "geo_kmeans_regions", "customer_rfm_clusters", "late_delivery_classifier",
     "low_review_classifier", "daily_revenue_forecast",

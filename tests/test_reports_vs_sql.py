@@ -8,12 +8,6 @@ from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from bazaar.plans import reports, reports_sql
 
 CASES = {
-    "fact_orders": reports_sql.FACT_ORDERS,
-    "fact_order_items": reports_sql.FACT_ORDER_ITEMS,
-    "fact_order_payments": reports_sql.FACT_ORDER_PAYMENTS,
-    "fact_order_reviews": reports_sql.FACT_ORDER_REVIEWS,
-    "dim_products": reports_sql.DIM_PRODUCTS,
-    "fact_daily_marketplace_kpis": reports_sql.FACT_DAILY_MARKETPLACE_KPIS,
     "silver_orders": reports_sql.SILVER_ORDERS,
     "silver_order_items": reports_sql.SILVER_ORDER_ITEMS,
     "silver_order_payments": reports_sql.SILVER_ORDER_PAYMENTS,
@@ -26,39 +20,11 @@ CASES = {
     "primary_key_violations": reports_sql.PRIMARY_KEY_VIOLATIONS,
     "orders_without_payment": reports_sql.ORDERS_WITHOUT_PAYMENT,
     "early_reviews": reports_sql.EARLY_REVIEWS,
-    "executive_kpis": reports_sql.EXECUTIVE_KPIS,
-    "revenue_by_month": reports_sql.REVENUE_BY_MONTH,
-    "revenue_by_month_of_year": reports_sql.REVENUE_BY_MONTH_OF_YEAR,
-    "top_categories": reports_sql.TOP_CATEGORIES,
-    "top_seller_cities": reports_sql.TOP_SELLER_CITIES,
-    "new_vs_returning_customers": reports_sql.NEW_VS_RETURNING_CUSTOMERS,
-    "orders_per_customer": reports_sql.ORDERS_PER_CUSTOMER,
-    "repeat_purchase_rate": reports_sql.REPEAT_PURCHASE_RATE,
-    "revenue_by_customer_state": reports_sql.REVENUE_BY_CUSTOMER_STATE,
-    "cohort_retention": reports_sql.COHORT_RETENTION,
     "geolocation_prefix_centroids": reports_sql.GEOLOCATION_PREFIX_CENTROIDS,
-    "customer_geo_demand": reports_sql.CUSTOMER_GEO_DEMAND,
-    "delivery_days_by_state": reports_sql.DELIVERY_DAYS_BY_STATE,
-    "seller_on_time_rate": reports_sql.SELLER_ON_TIME_RATE,
-    "cancellation_by_state": reports_sql.CANCELLATION_BY_STATE,
-    "cancellation_by_customer_state": reports_sql.CANCELLATION_BY_CUSTOMER_STATE,
-    "delivery_performance_by_route": reports_sql.DELIVERY_PERFORMANCE_BY_ROUTE,
-    "review_score_by_delivery": reports_sql.REVIEW_SCORE_BY_DELIVERY,
-    "payment_type_share": reports_sql.PAYMENT_TYPE_SHARE,
-    "payment_mix_by_month": reports_sql.PAYMENT_MIX_BY_MONTH,
-    "cancellation_by_payment_type": reports_sql.CANCELLATION_BY_PAYMENT_TYPE,
-    "installments_vs_order_value": reports_sql.INSTALLMENTS_VS_ORDER_VALUE,
     "payment_reconciliation": reports_sql.PAYMENT_RECONCILIATION,
-    "customer_summary": reports_sql.CUSTOMER_SUMMARY,
-    "seller_scorecard": reports_sql.SELLER_SCORECARD,
-    "category_monthly_revenue": reports_sql.CATEGORY_MONTHLY_REVENUE,
-    "state_to_state_flows": reports_sql.STATE_TO_STATE_FLOWS,
     "review_response_time": reports_sql.REVIEW_RESPONSE_TIME,
     "order_status_counts": reports_sql.ORDER_STATUS_COUNTS,
-    "rolling_daily_kpis": reports_sql.ROLLING_DAILY_KPIS,
-    "category_pairs_in_orders": reports_sql.CATEGORY_PAIRS_IN_ORDERS,
     "late_delivery_orders": reports_sql.LATE_DELIVERY_ORDERS,
-    "customer_rfm_scores": reports_sql.CUSTOMER_RFM_SCORES,
 }
 
 

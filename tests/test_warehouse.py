@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,25 @@ def test_unparseable_timestamp_fails_before_publishing(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         warehouse.build_warehouse(spark, bad, root, AS_OF, run_id="broken")
     assert warehouse.published_build(spark, root).endswith("/builds/good")
+
+
+def test_the_build_published_last_is_read_whatever_its_id(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    for run_id in ("9", "0042"):
+        warehouse.publish_build(spark, root, run_id)
+        assert warehouse.published_build(spark, root).endswith(f"/builds/{run_id}")
+
+
+def test_a_rerun_with_the_same_id_shows_changed_input_by_name(spark, sf0001, tmp_path):
+    root, source = str(tmp_path / "warehouse"), tmp_path / "source"
+    shutil.copytree(sf0001, source)
+    orders = spark.read.parquet(f"{sf0001}/market_orders.parquet")
+    for keep in (orders, orders.limit(100)):
+        if keep is not orders:
+            (source / "market_orders.parquet").unlink()
+            keep.toPandas().to_parquet(source / "market_orders.parquet")
+        warehouse.build_warehouse(spark, str(source), root, AS_OF, run_id="same")
+        named = {(r.schema_name, r.table_name): (r.row_count, r.column_count)
+                 for r in warehouse.name_published_tables(spark, root).collect()}
+        assert len(named) == 20 and named["gold", "dim_date"] == (1827, 12)
+        assert spark.sql("SELECT count(*) FROM gold.fact_orders").first()[0] == keep.count()
