@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 # Words kept per task, each about 200 bytes; as many older ones are kept beside them.
 KEPT_WORDS = 600_000
 # Words that a Python worker keeps for its next task; those met first are the frequent ones.
-KEPT_BETWEEN_TASKS = 150_000
+KEPT_BETWEEN_TASKS = 300_000
 CLOSING_MARKS = ".,;:!?|"
 # Below this code point a letter is one character in every normal form.
 COMBINING = 0x300
