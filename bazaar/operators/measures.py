@@ -302,26 +302,22 @@ def seller_on_time_rate(orders_fact: DataFrame, items_fact: DataFrame,
     """
     if by not in ("seller_state", "seller_id"):
         raise ValueError(f"by must be seller_state or seller_id, not {by!r}")
-    status = orders_fact.select("order_id", "order_status", "delivered_customer_date_key",
-                                "estimated_delivery_date_key").where(
-        F.col("order_status") == "delivered")
-    if by == "seller_state":
-        groups = order_seller_states(items_fact, sellers)
-    else:
-        groups = items_fact.select("order_id", "seller_id").distinct().join(
-            sellers.select("seller_id"), "seller_id", "left_semi")
-    per_group = groups.join(status, "order_id").groupBy(by).agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.count_if(on_time()).alias("on_time_orders"),
-    )
-    known = items_fact.select("order_id", "seller_id").join(
-        sellers.select("seller_id"), "seller_id", "left_semi").select("order_id").distinct()
-    overall = known.join(status, "order_id").agg(
-        ratio(F.count_if(on_time()), F.count(F.lit(1)))).scalar()
+    per_order = (
+        items_fact.select("order_id", "seller_id").distinct()
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("order_id").agg(F.collect_set(F.struct(by)).alias("groups"))
+    )
+    delivered = orders_fact.where(F.col("order_status") == "delivered").select(
+        "order_id", on_time().alias("on_time"))
+    # Few combinations of groups occur, so both totals below read a small table.
+    combinations = per_order.join(delivered, "order_id").groupBy(
+        F.array_sort("groups").alias("groups")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if("on_time").alias("on_time"))
+    overall = combinations.agg(ratio(F.sum("on_time"), F.sum("delivered"))).scalar()
+    per_group = combinations.select(F.inline("groups"), "delivered", "on_time").groupBy(by).agg(
+        F.sum("delivered").alias("delivered_orders"), F.sum("on_time").alias("on_time_orders"))
     return per_group.select(
-        by,
-        F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
-        F.col("on_time_orders").cast("bigint").alias("on_time_orders"),
+        by, "delivered_orders", "on_time_orders",
         ratio("on_time_orders", "delivered_orders").alias("on_time_rate"),
         (ratio("on_time_orders", "delivered_orders") - overall).alias("rate_gap"),
     )
@@ -412,35 +408,39 @@ def review_score_by_delivery(reviews_fact: DataFrame, orders_fact: DataFrame) ->
     )
 
 
-def payment_type_share(payments_fact: DataFrame) -> DataFrame:
-    """Orders, paid value and share of paid orders per payment type."""
-    per_type = payments_fact.groupBy("payment_type").agg(
-        F.count_distinct("order_id").alias("orders_count"),
-        money_sum("payment_value").alias("payment_value"),
+def _payment_mix(payments_fact: DataFrame, period: list[str]) -> DataFrame:
+    """Orders, paid value and share of the period's paid orders per payment type.
+
+    Payments are reduced once to one row per order and type. The first of an order's
+    types also counts the order itself, which gives the divisor without a second
+    distinct count; the last window runs over the payment types of a period.
+    """
+    types = payments_fact.groupBy(*period, "order_id", "payment_type").agg(
+        money_sum("payment_value").alias("payment_value"))
+    of_order = Window.partitionBy(*period, "order_id").orderBy("payment_type")
+    per_type = (
+        types.withColumn("_first", F.row_number().over(of_order) == 1)
+        .groupBy(*period, "payment_type")
+        .agg(F.count(F.lit(1)).alias("orders_count"),
+             money_sum("payment_value").alias("payment_value"),
+             F.count_if("_first").alias("_orders"))
     )
-    total = payments_fact.agg(F.count_distinct("order_id")).scalar()
     return per_type.select(
-        "payment_type",
-        F.col("orders_count").cast("bigint").alias("orders_count"),
-        "payment_value",
-        ratio("orders_count", total).alias("order_share"),
+        *period, "payment_type", "orders_count", "payment_value",
+        ratio("orders_count", F.sum("_orders").over(Window.partitionBy(*period)))
+        .alias("order_share"),
     )
 
 
+def payment_type_share(payments_fact: DataFrame) -> DataFrame:
+    """Orders, paid value and share of paid orders per payment type."""
+    return _payment_mix(payments_fact, [])
+
+
 def payment_mix_by_month(payments_fact: DataFrame) -> DataFrame:
     """Payment type mix per approval month, with the share of the month's paid orders."""
-    dated = payments_fact.withColumn("month", F.trunc(key_to_date("order_approved_at"), "month"))
-    per_type = dated.groupBy("month", "payment_type").agg(
-        F.count_distinct("order_id").alias("orders_count"),
-        money_sum("payment_value").alias("payment_value"),
-    )
-    per_month = dated.groupBy("month").agg(F.count_distinct("order_id").alias("_orders"))
-    return per_type.join(per_month, "month").select(
-        "month", "payment_type",
-        F.col("orders_count").cast("bigint").alias("orders_count"),
-        "payment_value",
-        ratio("orders_count", "_orders").alias("order_share"),
-    )
+    month = F.trunc(key_to_date("order_approved_at"), "month")
+    return _payment_mix(payments_fact.withColumn("month", month), ["month"])
 
 
 def cancellation_by_payment_type(payments_fact: DataFrame, orders: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import parse_timestamp
 from bazaar.functions.money import to_money
+from bazaar.schemas import RAW_SCHEMAS
 
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp",
@@ -36,6 +37,12 @@ PRODUCT_MEASURES = (
 )
 
 
+def undeclared(raw: DataFrame, name: str) -> list[Column]:
+    """The columns of a raw table beyond its declared ones, as they are."""
+    declared = RAW_SCHEMAS[name].names
+    return [F.col(f"`{c}`") for c in raw.columns if c not in declared]
+
+
 def silver_orders(raw: DataFrame) -> DataFrame:
     """Orders with the five lifecycle timestamps parsed."""
     return raw.select(
@@ -64,6 +71,7 @@ def silver_order_payments(raw: DataFrame) -> DataFrame:
         "payment_type",
         F.col("payment_installments").cast("bigint").alias("payment_installments"),
         to_money("payment_value").alias("payment_value"),
+        *undeclared(raw, "order_payments"),
     )
 
 
@@ -92,7 +100,7 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     return raw.select(
         "customer_id", "customer_unique_id",
         F.col("customer_zip_code_prefix").cast("bigint").alias("customer_zip_code_prefix"),
-        "customer_city", "customer_state",
+        "customer_city", "customer_state", *undeclared(raw, "customers"),
     )
 
 
@@ -101,7 +109,7 @@ def silver_sellers(raw: DataFrame) -> DataFrame:
     return raw.select(
         "seller_id",
         F.col("seller_zip_code_prefix").cast("bigint").alias("seller_zip_code_prefix"),
-        "seller_city", "seller_state",
+        "seller_city", "seller_state", *undeclared(raw, "sellers"),
     )
 
 
@@ -111,13 +119,14 @@ def silver_geolocation(raw: DataFrame) -> DataFrame:
         F.col("geolocation_zip_code_prefix").cast("bigint").alias("geolocation_zip_code_prefix"),
         F.col("geolocation_lat").cast("double").alias("geolocation_lat"),
         F.col("geolocation_lng").cast("double").alias("geolocation_lng"),
-        "geolocation_city", "geolocation_state",
+        "geolocation_city", "geolocation_state", *undeclared(raw, "geolocation"),
     )
 
 
 def silver_category_translation(raw: DataFrame) -> DataFrame:
     """Category name translation as given."""
-    return raw.select("product_category_name", "product_category_name_english")
+    return raw.select("product_category_name", "product_category_name_english",
+                      *undeclared(raw, "product_category_name_translation"))
 
 
 SILVER_BUILDERS = {

@@ -436,8 +436,7 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str,
                              cutoff: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
     """Late-delivery probability of delivered orders purchased from ``cutoff`` on."""
     m = _m(spark, source_dir)
-    return models.late_delivery_classifier(m.orders, m.items, m.customers, m.sellers,
-                                           m.products, cutoff)
+    return models.late_delivery_classifier(m.orders, m.items, m.customers, m.sellers, cutoff)
 
 
 def low_review_classifier(spark: SparkSession, source_dir: str,

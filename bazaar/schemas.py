@@ -69,3 +69,7 @@ PRIMARY_KEYS: dict[str, str] = {
     "products": "product_id",
     "sellers": "seller_id",
 }
+
+# Raw tables that silver copies with all their columns, also undeclared ones.
+COPIED_AS_GIVEN = frozenset({"order_payments", "customers", "sellers", "geolocation",
+                             "product_category_name_translation"})

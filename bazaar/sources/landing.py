@@ -8,7 +8,8 @@ casting the nine known tables to their declared types.
 Each table is one scan-to-write Spark job with no shuffle; no row passes
 through the driver (only file names do). Reading with ``multiLine`` is needed
 for quoted line breaks and makes each file one task, so large exports should
-arrive as several files.
+arrive as several files. Landed tables are split into files of a set number of
+rows, so that loading them runs in parallel however the exports arrived.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll":
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+ROWS_PER_LANDED_FILE = 1_000_000
+
+
 class DuplicateTableName(ValueError):
     """Two export files would land as the same table."""
 
@@ -86,7 +90,8 @@ def _summary_schema() -> T.StructType:
                          T.StructField("column_count", T.IntegerType())])
 
 
-def land_files(spark: SparkSession, source_dir: str, landing_root: str) -> tuple[str, list[str]]:
+def land_files(spark: SparkSession, source_dir: str, landing_root: str,
+               rows_per_file: int = ROWS_PER_LANDED_FILE) -> tuple[str, list[str]]:
     """Land every export of ``source_dir`` into a new load folder; returns it and the tables.
 
     Nothing is written when there are no files or when two files clash.
@@ -95,8 +100,8 @@ def land_files(spark: SparkSession, source_dir: str, landing_root: str) -> tuple
     load_dir = f"{landing_root.rstrip('/')}/load={new_run_id()}"
 
     def land(name: str, path: str) -> None:
-        read_export(spark, path).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(
-            f"{load_dir}/{name}")
+        (read_export(spark, path).write.options(**CSV_WRITE_OPTIONS)
+         .option("maxRecordsPerFile", rows_per_file).mode("errorifexists").csv(f"{load_dir}/{name}"))
 
     run_all({name: (lambda n=name, p=path: land(n, p)) for name, path in sorted(files.items())})
     return load_dir, sorted(files)

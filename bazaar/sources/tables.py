@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from bazaar.schemas import RAW_SCHEMAS
+from bazaar.schemas import COPIED_AS_GIVEN, RAW_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,14 +13,19 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema (no footer inference).
+    """Read one raw table with its declared schema.
 
-    Column pruning and filters of later steps reach the Parquet scan.
+    Columns beyond the declared ones are read only of the tables that silver copies
+    as they are; the others need no look at the file footers. Column pruning and
+    filters of later steps reach the Parquet scan.
     """
-    schema = RAW_SCHEMAS.get(name)
+    schema, path = RAW_SCHEMAS.get(name), table_path(folder, name)
     if schema is None:
-        return spark.read.parquet(table_path(folder, name))
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+        return spark.read.parquet(path)
+    if name in COPIED_AS_GIVEN:
+        stored = spark.read.parquet(path).schema
+        schema = T.StructType([*schema.fields, *[f for f in stored if f.name not in schema.names]])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,50 +1,94 @@
 """Ingesting export files as they arrive, each exactly once.
 
-Each table has its own landing folder. A file stream over that folder (read
-with the table's declared columns) sees every new file once; the checkpoint
-records which files were taken, so a stopped job resumes where it was.
-Each micro-batch is written to its own ``batch_id=<n>`` folder by overwrite:
-a batch replayed after a failure replaces its first attempt, so no file is
-counted twice. A second log records the files of each batch.
+Each table has its own landing folder. A file stream over that folder names every
+new file once; the checkpoint records which files were taken, so a stopped job
+resumes where it was. Each micro-batch parses its files with one Spark read per
+column order and writes to its own ``batch_id=<n>`` folder by overwrite: a batch
+replayed after a failure replaces its first attempt, so no file is counted twice.
+A second log records the files of each batch, also those with only a header; files of
+no bytes are passed over, as landing does.
+
+A file's header line names its columns, in any order. A file that lacks a declared
+column or has an unknown one stops the job before any row of its batch is written.
+Field texts that stand for a missing value (``landing.NULL_TOKENS``) become NULL, as
+in the batch ingestion.
 """
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
 from bazaar.session import is_directory, path_exists
 from bazaar.sources.landing import CSV_READ_OPTIONS, null_tokens_to_null, type_raw_table
 from bazaar.streaming.common import run_to_completion
 
-
-def text_schema(name: str) -> T.StructType:
-    """The declared columns of a raw table, all read as text before typing."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_SCHEMAS[name].fields])
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Files whose header lines are read at the same time.
+PARALLEL_HEADERS = 16
+
+
+class UnexpectedColumns(ValueError):
+    """An arriving file's header does not name exactly the declared columns."""
+
+
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file, compressed or not."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        text = stream if codec is None else codec.createInputStream(stream)
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
+
+
+def files_by_header(spark: SparkSession, name: str, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of one table grouped by their column order."""
+    declared = sorted(RAW_SCHEMAS[name].fieldNames())
+    headers = run_all({p: (lambda path=p: header_of(spark, path)) for p in paths}, PARALLEL_HEADERS)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in headers.items():
+        if sorted(header) != declared:
+            raise UnexpectedColumns(f"{path} has columns {list(header)}, table {name!r} needs {declared}")
+        groups.setdefault(header, []).append(path)
+    return groups
+
+
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """CSV files of one table with its declared columns and types."""
+    parts = [spark.createDataFrame([], RAW_SCHEMAS[name])]
+    for header, group in files_by_header(spark, name, paths).items():
+        text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(group)
+        parts.append(type_raw_table(name, null_tokens_to_null(raw)))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def new_file_stream(spark: SparkSession, folder: str, name: str,
+def new_file_stream(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files of one table's landing folder, typed, with their source file."""
-    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "inferSchema"}
-    reader = spark.readStream.schema(text_schema(name)).options(**options)
+    """Paths of the new files of a landing folder; their contents are not read here."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.csv(folder)
-    typed = type_raw_table(name, null_tokens_to_null(raw))
-    return typed.withColumn("_source_file", raw["_metadata.file_path"])
+    return reader.load(folder).select(F.col("path").alias("source_file"))
 
 
-def _write_batch(table_dir: str, files_dir: str):
+def _write_batch(name: str, table_dir: str, files_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("_source_file").write.mode("overwrite").parquet(
-            f"{table_dir}/batch_id={batch_id}")
-        batch.select("_source_file").distinct().write.mode("overwrite").parquet(
-            f"{files_dir}/batch_id={batch_id}")
+        paths = [row.source_file for row in batch.collect()]
+        rows = read_files(batch.sparkSession, name, paths)
+        rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{files_dir}/batch_id={batch_id}")
     return write
 
 
@@ -60,9 +104,9 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_root: str,
     """
     names = tables or [n for n in RAW_SCHEMAS if is_directory(spark, f"{landing_dir}/{n}")]
     writers = [
-        new_file_stream(spark, f"{landing_dir}/{name}", name, max_files_per_trigger)
+        new_file_stream(spark, f"{landing_dir}/{name}", max_files_per_trigger)
         .writeStream.queryName(f"ingest_{name}")
-        .foreachBatch(_write_batch(f"{raw_root}/{name}", f"{raw_root}/_files/{name}"))
+        .foreachBatch(_write_batch(name, f"{raw_root}/{name}", f"{raw_root}/_files/{name}"))
         .option("checkpointLocation", f"{checkpoint_root}/{name}")
         for name in names
     ]
@@ -85,7 +129,7 @@ def ingest_summary(spark: SparkSession, raw_root: str, names: list[str]) -> Data
             continue
         rows = read_ingested(spark, raw_root, name).agg(F.count(F.lit(1))).scalar()
         files = spark.read.parquet(f"{raw_root}/_files/{name}").agg(
-            F.count_distinct("_source_file")).scalar()
+            F.count_distinct("source_file")).scalar()
         parts.append(spark.range(1).select(
             F.lit(name).alias("table_name"), rows.cast("bigint").alias("row_count"),
             files.cast("bigint").alias("file_count")))

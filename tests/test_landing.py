@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +76,15 @@ def test_exports_round_trip_to_the_same_raw_tables(spark, sf0001, tmp_path):
         ingested = read_raw(spark, str(tmp_path / "raw"), name)
         assert summary[name] == original.count()
         assert_same_rows(rows_of_spark(ingested), rows_of_spark(original), name)
+
+
+def test_landed_tables_are_split_and_load_whole(spark, tmp_path):
+    rows = [(str(i), f'line {i}\nsays "hello"') for i in range(25)]
+    frame = pd.DataFrame(rows, columns=["k", "text"])
+    (tmp_path / "src").mkdir()
+    frame.to_csv(tmp_path / "src" / "notes.csv", index=False)
+    load_dir, _ = landing.land_files(spark, str(tmp_path / "src"), str(tmp_path / "landing"), rows_per_file=10)
+    assert len(list(Path(load_dir, "notes").glob("*.csv"))) == 3
+    landing.ingest_raw_tables(spark, load_dir, str(tmp_path / "raw"))
+    loaded = spark.read.parquet(str(tmp_path / "raw" / "notes.parquet"))
+    assert sorted(tuple(r) for r in loaded.collect()) == sorted(rows)

@@ -10,8 +10,9 @@ from pyspark.sql import Row
 
 from bazaar.functions.dates import parse_timestamp
 from bazaar.functions.money import to_money
-from bazaar.operators.silver import primary_key_violations, silver_products
+from bazaar.operators.silver import primary_key_violations, silver_products, silver_sellers
 from bazaar.schemas import RAW_SCHEMAS
+from bazaar.sources.tables import read_raw
 
 
 def test_timestamps_accept_unpadded_fields_and_bare_dates(spark):
@@ -60,3 +61,12 @@ def test_primary_key_violations_list_null_and_repeated_keys(spark):
                                  {"market_orders": "order_id", "sellers": "seller_id"})
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("market_orders", "a", 2), ("market_orders", None, 1)], key=str)
+
+
+def test_copied_tables_keep_undeclared_columns(spark, tmp_path):
+    sellers = spark.createDataFrame([("s1", 1, "alpha", "AA", "gold")],
+                                    "seller_id string, seller_zip_code_prefix long, seller_city string, "
+                                    "seller_state string, tier string")
+    sellers.write.parquet(str(tmp_path / "sellers.parquet"))
+    kept = silver_sellers(read_raw(spark, str(tmp_path), "sellers"))
+    assert [r.asDict() for r in kept.collect()] == [r.asDict() for r in sellers.collect()]

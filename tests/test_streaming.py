@@ -110,3 +110,26 @@ def test_incremental_ingest_takes_each_file_once(spark, sf0001, tmp_path):
     again = ingest_new_files(spark, str(landing_dir), raw, ckpt, tables)
     assert {r.table_name: r.row_count for r in again.collect()} == {
         t: got[t][0] for t in tables}
+
+
+def test_incremental_ingest_goes_by_header(spark, tmp_path):
+    folder = tmp_path / "landing" / "sellers"
+    folder.mkdir(parents=True)
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+    (folder / "a.csv").write_text(header + 's1,10,"alpha\nbeta",AA\n')
+    (folder / "b.csv").write_text("\ufeffseller_state,seller_city,seller_id,seller_zip_code_prefix\nBB,gamma,s2,20\n")
+    (folder / "header_only.csv").write_text(header)
+    (folder / "empty.csv").write_text("")
+    raw, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+
+    def ingest():
+        return ingest_new_files(spark, str(tmp_path / "landing"), raw, ckpt, ["sellers"]).collect()
+
+    assert [tuple(r) for r in ingest()] == [("sellers", 2, 3)]
+    rows = {tuple(r) for r in read_ingested(spark, raw, "sellers").collect()}
+    assert rows == {("s1", 10, "alpha\nbeta", "AA"), ("s2", 20, "gamma", "BB")}
+
+    (folder / "short.csv").write_text("seller_id,seller_city,seller_state\ns3,delta,CC\n")
+    with pytest.raises(Exception, match="short.csv has columns"):
+        ingest()
+    assert read_ingested(spark, raw, "sellers").count() == 2
