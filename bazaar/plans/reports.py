@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
-from bazaar.operators import approx, gold, measures, models, quality, reports, silver
-from bazaar.plans import warehouse
+from bazaar.operators import approx, auditing, gold, measures, models, places, quality, reports, silver
+from bazaar.plans import quarantine, warehouse
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS
 from bazaar.sources.tables import read_raw, read_table
@@ -439,6 +439,13 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str,
     return models.late_delivery_classifier(m.orders, m.items, m.customers, m.sellers, cutoff)
 
 
+def delivery_time_estimates(spark: SparkSession, source_dir: str,
+                            cutoff: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
+    """Expected delivery days of every order purchased from ``cutoff`` on."""
+    m = _m(spark, source_dir)
+    return models.delivery_time_estimates(m.orders, m.items, m.customers, m.sellers, cutoff)
+
+
 def low_review_classifier(spark: SparkSession, source_dir: str,
                           cutoff_key: int = 20190701) -> DataFrame:
     """Low-review probability of reviews of orders purchased from ``cutoff_key`` on."""
@@ -469,6 +476,24 @@ def query_warehouse_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.query_warehouse_by_name(spark, source_dir)
 
 
+def standard_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a city with its standard name."""
+    m = _m(spark, source_dir)
+    return places.standard_city_names(m.customers, m.sellers, m.geolocation)
+
+
+def gold_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows and money that the gold facts keep or leave out, by reason."""
+    m = _m(spark, source_dir)
+    return auditing.gold_row_reconciliation(m.silver, m.start, m.end)
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str,
+                            as_of: dt.datetime | None = None) -> DataFrame:
+    """Write clean and quarantined orders, lines and reviews; list what each bad row breaks."""
+    return quarantine.quarantine_invalid_rows(spark, _m(spark, source_dir).silver, as_of or _now())
+
+
 # streaming ------------------------------------------------------------------
 def stream_daily_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and line revenue kept current from order and line streams."""
