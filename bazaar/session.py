@@ -83,3 +83,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's subfolders, hidden ones left out; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))

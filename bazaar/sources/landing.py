@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
-from bazaar.session import new_run_id
+from bazaar.session import new_run_id, subfolders
 
 # Field texts read as NULL, the same set pandas' CSV reader treats as missing.
 NULL_TOKENS = (
@@ -107,17 +107,6 @@ def land_files(spark: SparkSession, source_dir: str, landing_root: str,
     return load_dir, sorted(files)
 
 
-def landed_tables(spark: SparkSession, load_dir: str) -> list[str]:
-    """Table folders of one load folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(load_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
-
-
 def land_raw_files(spark: SparkSession, source_dir: str, landing_root: str) -> DataFrame:
     """Land the exports and return ``(table_name, row_count, column_count)`` read back."""
     load_dir, tables = land_files(spark, source_dir, landing_root)
@@ -164,7 +153,7 @@ def ingest_raw_tables(spark: SparkSession, load_dir: str, raw_root: str) -> Data
 
     Returns ``(table_name, row_count)`` counted from the written tables.
     """
-    tables = landed_tables(spark, load_dir)
+    tables = subfolders(spark, load_dir)
     if not tables:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     targets = {name: f"{raw_root.rstrip('/')}/{name}.parquet" for name in tables}

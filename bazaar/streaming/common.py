@@ -8,9 +8,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from bazaar.schemas import RAW_SCHEMAS
-from bazaar.session import is_directory, path_exists
+from bazaar.session import is_directory, path_exists, subfolders
 from bazaar.sources.tables import table_path
 
+# New batches of an update log after which its latest rows are stored as a snapshot.
+SNAPSHOT_AFTER = 20
+
 
 def read_raw_stream(spark: SparkSession, source_dir: str, name: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,14 +69,30 @@ def batch_writer(out_dir: str):
     return write
 
 
-def latest_versions(spark: SparkSession, out_dir: str, keys: list[str],
-                    schema: T.StructType) -> DataFrame:
-    """Rows of an update-mode batch log, keeping each key's row from its latest batch."""
-    if not path_exists(spark, out_dir):
+def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType,
+                    snapshot_after: int = SNAPSHOT_AFTER) -> DataFrame:
+    """Rows of an update-mode batch log, keeping each key's row from its latest batch.
+
+    Call it while no batch is being written. After ``snapshot_after`` new batches the result
+    is stored in ``<out_dir>-snapshots/<last batch>``, and later calls read this and the
+    newer batches only. Folders of batches up to a snapshot may then be deleted.
+    """
+    batches = [int(name.split("=")[1]) for name in subfolders(spark, out_dir)]
+    if not batches:
         return spark.createDataFrame([], schema)
+    snapshots = f"{out_dir}-snapshots"
+    done = max((int(name) for name in subfolders(spark, snapshots)
+                if path_exists(spark, f"{snapshots}/{name}/_SUCCESS")), default=-1)
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(with_batch).parquet(out_dir)
+    log = spark.read.schema(with_batch).parquet(out_dir).where(F.col("batch_id") > done)
+    if done >= 0:
+        log = log.unionByName(spark.read.schema(schema).parquet(f"{snapshots}/{done}")
+                              .withColumn("batch_id", F.lit(done).cast("long")))
     value_cols = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    latest = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    if sum(batch > done for batch in batches) < snapshot_after:
+        return latest
+    latest.write.mode("overwrite").parquet(f"{snapshots}/{max(batches)}")
+    return spark.read.schema(schema).parquet(f"{snapshots}/{max(batches)}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,21 @@ def row_fingerprint(columns: list[str]) -> F.Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
+def without_close_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` within every Arrow batch that a task reads.
+
+    Streaming de-duplication sends all copies of a row to one task; this leaves one copy
+    for each batch of about 10,000 rows, and holds no more than that batch.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({"key": batch.column(key), "at": pa.array(range(batch.num_rows), pa.int64())})
+            first = places.group_by("key").aggregate([("at", "min")])["at_min"]
+            yield batch.take(first.combine_chunks())
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def dedup_reviews(reviews: DataFrame) -> DataFrame:
     """Keep the first of each set of identical raw review rows, then type it as silver.
 
@@ -29,6 +47,8 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
     batch DataFrame alike.
     """
     keyed = reviews.withColumn("_row_fingerprint", row_fingerprint(REVIEW_COLUMNS))
+    if keyed.isStreaming:
+        keyed = without_close_repeats(keyed, "_row_fingerprint")
     return silver_order_reviews(keyed.dropDuplicates(["_row_fingerprint"]))
 
 

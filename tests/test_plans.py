@@ -41,3 +41,13 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_filter_reaches_the_scan(spark, sf0001):
     df = reports.silver_orders(spark, sf0001).where("order_status = 'canceled'")
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,canceled)]" in plan_text(df)
+
+
+@pytest.mark.parametrize("name, table, scans", [
+    ("event_quality_checks", "events", 2), ("quality_order_rules", "market_orders", 2),
+    ("quality_order_rules", "order_items", 1), ("payment_type_share", "order_payments", 1),
+    ("payment_mix_by_month", "order_payments", 1)])
+def test_tables_are_scanned_no_more_than_needed(spark, sf0001, name, table, scans):
+    plan = getattr(reports, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    read = [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    assert len(read) == scans

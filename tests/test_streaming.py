@@ -8,9 +8,13 @@ import pytest
 import pyarrow.parquet as pq
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
+from pyspark.sql import types as T
+
 from bazaar.schemas import RAW_SCHEMAS
+from bazaar.session import subfolders
 from bazaar.streaming import orders as stream_orders
 from bazaar.streaming import reviews as stream_reviews
+from bazaar.streaming.common import batch_writer, latest_versions
 from bazaar.streaming.ingest import ingest_new_files, read_ingested
 
 
@@ -133,3 +137,28 @@ def test_incremental_ingest_goes_by_header(spark, tmp_path):
     with pytest.raises(Exception, match="short.csv has columns"):
         ingest()
     assert read_ingested(spark, raw, "sellers").count() == 2
+
+
+def test_snapshots_shorten_the_update_log(spark, tmp_path):
+    out, schema = str(tmp_path / "updates"), T.StructType().add("k", "string").add("v", "long")
+    write = batch_writer(out)
+
+    def latest():
+        return {tuple(r) for r in latest_versions(spark, out, ["k"], schema, snapshot_after=2).collect()}
+
+    assert latest() == set()
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    assert latest() == {("a", 1), ("b", 1)}
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert latest() == {("a", 2), ("b", 1)}
+    assert subfolders(spark, f"{out}-snapshots") == ["1"]
+    # A batch that a snapshot covers is not read again.
+    write(spark.createDataFrame([("b", 9)], schema), 0)
+    write(spark.createDataFrame([("c", 3)], schema), 2)
+    assert latest() == {("a", 2), ("b", 1), ("c", 3)}
+
+
+def test_close_repeats_leave_before_the_shuffle(spark):
+    rows = spark.range(5000).selectExpr("encode(cast(id % 3 as string), 'UTF-8') AS key", "id").coalesce(1)
+    kept = stream_reviews.without_close_repeats(rows, "key").collect()
+    assert sorted(r.id for r in kept) == [0, 1, 2]
