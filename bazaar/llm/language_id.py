@@ -102,10 +102,10 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang``; about so many texts of each language are used.
+    """Learn from ``text`` and non-null ``lang``; at most about so many texts of each language are used.
 
     The bound holds for the number of texts that are counted, chosen by a hash of the
-    text; what reaches the driver is at most one count per language and bucket.
+    text; copies of a text count once, however many there are. What reaches the driver is at most one count per language and bucket.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -130,7 +130,7 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])],
                 ["lang", "bucket", "n"])
 
-    sample = labelled.where(place < part[F.col("lang")]).repartition(parts, F.xxhash64("text"))
+    sample = labelled.where(place < part[F.col("lang")]).distinct().repartition(parts, F.xxhash64("text"))
     found = (sample.mapInArrow(count, "lang string, bucket long, n double")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     table = np.full((BUCKETS, len(languages)), PRIOR)
