@@ -29,6 +29,7 @@ from bazaar.session import is_directory, path_exists
 from bazaar.sources.landing import CSV_READ_OPTIONS, null_tokens_to_null, type_raw_table
 from bazaar.streaming.common import run_to_completion
 
+# What Spark gives of each file in a binary file stream.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Files whose header lines are read at the same time.
 PARALLEL_HEADERS = 16
