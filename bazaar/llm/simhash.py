@@ -240,13 +240,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4) -> D
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with the smallest-id row of each component, columns unchanged.
 
-    Of rows that share this id the first text in order stays.
+    Of rows that share this id one text stays, and of repeated rows one. Components are
+    settled on ids, fingerprints and digests alone. The texts are then shuffled once, by
+    their digests, so that no task gets all texts of a large component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprints(docs, words)
-    narrow = marked.select("record.doc_id", "fingerprint").checkpoint()
-    first = Window.partitionBy("root").orderBy(
-        F.col("record.doc_id").asc_nulls_last(), F.col("record.text"))
-    return (marked.join(components(narrow, max_distance), "fingerprint")
-            .withColumn("place", F.row_number().over(first)).where("place = 1")
+    # Together 96 bits that tell one row's id and text from another's.
+    keys = {"digest": F.xxhash64("record.doc_id", "record.text"), "check": F.hash("record.doc_id", "record.text")}
+    marked = with_fingerprints(docs.select("doc_id", "text"), words).withColumns(keys).select(
+        "record.doc_id", "fingerprint", *keys).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *keys)).alias("first")
+    kept = (marked.join(components(marked, max_distance), "fingerprint")
+            .groupBy("root").agg(first).select(*(f"first.{key}" for key in keys)))
+    repeats = Window.partitionBy(*keys).orderBy("digest")
+    return (docs.select(F.struct("*").alias("record")).withColumns(keys)
+            .join(kept, [*keys], "left_semi")
+            .withColumn("place", F.row_number().over(repeats)).where("place = 1")
             .select("record.*"))
