@@ -77,11 +77,12 @@ def with_broken_checks(silver: Mapping[str, DataFrame], table: str, as_of: dt.da
     distinct keys first, so a row is never repeated by its references.
     """
     rows, checks = silver[table], dict(_value_rules(as_of)[table])
-    for name, (child, ref, parent, key) in ORPHAN_CHECKS.items():
-        if child == table:
-            keys = silver[parent].groupBy(F.col(key).alias(ref)).agg(F.lit(True).alias(f"_{name}"))
-            rows = rows.join(keys, ref, "left")
-            checks[name] = F.col(f"_{name}").isNull()
+    for key, references in ORPHAN_CHECKS.items():
+        for name, (child, parent) in references.items():
+            if child == table:
+                keys = silver[parent].groupBy(key).agg(F.lit(True).alias(f"_{name}"))
+                rows = rows.join(keys, key, "left")
+                checks[name] = F.col(f"_{name}").isNull()
     if table == "order_reviews":
         days = silver["orders"].groupBy("order_id").agg(
             F.max(F.to_date("order_purchase_timestamp")).alias("_purchase_day"))

@@ -39,14 +39,16 @@ EMPTY_CHECKS = {
     "empty_sellers": "sellers",
 }
 
-# Orphan checks: check name -> (child table, reference column, parent table, parent key).
+# Orphan checks by the key that both tables hold: check name -> (child table, parent table).
 ORPHAN_CHECKS = {
-    "orphaned_orders_customer": ("orders", "customer_id", "customers", "customer_id"),
-    "orphaned_orders_order_payment": ("orders", "order_id", "order_payments", "order_id"),
-    "orphaned_order_items_order": ("order_items", "order_id", "orders", "order_id"),
-    "orphaned_order_items_product": ("order_items", "product_id", "products", "product_id"),
-    "orphaned_order_items_seller": ("order_items", "seller_id", "sellers", "seller_id"),
-    "orphaned_order_reviews_order": ("order_reviews", "order_id", "orders", "order_id"),
+    "customer_id": {"orphaned_orders_customer": ("orders", "customers")},
+    "order_id": {
+        "orphaned_orders_order_payment": ("orders", "order_payments"),
+        "orphaned_order_items_order": ("order_items", "orders"),
+        "orphaned_order_reviews_order": ("order_reviews", "orders"),
+    },
+    "product_id": {"orphaned_order_items_product": ("order_items", "products")},
+    "seller_id": {"orphaned_order_items_seller": ("order_items", "sellers")},
 }
 
 
@@ -75,23 +77,6 @@ def quality_empty_tables(silver: dict[str, DataFrame], as_of: dt.datetime) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_count(child: DataFrame, ref: str, parent: DataFrame, key: str) -> DataFrame:
-    """One-row count of ``child`` rows whose ``ref`` matches no ``parent.key`` (NULL included)."""
-    per_value = child.groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = parent.select(F.col(key).alias("_ref"))
-    missing = per_value.join(keys, "_ref", "left_anti")
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n"))
-
-
-def quality_orphan_references(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
-    """Counts of rows whose reference finds no parent, one row per failing check."""
-    parts = []
-    for name, (child, ref, parent, key) in ORPHAN_CHECKS.items():
-        n = orphan_count(silver[child], ref, silver[parent], key)
-        parts.append(n.where(F.col("_n") > 0).select(*_check_row(name, F.col("_n"), as_of)))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _unpivot_positive(counts: DataFrame, names: list[str], as_of: dt.datetime) -> DataFrame:
     long = counts.unpivot([], names, "check_name", "violation_count")
     return long.where(F.col("violation_count") > 0).select(
@@ -99,6 +84,29 @@ def _unpivot_positive(counts: DataFrame, names: list[str], as_of: dt.datetime) -
         F.col("violation_count").cast("bigint").alias("violation_count"))
 
 
+def orphan_counts(silver: dict[str, DataFrame], key: str,
+                  checks: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row: per check the child rows whose ``key`` matches no parent row (NULL included).
+
+    The tables are counted per key value together, so each is read once however many
+    checks use it, and a value held by many rows is added up before the shuffle.
+    """
+    tables = sorted({table for pair in checks.values() for table in pair})
+    keys = reduce(DataFrame.unionByName, [
+        silver[table].select(F.col(key).alias("_key"), F.lit(table).alias("_table")) for table in tables])
+    rows = keys.groupBy("_key").agg(*[F.count_if(F.col("_table") == table).alias(table) for table in tables])
+    return rows.agg(*[
+        F.coalesce(F.sum(F.when(F.col("_key").isNull() | (F.col(parent) == 0), F.col(child))), F.lit(0)).alias(name)
+        for name, (child, parent) in checks.items()])
+
+
+def quality_orphan_references(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """Counts of rows whose reference finds no parent, one row per failing check."""
+    return reduce(DataFrame.unionByName, [
+        _unpivot_positive(orphan_counts(silver, key, checks), list(checks), as_of)
+        for key, checks in ORPHAN_CHECKS.items()])
+
+
 def quality_order_rules(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Counts of rows breaking the five value rules; NULL comparisons never count."""
     orders, items, reviews = silver["orders"], silver["order_items"], silver["order_reviews"]

@@ -45,7 +45,8 @@ def test_filter_reaches_the_scan(spark, sf0001):
 
 @pytest.mark.parametrize("name, table, scans", [
     ("event_quality_checks", "events", 2), ("quality_order_rules", "market_orders", 2),
-    ("quality_order_rules", "order_items", 1), ("payment_type_share", "order_payments", 1),
+    ("quality_order_rules", "order_items", 1), ("quality_orphan_references", "market_orders", 2),
+    ("quality_orphan_references", "order_reviews", 1), ("payment_type_share", "order_payments", 1),
     ("payment_mix_by_month", "order_payments", 1)])
 def test_tables_are_scanned_no_more_than_needed(spark, sf0001, name, table, scans):
     plan = getattr(reports, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
