@@ -1,8 +1,9 @@
 """Replacing personal data by pseudonyms of the same format.
 
 Numbers are found by their format and kept only if they hold up: card numbers by their
-check digit, bank accounts by their remainder, network addresses by their range, dates by
-the calendar. What varies in a value is a number below the count of all such values. A
+check digit, bank accounts by their remainder and their country's length, network addresses by
+their range, dates by the calendar. Numbers and words in capitals may follow a card or account
+number: if the whole run doesn't hold up, its beginnings are tried, group by group. What varies in a value is a number below the count of all such values. A
 keyed Feistel network permutes these numbers, so that equal values get equal pseudonyms
 in all documents, different ones different pseudonyms, and the key's owner can go back. Check
 digits are computed anew. Country codes, mail domains and separators stay.
@@ -28,14 +29,22 @@ FOUND = "array<struct<kind: string, start: int, length: int, pseudonym: string>>
 # Where personal data can begin or lie: a digit with its sign or bracket, an account's country, an at sign.
 SPOT = re.compile(r"[+(]?[0-9]|@")
 FORMATS = re.compile(r"""(?x) (?<![\w.])(?:
-    (?P<date> (?:19|20)[0-9]{2}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2} | [0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)(?:19|20)[0-9]{2} )
+    (?P<date> (?:19|20)[0-9]{2}(?P<a>[-/.])[0-9]{1,2}(?P=a)[0-9]{1,2}
+            | [0-9]{1,2}(?P<b>[-/.])[0-9]{1,2}(?P=b)(?:19|20)[0-9]{2} )
   | (?P<address> [0-9]{1,3}(?:\.[0-9]{1,3}){3} )
   | (?P<phone> \+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}
              | \([0-9]{3}\)[ ]?[0-9]{3}[-.][0-9]{4} | [0-9]{3}(?P<c>[-.])[0-9]{3}(?P=c)[0-9]{4} )
   | (?P<social> [0-9]{3}-[0-9]{2}-[0-9]{4} )
   | (?P<card> [0-9](?:[ -]?[0-9]){12,18} )
   )(?!\w|[.-][0-9])""")
-ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{2,4}){3,8}(?!\w)")
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30}(?!\w)")
+# Characters of a bank account number in each country, spaces left out.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 MAIL_NAME = re.compile(r"[\w.%+-]*\Z")
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LONGEST_MAIL_NAME = 64
@@ -86,6 +95,11 @@ def account_digits(country: str, rest: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in rest + country + '00')) % 97:02}"
 
 
+def beginnings(value: str) -> list[str]:
+    """The value, and what is left of it without its last groups, longest first."""
+    return [value, *(value[:gap.start()] for gap in reversed(list(re.finditer("[ -]", value))))]
+
+
 def refilled(pattern: str, digits: str) -> str:
     """The pattern with its digits replaced in order."""
     rest = iter(digits)
@@ -102,9 +116,12 @@ class Pseudonyms:
         return str(self.permute(int(digits), 10 ** len(digits), kind)).zfill(len(digits))
 
     def date(self, value: str) -> str | None:
-        year_first = value[4] in "-/."
-        parts = [int(x) for x in re.split("[-/.]", value)]
-        year, middle, day = parts if year_first else parts[::-1]
+        separator = re.search("[-/.]", value)[0]
+        parts = value.split(separator)
+        year_first = len(parts[0]) == 4
+        # Days and months have no leading zero if one of them has a single digit.
+        width = min(map(len, parts))
+        year, middle, day = map(int, parts if year_first else parts[::-1])
         # Outside of year-first dates the month comes second, or first if the second can't be one.
         swapped = not year_first and middle > 12
         month, day = (day, middle) if swapped else (middle, day)
@@ -113,9 +130,10 @@ class Pseudonyms:
         except ValueError:
             return None
         new = dt.date.fromordinal(FIRST_DAY + self.permute(number, LAST_DAY - FIRST_DAY + 1, "date"))
+        year, month, day = f"{new.year}", f"{new.month:0{width}}", f"{new.day:0{width}}"
         if year_first:
-            return refilled(value, f"{new:%Y%m%d}")
-        return refilled(value, f"{new:%m%d%Y}" if swapped else f"{new:%d%m%Y}")
+            return separator.join((year, month, day))
+        return separator.join((month, day, year) if swapped else (day, month, year))
 
     def address(self, value: str) -> str | None:
         parts = [int(x) for x in value.split(".")]
@@ -141,7 +159,7 @@ class Pseudonyms:
 
     def card(self, value: str) -> str | None:
         digits = re.sub(r"\D", "", value)
-        if luhn_digit(digits[:-1]) != digits[-1] or not int(digits):
+        if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or not int(digits):
             return None
         new = self._digits(digits[:-1], "card")
         return refilled(value, new + luhn_digit(new))
@@ -150,7 +168,7 @@ class Pseudonyms:
         plain = value.replace(" ", "")
         country, rest = plain[:2], plain[4:]
         digits = re.sub(r"\D", "", rest)
-        if not 15 <= len(plain) <= 34 or not digits or account_digits(country, rest) != plain[2:4]:
+        if not 15 <= len(plain) == ACCOUNT_LENGTHS.get(country, len(plain)) or not digits or account_digits(country, rest) != plain[2:4]:
             return None
         rest = refilled(rest, self._digits(digits, "account"))
         new = iter(country + account_digits(country, rest) + rest)
@@ -186,10 +204,12 @@ class Pseudonyms:
                 kind, value, at = "account", match[0], at - 2
             else:
                 continue
-            new = getattr(self, kind)(value)
-            if new is not None:
-                end = at + len(value)
-                found.append((kind, at, len(value), new))
+            for value in beginnings(value) if kind in ("card", "account") else [value]:
+                new = getattr(self, kind)(value)
+                if new is not None:
+                    end = at + len(value)
+                    found.append((kind, at, len(value), new))
+                    break
         return found
 
 

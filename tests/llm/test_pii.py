@@ -20,9 +20,9 @@ VALUES = {
     "card": ["4111111111111111", "4111-1111-1111-1111", "5500 0000 0000 0004"],
     "phone": ["+1 (017) 555-7713", "+49 30 123456", "(212) 555-0187", "212-555-0187"],
     "address": ["10.0.0.255", "233.254.104.120"],
-    "date": ["1984-02-29", "31/12/1999", "12/31/1999", "01.02.2003"],
+    "date": ["1984-02-29", "31/12/1999", "12/31/1999", "01.02.2003", "7/4/1976", "3.7.1985", "12/4/1976", "2001-2-3"],
     "social": ["123-45-6789"],
-    "account": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "account": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "CH93 0076 2011 6238 5295 7"],
     "mail": ["ann.34@mail7.example.com"],
 }
 
@@ -47,6 +47,18 @@ def test_values_keep_their_format(kind, value):
     assert Pseudonyms(b"other").find(text)[0][3] != found[0][3]
 
 
+@pytest.mark.parametrize("behind", ["12/27", "123", "12 27", "EUR", "100 EUR", "USD 5 PAID", "Euro"])
+@pytest.mark.parametrize("kind, value", [
+    ("card", "4111 1111 1111 1111"), ("card", "4111-1111-1111-1111"), ("card", "378282246310005"),
+    ("account", "DE89 3704 0044 0532 0130 00"), ("account", "DE89370400440532013000"),
+    ("account", "CH93 0076 2011 6238 5295 7")])
+def test_numbers_and_capitals_may_follow(kind, value, behind):
+    pseudonyms = Pseudonyms(b"key")
+    found = pseudonyms.find(f"{value} {behind}")
+    assert found == pseudonyms.find(value)
+    assert [(kind, 0, len(value))] == [hit[:3] for hit in found]
+
+
 def test_formats_of_one_card_stay_linked():
     one, two = (Pseudonyms(b"k").find(t)[0][3] for t in ("4111111111111111", "4111 1111 1111 1111"))
     assert one == two.replace(" ", "")
