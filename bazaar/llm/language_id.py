@@ -105,10 +105,12 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -
     """Learn from ``text`` and non-null ``lang``; at most about so many texts of each language are used.
 
     The bound holds for the number of texts that are counted, chosen by a hash of the
-    text; copies of a text count once, however many there are. What reaches the driver is at most one count per language and bucket.
+    text; copies of a text count once, however many there are, also for the share of a
+    language's texts that is used. What reaches the driver is at most one count per language and bucket.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in
+             labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
     languages = sorted(sizes)

@@ -55,6 +55,15 @@ def test_no_labels_and_no_rows(spark, model):
     assert with_languages(docs.limit(0), model).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    copies = spark.range(30_000).selectExpr("'de' lang", "'immer derselbe Satz' text")
+    texts = [("de", f"der Hund und die Katze {i}") for i in range(15)] + [("en", "the dog and the cat")]
+    model = train(copies.union(spark.createDataFrame(texts, "lang string, text string")), texts_per_language=20)
+    docs = spark.createDataFrame([("der Hund und die Katze",), ("the dog and the cat",)], "text string")
+    assert [r.lang_pred for r in with_languages(docs, model).collect()] == ["de", "en"]
+    assert np.ptp(model.table, axis=0).min() > 1
+
+
 def test_proportions_maximise_the_likelihood(model):
     dice = np.random.default_rng(0)
     logs = np.log(dice.random((500, len(model.languages))))
