@@ -174,5 +174,10 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose language can't be told, columns unchanged."""
+    """``docs`` without the rows whose language can't be told, columns unchanged.
+
+    If the model knows no language, all rows with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return with_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select("record.*")

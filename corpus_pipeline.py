@@ -17,7 +17,10 @@ from bazaar.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, whose language can't be told."""
+    """Drop documents without text or letters, whose language can't be told.
+
+    If no document is labelled, there is no language to learn; all documents with letters stay.
+    """
     return language_id.drop_unknown(docs, language_id.train(docs))
 
 

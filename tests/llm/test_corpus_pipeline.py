@@ -1,6 +1,7 @@
 """Every stage of the corpus pipeline on its own input, odd rows included, and the whole run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 
@@ -34,6 +35,13 @@ def test_clean_documents_stay(spark, sf0001, docs):
         "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')").distinct().count()
 
 
+def test_documents_without_any_label_stay(spark, sf0001, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = dict(STAGES)["language identification"](spark, unlabelled, sf0001)
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where(r"text rlike '\\p{L}'").count() > 0
+
+
 def test_whole_run(spark, sf0001):
     pieces = run(spark, sf0001)
     sizes = [r.tokens for r in pieces.groupBy("sequence_id").agg({"length": "sum"})
