@@ -7,11 +7,13 @@ class. Tokens are words with A-Z lower-cased, then one end token per text.
 All words of the training texts are counted, by 64-bit hashes. The most frequent words,
 and the groups of all other words with the same ending, are the units that exchange
 clustering assigns to classes: each in turn moves to the class that makes the
-units' bigrams likeliest, until few move. Within a class every word counts once more
+units' bigrams likeliest, until few move. From there every counted word goes its own way:
+over a few rounds, all words move to the class that is likeliest between the classes of
+their neighbours. A word never seen has the class that its ending began with. Within a class every word counts once more
 than it was seen, and one place is kept for words never seen.
 
-The counts of frequent words are sent to every task, one word at most for each slot of a
-table of fixed size. Other words of a text meet their counts in a join.
+The counts and classes of frequent words are sent to every task, one word at most for each
+slot of a table of fixed size. Other words of a text meet theirs in a join.
 
 Defined cases: a null or empty text is its end token alone; without training texts
 every token is unseen.
@@ -41,6 +43,10 @@ UNITS = 1 + FREQUENT + ENDINGS
 COUNTED = 1 << 22
 # Bigrams of a class seen before its successors' own frequencies lose weight.
 PRIOR = 20.0
+# A word's neighbours are counted as n << BITS | context: the class before it, the class
+# behind it plus the number of classes, or, with the word's own class for n, twice that number.
+BITS = 8
+CONTEXTS = "word long, contexts array<long>"
 
 
 def token_hashes(data: bytes, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,22 +132,168 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     return of
 
 
+@dataclass
+class Frequent:
+    """The most frequent word of each slot, with its count and class."""
+
+    word: np.ndarray
+    count: np.ndarray
+    of: np.ndarray
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each word, and whether the word is the one in it."""
+        slot = words & (len(self.word) - 1)
+        return slot, (self.word[slot] == words) & (self.count[slot] > 0)
+
+
+def frequent_words(counts: DataFrame, slots: int) -> Frequent:
+    """The table of ``slots`` places that goes to every task."""
+    tops = (counts.groupBy(F.col("word").bitwiseAND(slots - 1).alias("slot"))
+            .agg(F.max(F.struct("n", "word", "class")).alias("top")).select("slot", "top.*").toArrow())
+    slot = tops["slot"].to_numpy()
+    found = Frequent(np.zeros(slots, np.int64), np.zeros(slots, np.int64), np.zeros(slots, np.int16))
+    found.word[slot], found.count[slot], found.of[slot] = (tops[c].to_numpy() for c in ("word", "n", "class"))
+    return found
+
+
+def lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    """One list for each row number below ``count``, from values in the order of their rows."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)),
+                                    pa.array(values))
+
+
+def rare_neighbours(texts: DataFrame, frequent: Frequent, classes: int) -> DataFrame:
+    """``word``, ``side`` and ``other`` of each token beside a word that no slot holds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for _, data, offsets in blocks(batches, "text"):
+            words, _, _ = token_hashes(data, offsets, hasher)
+            rare = np.flatnonzero(~frequent.find(words)[1])
+            behind, ahead = rare[rare + 1 < len(words)], rare[rare > 0]
+            ahead = ahead[words[ahead - 1] != END]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(words[behind + 1], words[ahead - 1])),
+                 pa.array(np.repeat([0, classes], [len(behind), len(ahead)])),
+                 pa.array(np.append(words[behind], words[ahead]))], ["word", "side", "other"])
+
+    return texts.select("text").mapInArrow(run, "word long, side long, other long")
+
+
+def count_neighbours(texts: DataFrame, counts: DataFrame, rare: DataFrame, frequent: Frequent,
+                     classes: int) -> DataFrame:
+    """For every word, its class and how often each class stands before and behind it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = WordHasher(), [], 0
+
+        def summed() -> pa.RecordBatch:
+            tokens, before, behind = (np.concatenate(column) for column in zip(*held))
+            words, row = np.unique(tokens, return_inverse=True)
+            row <<= BITS
+            pairs = np.append((row + before)[before >= 0],
+                              (row + classes + behind)[(behind >= 0) & (tokens != END)])
+            pairs, n = np.unique(pairs, return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words), lists(pairs >> BITS, n << BITS | pairs & ((1 << BITS) - 1), len(words))],
+                ["word", "contexts"])
+
+        for _, data, offsets in blocks(batches, "text"):
+            words, _, _ = token_hashes(data, offsets, hasher)
+            slot, sent = frequent.find(words)
+            of = np.where(sent, frequent.of[slot], np.int16(-1))
+            # A block begins after an end token and ends with one.
+            held.append((words, np.append(np.int16(0), of[:-1]), np.append(of[1:], np.int16(0))))
+            size += len(words)
+            if size > COUNTED // 4:
+                yield summed()
+                held, size = [], 0
+        if held:
+            yield summed()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = np.empty(0, np.int64), np.empty((0, 2 * classes + 1), np.int64)
+
+        def packed(words: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+            row, context = np.nonzero(table)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words), lists(row, table[row, context] << BITS | context, len(words))],
+                ["word", "contexts"])
+
+        for batch in batches:
+            words, table = unpacked(batch, classes)
+            if len(last) and len(words) and words[0] == last[0]:
+                table[0] += held[0]
+            else:
+                words, table = np.append(last, words), np.concatenate((held, table))
+            yield packed(words[:-1], table[:-1])
+            last, held = words[-1:], table[-1:]
+        yield packed(last, held)
+
+    pack = lambda n, context: F.array(F.shiftleft(n, BITS).bitwiseOR(context)).alias("contexts")
+    others = (rare.join(counts.select(F.col("word").alias("other"), "class"), "other")
+              .groupBy("word", (F.col("side") + F.col("class")).alias("context")).agg(F.count("*").alias("n"))
+              .select("word", pack(F.col("n"), F.col("context"))))
+    own = counts.select("word", pack(F.col("class"), F.lit(2 * classes).cast("long")))
+    return (texts.select("text").mapInArrow(count, CONTEXTS).union(others).union(own)
+            .repartition("word").sortWithinPartitions("word").mapInArrow(merge, CONTEXTS))
+
+
+def unpacked(batch: pa.RecordBatch, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of a batch in order, and a row of counts by context for each."""
+    words, row = np.unique(batch.column("word").to_numpy(), return_inverse=True)
+    contexts, width = batch.column("contexts"), 2 * classes + 1
+    values = contexts.flatten().to_numpy()
+    cells = np.repeat(row, contexts.value_lengths().to_numpy()) * width + (values & ((1 << BITS) - 1))
+    table = np.bincount(cells, values >> BITS, len(words) * width).astype(np.int64)
+    return words, table.reshape(-1, width)
+
+
+def transitions(neighbours: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each class's probability after each other one, and of the classes' sizes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((classes + 1, classes), np.int64)
+        for batch in batches:
+            _, table = unpacked(batch, classes)
+            np.add.at(totals.T, table[:, -1], np.column_stack((table[:, :classes], np.ones(len(table), np.int64))))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(totals.size)), pa.array(totals.ravel())], ["pair", "n"])
+
+    found = neighbours.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros((classes + 1) * classes)
+    totals[found["pair"].to_numpy()] = found["n"].to_numpy()
+    table, types = np.split(totals.reshape(classes + 1, classes), [classes])
+    size = table.sum(axis=0) + types[0] + 1
+    follows = (table + PRIOR * size / size.sum()) / (table.sum(axis=1, keepdims=True) + PRIOR)
+    return np.log10(follows), np.log10(size)
+
+
+def moved(neighbours: DataFrame, follows: np.ndarray, size: np.ndarray) -> DataFrame:
+    """``word``, ``class`` and ``n``, each word in the class that is likeliest between its neighbours."""
+    classes = len(size)
+    weights = np.concatenate((follows - size, follows.T))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, table = unpacked(batch, classes)
+            likelihood = table[:, :-1] @ weights
+            likelihood[:, 0] = -np.inf
+            of = np.where(words == END, 0, likelihood.argmax(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words), pa.array(of), pa.array(table[:, :classes].sum(axis=1))], ["word", "class", "n"])
+
+    return neighbours.mapInArrow(run, "word long, class long, n long")
+
+
 @dataclass
 class ClassModel:
     """Counts and classes of the training tokens."""
 
+    # word, class and n of every token seen.
     counts: DataFrame
     tokens: int
     types: int
-    slot_word: np.ndarray
-    slot_count: np.ndarray
-    slot_unit: np.ndarray
+    frequent: Frequent
     # For each pair of classes: log10 of the transition, less that of the second one's size.
     steps: np.ndarray
-    unit_class: np.ndarray
-
-    def units(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        return _units(self.slot_word, self.slot_unit, words, endings)
+    ending_class: np.ndarray
 
 
 def _units(slot_word: np.ndarray, slot_unit: np.ndarray, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
@@ -172,46 +324,38 @@ def count_bigrams(texts: DataFrame, slot_word: np.ndarray, slot_unit: np.ndarray
     return bigrams.reshape(UNITS, UNITS)
 
 
-def train(texts: DataFrame, classes: int = 48, slots: int = SLOTS) -> ClassModel:
-    """Count all words and class bigrams of ``text``; the driver gets tables of fixed size only.
+def train(texts: DataFrame, classes: int = 48, slots: int = SLOTS, rounds: int = 2) -> ClassModel:
+    """Count all words of ``text`` and find their classes; the driver gets tables of fixed size only.
 
-    ``slots``, a power of two, bounds the frequent words whose counts go to every task.
+    ``slots``, a power of two, bounds the frequent words whose counts go to every task. In each
+    of the ``rounds`` every word may change its class.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     counts = count_words(texts).checkpoint()
-    by_ending = counts.groupBy("ending").agg(F.count("*").alias("types"), F.sum("n").alias("n")).toArrow()
-    tops = (counts.groupBy(F.col("word").bitwiseAND(slots - 1).alias("slot"))
-            .agg(F.max(F.struct("n", "word", "ending")).alias("top")).select("slot", "top.*").toArrow())
-    slot, n, word, ending = (tops[c].to_numpy() for c in ("slot", "n", "word", "ending"))
-    slot_word, slot_count = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
-    slot_unit = np.zeros(slots, np.int16)
-    slot_word[slot], slot_count[slot] = word, n
-    frequent = np.lexsort((word, -n))
-    frequent = frequent[word[frequent] != END][:FREQUENT]
-    slot_unit[slot[frequent]] = 1 + np.arange(len(frequent))
-    bigrams = count_bigrams(texts, slot_word, slot_unit)
-    of = exchange(bigrams, classes)
-
-    types, tokens = np.zeros(UNITS), np.zeros(UNITS)
-    endings = 1 + FREQUENT + by_ending["ending"].to_numpy()
-    types[endings], tokens[endings] = by_ending["types"].to_numpy(), by_ending["n"].to_numpy()
-    own = 1 + np.arange(len(frequent))
-    types[own], tokens[own] = 1, n[frequent]
-    np.subtract.at(types, 1 + FREQUENT + ending[frequent], 1)
-    np.subtract.at(tokens, 1 + FREQUENT + ending[frequent], n[frequent])
-    # End tokens have the ending 0 and a unit of their own.
-    texts_read = bigrams[:, 0].sum()
-    types[0], tokens[0] = texts_read > 0, texts_read
-    types[1 + FREQUENT] -= types[0]
-    tokens[1 + FREQUENT] -= texts_read
-
-    size = np.bincount(of, types + tokens, classes) + 1
-    member = np.eye(classes)[of]
-    table = member.T @ bigrams @ member
-    follows = (table + PRIOR * size / size.sum()) / (table.sum(axis=1, keepdims=True) + PRIOR)
-    total = int(by_ending["n"].to_numpy().sum())
-    return ClassModel(counts, total, int(by_ending["types"].to_numpy().sum()), slot_word, slot_count, slot_unit,
-                      np.log10(follows) - np.log10(size), of)
+    total = counts.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
+    frequent = frequent_words(counts.withColumn("class", F.lit(0)), slots)
+    slot_word, slot_unit = frequent.word, np.zeros(slots, np.int16)
+    top = np.lexsort((slot_word, -frequent.count))
+    top = top[(slot_word[top] != END) & (frequent.count[top] > 0)][:FREQUENT]
+    slot_unit[top] = 1 + np.arange(len(top))
+    unit_class = exchange(count_bigrams(texts, slot_word, slot_unit), classes)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, endings = (batch.column(c).to_numpy() for c in ("word", "ending"))
+            of = unit_class[_units(slot_word, slot_unit, words, endings)]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(of), batch.column("n")],
+                                             ["word", "class", "n"])
+
+    rare = rare_neighbours(texts, frequent, classes).checkpoint()
+    counts = counts.mapInArrow(start, "word long, class long, n long").checkpoint()
+    for left in range(rounds, -1, -1):
+        frequent = frequent_words(counts, slots)
+        neighbours = count_neighbours(texts, counts, rare, frequent, classes).checkpoint()
+        follows, size = transitions(neighbours, classes)
+        if left:
+            counts = moved(neighbours, follows, size).checkpoint()
+    return ClassModel(counts, total.tokens, total.types, frequent, follows - size, unit_class[1 + FREQUENT:])
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -221,35 +365,57 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     alone, by its frequency.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    slot_word, slot_count, slot_unit = model.slot_word, model.slot_count, model.slot_unit
-    steps, unit_class = model.steps, model.unit_class
+    frequent, steps, ending_class = model.frequent, model.steps, model.ending_class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, row = WordHasher(), TaskContext.get().partitionId() << 33
         for part, data, offsets in blocks(batches, "text"):
             words, endings, first = token_hashes(data, offsets, hasher)
-            classes = unit_class[_units(slot_word, slot_unit, words, endings)]
-            before = np.append(0, classes[:-1])
-            slot = words & (len(slot_word) - 1)
-            sent = (slot_word[slot] == words) & (slot_count[slot] > 0)
-            seen = np.where(sent, np.log10(slot_count[slot] + 1), 0)
-            heads, others = first[:-1], np.append(0, np.cumsum(~sent))[first]
+            slot, sent = frequent.find(words)
+            classes = np.where(sent, frequent.of[slot], ending_class[endings]).astype(np.uint8)
+            classes[words == END] = 0
+            seen = np.where(sent, np.log10(frequent.count[slot] + 1), 0)
+            heads, rare = first[:-1], np.flatnonzero(~sent)
+            others = pa.array(np.searchsorted(rare, first).astype(np.int32))
+            places = rare - np.repeat(heads, np.diff(first))[rare]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(len(part))), part.column("doc_id"), pa.array(np.diff(first)),
                  pa.array(np.add.reduceat(sent, heads, dtype=np.int64)),
                  pa.array(np.add.reduceat(seen, heads)),
-                 pa.array(np.add.reduceat(steps[before, classes], heads)),
-                 pa.ListArray.from_arrays(pa.array(others.astype(np.int32)), pa.array(words[~sent]))],
-                ["row", "doc_id", "n_tokens", "known", "seen", "steps", "others"])
+                 pa.array([classes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                 pa.ListArray.from_arrays(others, pa.array(places)),
+                 pa.ListArray.from_arrays(others, pa.array(words[rare]))],
+                ["row", "doc_id", "n_tokens", "known", "seen", "classes", "places", "others"])
             row += len(part)
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n_tokens").to_numpy()
+            if not len(sizes):
+                continue
+            heads = np.cumsum(sizes) - sizes
+            classes = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).copy()
+            found = batch.column("found")
+            values = found.flatten().to_numpy()
+            classes[np.repeat(heads, found.value_lengths().to_numpy()) + (values >> BITS)] = values & ((1 << BITS) - 1)
+            sums = np.add.reduceat(steps[np.append(0, classes[:-1]), classes], heads)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "n_tokens", "n_known", "base_score")),
+                 pa.array(batch.column("seen").to_numpy() + sums)],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
     scored = docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, known long, seen double, steps double, "
-             "others array<long>").checkpoint()
-    rare = (scored.select("row", F.explode("others").alias("word")).join(model.counts, "word")
-            .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_seen")))
+        run, "row long, doc_id long, n_tokens long, known long, seen double, classes binary, "
+             "places array<long>, others array<long>").checkpoint()
+    rare = (scored.select("row", F.explode(F.arrays_zip("places", "others")).alias("rare"))
+            .select("row", F.col("rare.places").alias("place"), F.col("rare.others").alias("word"))
+            .join(model.counts, "word").groupBy("row")
+            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_seen"),
+                 F.collect_list(F.shiftleft("place", BITS).bitwiseOR(F.col("class"))).alias("found")))
     seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
-    return (scored.drop("others").join(rare, "row", "left")
+    return (scored.drop("places", "others").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     (seen - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"),
-                    (seen + F.col("steps")).alias("score")))
+                    seen.alias("seen"), "classes",
+                    F.coalesce("found", F.array().cast("array<long>")).alias("found"))
+            .mapInArrow(walk, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

@@ -48,13 +48,41 @@ def test_probabilities_of_all_tokens_sum_to_one(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = class_lm.train(docs, classes=4)
     counts = model.counts.toPandas()
-    units = model.units(counts.word.to_numpy(), counts.ending.to_numpy())
     for before in range(4):
-        seen = (10 ** model.steps[before, model.unit_class[units]] * (counts.n + 1)).sum()
+        seen = (10 ** model.steps[before, counts["class"]] * (counts.n + 1)).sum()
         unseen = (10 ** model.steps[before]).sum()
         assert seen + unseen == pytest.approx(1)
 
 
+def test_rare_words_with_one_ending_learn_their_own_classes(spark):
+    # More frequent words than nouns and verbs, which all end alike; some share a slot.
+    texts = [f"the n{i % 40}xx will v{i * 7 % 40}xx" for i in range(400)] + [f"f{i % 800}" for i in range(9600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = 8
+    model = class_lm.train(docs, classes=classes, slots=1 << 12)
+    counts = {r.word: r for r in model.counts.collect()}
+
+    def path(text):
+        data = text.encode()
+        words, _, _ = class_lm.token_hashes(data, np.array([0, len(data)]), class_lm.WordHasher())
+        return [counts[word] for word in words.tolist()]
+
+    nouns, verbs = ({path(f"{letter}{i}xx")[0]["class"] for i in range(40)} for letter in "nv")
+    assert not nouns & verbs
+
+    table, size = np.zeros((classes, classes)), np.ones(classes)
+    np.add.at(size, [r["class"] for r in counts.values()], [r.n + 1 for r in counts.values()])
+    for text in texts:
+        of = [0, *(r["class"] for r in path(text))]
+        np.add.at(table, (of[:-1], of[1:]), 1)
+    follows = (table + class_lm.PRIOR * size / size.sum()) / (table.sum(axis=1, keepdims=True) + class_lm.PRIOR)
+    assert model.steps == pytest.approx(np.log10(follows / size))
+    for r in class_lm.score(docs.where("doc_id % 50 = 0"), model).collect():
+        words = path(texts[r.doc_id])
+        of = [0, *(w["class"] for w in words)]
+        assert r.score == pytest.approx(model.steps[of[:-1], of[1:]].sum() + sum(math.log10(w.n + 1) for w in words))
+
+
 def likelihood(bigrams, of, classes):
     member = np.eye(classes)[of]
     table = member.T @ bigrams @ member
