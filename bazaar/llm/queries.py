@@ -16,7 +16,7 @@ from bazaar.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
-# Finds over 99 % of the true neighbours among 64-dimensional vectors; 8 finds 93 %.
+# Finds about 99 % of the true neighbours among 64-dimensional vectors; 8 finds 93 %.
 VECTOR_RELAXATION = 5.0
 
 ADDRESS_RULES = [

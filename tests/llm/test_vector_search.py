@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from bazaar.llm.vector_search import nearest_neighbours
+from bazaar.llm.queries import VECTOR_RELAXATION
+from bazaar.llm.vector_search import VantagePointTree, chords, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
 
@@ -49,6 +50,19 @@ def test_relaxed_search_recalls_most(spark, rows):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [None, 0.1, 1.0])
+def test_large_shards_keep_their_recall(spread):
+    dice = np.random.default_rng(1)
+    units = dice.normal(size=(5000, 64))
+    if spread:
+        units = dice.normal(size=(100, 64))[dice.integers(0, 100, 5000)] + spread * units
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    queries = units[::25]
+    nearest = np.argsort(chords(queries, units), axis=1)[:, 1:6]
+    found = VantagePointTree(units).nearest(queries, 6, VECTOR_RELAXATION)
+    assert np.mean([np.isin(best, mine).mean() for best, mine in zip(nearest, found)]) >= 0.9
+
+
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(vectors, vectors).count() == 0
