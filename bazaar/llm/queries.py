@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import (class_lm, exact_dedup, language_id, mixing, packing, pii, simhash, toxicity,
-                        url_filter, vector_search)
+from bazaar.llm import (class_lm, exact_dedup, hard_negatives, language_id, mixing, packing, pii, quality_rules,
+                        resampling, simhash, toxicity, url_filter, vector_search)
+from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.tables import read_table
 
 # The tokenizer that packing uses, and the id that it sets behind each document.
@@ -113,3 +114,32 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     key = spark.conf.get("spark.bazaar.pseudonymKey", "no secret")
     return pii.pseudonymise(read_table(spark, folder, "documents"), key.encode()).select(
         "record.doc_id", "record.text", "found")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and its five positives, three hard negatives each.
+
+    Every seventh label is moved on by one, as noise that training has to bear.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", noisy)
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 50 = 0"), positives=5, negatives=3, scale=256,
+                               low_percent=50, high_percent=95)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the tenth drawn by it."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target, percent=10, longest=1, least_words=20, seed=2024)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether plain limits and the learned rules keep it."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    ensure_checkpoint_dir(spark)
+    statistics = quality_rules.with_statistics(docs).checkpoint()
+    rules = quality_rules.learn(statistics, labels)
+    failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+    return (statistics.withColumn("rule", rules.first_match()).withColumn("base_failed", failed)
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule"))
