@@ -4,16 +4,19 @@ Storage layout under a warehouse root::
 
     <root>/builds/<run_id>/silver/<table>/     typed tables of one build
     <root>/builds/<run_id>/gold/<table>/       star schema of one build
-    <root>/quality_log/run_date=<day>/         one partition per run day
+    <root>/builds/<run_id>/quality_log/        violations of all run days up to this build
     <root>/builds/<run_id>/inputs/             what the build was made from
     <root>/published/run_id=<run_id>/          one marker per complete build
 
 A build is written into its own folder and becomes visible only when its
 marker is written, after every table of the build exists. Readers take the
 marker written last, so a failed or interrupted build never changes what they see.
-A rerun replaces every table; one with the id of a published build goes to a new
-folder first. ``resume=True`` keeps the finished tables of an interrupted build,
-provided that its source files and calendar are still the same.
+A folder holds tables of one set of inputs only: a rerun with the id of an earlier run goes
+to a new folder, ``<run_id>.<time>``. ``resume=True`` goes on in the folder of an interrupted run
+and keeps its finished tables, if the source files and the calendar are the same.
+
+Each build's log starts from that of the published one, so builds of one warehouse run one
+after the other.
 
 Parquet has no multi-table transaction; publishing through a marker gives
 all-or-nothing visibility for readers that go through :func:`published_build`,
@@ -38,7 +41,7 @@ from bazaar.operators.silver import SILVER_BUILDERS, primary_key_violations
 from bazaar.concurrency import run_all
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS, SILVER_NAMES
-from bazaar.session import new_run_dir, new_run_id, path_exists
+from bazaar.session import new_run_dir, new_run_id, path_exists, subfolders
 from bazaar.sources.jdbc import publish_tables
 from bazaar.sources.tables import read_raw
 
@@ -91,29 +94,40 @@ def _count_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
                                  "table_name string, row_count bigint")
 
 
-def _inputs(spark: SparkSession, source_dir: str, start: dt.date | None,
-            end: dt.date | None) -> DataFrame:
-    """One row that changes whenever a source file or the calendar does."""
+def _inputs(spark: SparkSession, source_dir: str, tables: str, start: dt.date | None = None,
+            end: dt.date | None = None) -> DataFrame:
+    """One row that changes whenever a source file, the tables to build or the calendar do."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(source_dir)
              .agg(F.count("*").alias("files"),
                   F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("state")))
-    return files.select("files", "state", F.lit(f"{start} {end}").alias("calendar"))
+    return files.select("files", "state", F.lit(f"{tables} {start} {end}").alias("tables"))
+
 
+def _begin_build(spark: SparkSession, dest_root: str, run_id: str, inputs: DataFrame,
+                 resume: bool) -> tuple[str, bool]:
+    """Name of the folder for a run's tables, and whether it may hold finished ones.
 
-def _may_resume(spark: SparkSession, build_dir: str, inputs: DataFrame, resume: bool) -> bool:
-    """Whether to keep a build's finished tables; notes the inputs of a build that starts anew."""
-    noted = f"{build_dir}/inputs"
-    if resume and is_complete(spark, noted) and spark.read.parquet(noted).collect() == inputs.collect():
-        return True
-    write_table(inputs.coalesce(1), noted)
-    return False
+    Only a folder that was begun with the same inputs is used again.
+    """
+    builds = f"{dest_root}/builds"
+    begun = [name for name in subfolders(spark, builds) if name == run_id or name.startswith(f"{run_id}.")
+             if is_complete(spark, f"{builds}/{name}/inputs")]
+    if resume:
+        now = inputs.collect()
+        for name in reversed(begun):
+            if spark.read.parquet(f"{builds}/{name}/inputs").collect() == now:
+                return name, True
+    folder = f"{run_id}.{new_run_id()}" if run_id in begun else run_id
+    write_table(inputs.coalesce(1), f"{builds}/{folder}/inputs")
+    return folder, False
 
 
 # silver -----------------------------------------------------------------------
 def validate_primary_keys(raw: Mapping[str, DataFrame]) -> None:
     """Raise :class:`PrimaryKeyViolation` listing a few offending keys, if any."""
-    violations = primary_key_violations({n: raw[n] for n in PRIMARY_KEYS}, PRIMARY_KEYS)
+    keys = {name: key for name, key in PRIMARY_KEYS.items() if name in raw}
+    violations = primary_key_violations(raw, keys)
     sample = violations.limit(5).collect()
     if sample:
         shown = ", ".join(f"{r.table_name}.{PRIMARY_KEYS[r.table_name]}={r.key_value!r} "
@@ -154,9 +168,8 @@ def build_silver(spark: SparkSession, source_dir: str, dest_root: str | None = N
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     raw = {name: read_raw(spark, source_dir, name) for name in SILVER_BUILDERS}
-    build_dir = f"{dest_root}/builds/{run_id}"
-    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, None, None), resume)
-    paths = write_silver(spark, raw, f"{build_dir}/silver", resume=resume)
+    folder, resume = _begin_build(spark, dest_root, run_id, _inputs(spark, source_dir, "silver"), resume)
+    paths = write_silver(spark, raw, f"{dest_root}/builds/{folder}/silver", resume=resume)
     return _count_tables(spark, paths)
 
 
@@ -178,6 +191,20 @@ def write_quality_log(spark: SparkSession, silver: Mapping[str, DataFrame], log_
             .select("check_name", "run_at", "violation_count", "run_date"))
 
 
+def write_log_version(spark: SparkSession, silver: Mapping[str, DataFrame], build_dir: str, earlier_build: str | None,
+                      as_of: dt.datetime) -> DataFrame:
+    """Write a build's own log: the earlier build's, with the rows of ``as_of``'s day replaced.
+
+    It is published with the build, so that a failed build changes no log. Returns the day's rows.
+    """
+    run_date, path = as_of.date(), f"{build_dir}/quality_log"
+    log = quality_report(silver, as_of).withColumn("run_date", F.lit(run_date))
+    if earlier_build and is_complete(spark, f"{earlier_build}/quality_log"):
+        log = spark.read.parquet(f"{earlier_build}/quality_log").where(F.col("run_date") != run_date).unionByName(log)
+    write_table(log.coalesce(1), path)
+    return spark.read.parquet(path).where(F.col("run_date") == run_date)
+
+
 def run_quality_checks(spark: SparkSession, source_dir: str, log_dir: str | None = None,
                        as_of: dt.datetime | None = None) -> DataFrame:
     """Checks on the silver form of ``source_dir``, logged under the run day."""
@@ -189,10 +216,12 @@ def run_quality_checks(spark: SparkSession, source_dir: str, log_dir: str | None
 
 # gold -------------------------------------------------------------------------
 def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: str,
-               start: dt.date, end: dt.date, resume: bool = False,
-               partition_facts_by_day: bool = False) -> dict[str, str]:
+               start: dt.date, end: dt.date, resume: bool = False, partition_facts_by_day: bool = False,
+               facts: Mapping[str, DataFrame] | None = None) -> dict[str, str]:
     """Write the ten gold tables from silver; the daily KPIs read the written order fact.
 
+    ``facts`` gives tables that were made otherwise, by name.
+
     ``partition_facts_by_day`` writes the four facts partitioned by their day key
     (see ``FACT_DAY_KEYS``): worth it for large facts read by date range, too many
     small files for small ones.
@@ -212,6 +241,7 @@ def write_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: s
             spark.read.parquet(f"{gold_dir}/fact_orders"),
             spark.read.parquet(f"{gold_dir}/dim_date")),
     }
+    builders |= {name: (lambda df=df: df) for name, df in (facts or {}).items()}
     paths = {name: f"{gold_dir}/{name}" for name in GOLD_TABLES}
     todo = [n for n in GOLD_TABLES if not (resume and is_complete(spark, paths[n]))]
     # The daily KPI table reads the written order fact and calendar, so it goes last.
@@ -235,9 +265,9 @@ def build_gold(spark: SparkSession, source_dir: str, dest_root: str | None = Non
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     silver = Marketplace(spark, source_dir).silver
-    start, end, build_dir = as_date(calendar_start), as_date(calendar_end), f"{dest_root}/builds/{run_id}"
-    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, start, end), resume)
-    paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=resume,
+    start, end = as_date(calendar_start), as_date(calendar_end)
+    folder, resume = _begin_build(spark, dest_root, run_id, _inputs(spark, source_dir, "gold", start, end), resume)
+    paths = write_gold(spark, silver, f"{dest_root}/builds/{folder}/gold", start, end, resume=resume,
                        partition_facts_by_day=partition_facts_by_day)
     return _count_tables(spark, paths)
 
@@ -267,31 +297,37 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
                     calendar_start: dt.date | str = DEFAULT_CALENDAR_START,
                     calendar_end: dt.date | str = DEFAULT_CALENDAR_END,
                     run_id: str | None = None,
-                    partition_facts_by_day: bool = False, resume: bool = False) -> DataFrame:
+                    partition_facts_by_day: bool = False, resume: bool = False,
+                    name_tables: bool = False) -> DataFrame:
     """Silver, then the quality log, then gold, published together at the end.
 
     A key or timestamp failure raises before gold and before publishing, so the
     previously published build stays the visible one. Quality violations are
     logged and never stop the build. ``resume=True`` with the ``run_id`` of an
     interrupted run keeps the tables it finished if its inputs are unchanged.
+    ``name_tables`` points the catalog's names to the build once it is published.
     Returns ``(layer, table_name, row_count)`` for every written table.
     """
     dest_root = dest_root or new_run_dir(spark, "warehouse")
     run_id = run_id or new_run_id()
     as_of = as_of or dt.datetime.now().replace(microsecond=0)
     start, end = as_date(calendar_start), as_date(calendar_end)
-    published = path_exists(spark, f"{dest_root}/published/run_id={run_id}")
-    folder = f"{run_id}.{new_run_id()}" if published else run_id
-    build_dir = f"{dest_root}/builds/{folder}"
-    resume = _may_resume(spark, build_dir, _inputs(spark, source_dir, start, end), resume)
+    folder, resume = _begin_build(spark, dest_root, run_id, _inputs(spark, source_dir, "all", start, end), resume)
+    earlier_build, build_dir = published_build(spark, dest_root), f"{dest_root}/builds/{folder}"
 
     raw = {name: read_raw(spark, source_dir, name) for name in SILVER_BUILDERS}
     silver_paths = write_silver(spark, raw, f"{build_dir}/silver", resume=resume)
     silver = read_layer(spark, silver_paths)
-    log_rows = write_quality_log(spark, silver, f"{dest_root}/quality_log", as_of)
+    if earlier_build and earlier_build == build_dir:
+        # Nothing is written into a build that readers see.
+        log_rows = spark.read.parquet(f"{build_dir}/quality_log").where(F.col("run_date") == as_of.date())
+    else:
+        log_rows = write_log_version(spark, silver, build_dir, earlier_build, as_of)
     gold_paths = write_gold(spark, silver, f"{build_dir}/gold", start, end, resume=resume,
                             partition_facts_by_day=partition_facts_by_day)
     publish_build(spark, dest_root, run_id, folder)
+    if name_tables:
+        set_names(spark, dest_root)
 
     quality_count = log_rows.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("quality").alias("layer"), F.lit("data_quality_violations").alias("table_name"),
@@ -303,28 +339,35 @@ def build_warehouse(spark: SparkSession, source_dir: str, dest_root: str | None
     ])
 
 
-def name_published_tables(spark: SparkSession, dest_root: str) -> DataFrame:
-    """Make the published build readable as ``silver.<table>`` and ``gold.<table>``.
+def set_names(spark: SparkSession, dest_root: str) -> list[tuple[str, str]]:
+    """Point ``silver.<table>`` and ``gold.<table>`` to the published build; returns the names.
 
     The names are views in the session's catalog, the quality log being
-    ``silver.data_quality_violations``. They change only when this runs after a build was
-    published. Returns ``schema_name``, ``table_name``, ``row_count`` and ``column_count``,
-    read through the names.
+    ``silver.data_quality_violations``. The catalog switches one view at a time.
     """
     build_dir = published_build(spark, dest_root)
     if build_dir is None:
         raise FileNotFoundError(f"no published build in {dest_root}")
     folders = {("silver", name): f"{build_dir}/silver/{name}" for name in SILVER_NAMES.values()}
     folders |= {("gold", name): f"{build_dir}/gold/{name}" for name in GOLD_TABLES}
-    folders["silver", "data_quality_violations"] = f"{dest_root}/quality_log"
+    folders["silver", "data_quality_violations"] = f"{build_dir}/quality_log"
     for layer in ("silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     for (layer, name), path in folders.items():
         spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
-    counted = run_all({key: (lambda k=key: spark.table(".".join(k)).count()) for key in folders})
+    return list(folders)
+
+
+def name_published_tables(spark: SparkSession, dest_root: str) -> DataFrame:
+    """Name the published build's tables, as :func:`set_names` does, and count them by name.
+
+    Returns ``schema_name``, ``table_name``, ``row_count`` and ``column_count``.
+    """
+    names = set_names(spark, dest_root)
+    counted = run_all({key: (lambda k=key: spark.table(".".join(k)).count()) for key in names})
     return spark.createDataFrame(
         [(layer, name, counted[layer, name], len(spark.table(f"{layer}.{name}").columns))
-         for layer, name in folders],
+         for layer, name in names],
         "schema_name string, table_name string, row_count bigint, column_count int")
 
 

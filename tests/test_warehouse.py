@@ -34,6 +34,14 @@ def test_build_warehouse_counts_and_publishes(spark, sf0001, tmp_path):
     assert warehouse.published_build(spark, root).endswith("/builds/b1")
 
 
+def copied(tables, folder):
+    """A copy of the raw tables that may be changed, also if the given ones may only be read."""
+    folder.mkdir()
+    for name in RAW_SCHEMAS:
+        shutil.copyfile(f"{tables}/{name}.parquet", folder / f"{name}.parquet")
+    return folder
+
+
 def _copy_with_repeated_customer(spark, source, dest):
     for name in RAW_SCHEMAS:
         df = read_raw(spark, source, name)
@@ -117,8 +125,7 @@ def test_the_build_published_last_is_read_whatever_its_id(spark, tmp_path):
 
 
 def test_a_rerun_with_the_same_id_shows_changed_input_by_name(spark, sf0001, tmp_path):
-    root, source = str(tmp_path / "warehouse"), tmp_path / "source"
-    shutil.copytree(sf0001, source)
+    root, source = str(tmp_path / "warehouse"), copied(sf0001, tmp_path / "source")
     orders = spark.read.parquet(f"{sf0001}/market_orders.parquet")
     for keep in (orders, orders.limit(100)):
         if keep is not orders:
@@ -129,3 +136,64 @@ def test_a_rerun_with_the_same_id_shows_changed_input_by_name(spark, sf0001, tmp
                  for r in warehouse.name_published_tables(spark, root).collect()}
         assert len(named) == 20 and named["gold", "dim_date"] == (1827, 12)
         assert spark.sql("SELECT count(*) FROM gold.fact_orders").first()[0] == keep.count()
+
+
+def _stop_in_gold(*args, **kwargs):
+    raise RuntimeError("stopped")
+
+
+def test_a_resumed_run_never_publishes_tables_of_earlier_inputs(spark, sf0001, tmp_path, monkeypatch):
+    root, source = str(tmp_path / "warehouse"), copied(sf0001, tmp_path / "source")
+    with monkeypatch.context() as stopping:
+        stopping.setattr(warehouse, "write_gold", _stop_in_gold)
+        with pytest.raises(RuntimeError):
+            warehouse.build_warehouse(spark, str(source), root, AS_OF, run_id="r")
+        fewer = spark.read.parquet(f"{sf0001}/market_orders.parquet").limit(100).toPandas()
+        (source / "market_orders.parquet").unlink()
+        fewer.to_parquet(source / "market_orders.parquet")
+        stopping.setattr(warehouse, "write_silver", _stop_in_gold)
+        with pytest.raises(RuntimeError):
+            warehouse.build_warehouse(spark, str(source), root, AS_OF, run_id="r")
+    got = counts(warehouse.build_warehouse(spark, str(source), root, AS_OF, run_id="r", resume=True))
+    assert got["silver", "orders"] == got["gold", "fact_orders"] == 100
+
+
+def test_a_resumed_run_keeps_finished_tables_of_the_same_inputs(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path / "warehouse")
+    with monkeypatch.context() as stopping:
+        stopping.setattr(warehouse, "write_gold", _stop_in_gold)
+        with pytest.raises(RuntimeError):
+            warehouse.build_warehouse(spark, sf0001, root, AS_OF, run_id="r")
+    written = []
+    write = warehouse.write_table
+    monkeypatch.setattr(warehouse, "write_table", lambda df, path, *a, **k: written.append(path) or write(df, path, *a, **k))
+    for _ in range(2):
+        warehouse.build_warehouse(spark, sf0001, root, AS_OF, run_id="r", resume=True)
+        assert not [path for path in written if "/silver/" in path]
+    assert sum("/gold/" in path for path in written) == 10 and sum("/quality_log" in path for path in written) == 1
+    assert warehouse.published_build(spark, root).endswith("/builds/r")
+
+
+def test_a_failed_build_leaves_every_name_as_it_was(spark, sf0001, tmp_path, monkeypatch):
+    root, source = str(tmp_path / "warehouse"), copied(sf0001, tmp_path / "source")
+    warehouse.build_warehouse(spark, str(source), root, AS_OF, name_tables=True)
+
+    def named():
+        return {(layer, name): sorted(map(str, spark.table(f"{layer}.{name}").collect()))
+                for layer, name in [*(("gold", t) for t in warehouse.GOLD_TABLES),
+                                    ("silver", "orders"), ("silver", "data_quality_violations")]}
+
+    before = named()
+    # A later day on fewer orders, which breaks more checks.
+    fewer = spark.read.parquet(f"{sf0001}/market_orders.parquet").limit(100).toPandas()
+    (source / "market_orders.parquet").unlink()
+    fewer.to_parquet(source / "market_orders.parquet")
+    later = AS_OF + dt.timedelta(days=1)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(warehouse, "write_gold", _stop_in_gold)
+        with pytest.raises(RuntimeError):
+            warehouse.build_warehouse(spark, str(source), root, later, name_tables=True)
+    assert named() == before
+    warehouse.build_warehouse(spark, str(source), root, later, name_tables=True)
+    days = {r.run_date for r in spark.table("silver.data_quality_violations").select("run_date").collect()}
+    assert days == {AS_OF.date(), later.date()} and spark.table("gold.fact_orders").count() == 100
