@@ -16,6 +16,7 @@ from bazaar.plans import quarantine, warehouse
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS
 from bazaar.sources.tables import read_raw, read_table
+from bazaar.streaming import expiring
 from bazaar.streaming import orders as stream_orders
 from bazaar.streaming import reviews as stream_reviews
 
@@ -500,6 +501,11 @@ def stream_daily_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_orders.stream_daily_order_kpis(spark, source_dir)
 
 
+def stream_daily_order_kpis_with_expiry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same daily figures with order state that expires 90 days after purchase."""
+    return expiring.stream_daily_order_kpis_with_expiry(spark, source_dir, expiry_days=90)
+
+
 def stream_hourly_orders_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per purchase hour and customer state from the order stream."""
     return stream_orders.stream_hourly_orders_by_state(spark, source_dir)

@@ -92,3 +92,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
                   if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from bazaar.schemas import RAW_SCHEMAS
 from bazaar.session import subfolders
+from bazaar.streaming import expiring
 from bazaar.streaming import orders as stream_orders
 from bazaar.streaming import reviews as stream_reviews
 from bazaar.streaming.common import batch_writer, latest_versions
@@ -57,6 +58,37 @@ def test_daily_order_kpis_with_lines_first_and_late_orders(spark, sf001, tmp_pat
     assert_same_rows(rows_of_spark(result), rows_of_duck(duck(sf001), DAILY_SQL), "daily")
 
 
+@pytest.mark.parametrize("expiry_days", [1, 90])
+def test_expiring_order_state_loses_nothing(spark, sf0001, tmp_path, expiry_days):
+    src, work = tmp_path / "src", str(tmp_path / "work")
+    orders = load(sf0001, "market_orders").sort_values("order_purchase_timestamp")
+    items = load(sf0001, "order_items").merge(orders[["order_id", "order_purchase_timestamp"]], how="left")
+    items = items.sort_values("order_purchase_timestamp").drop(columns="order_purchase_timestamp")
+    n, m = len(orders) // 5, len(items) // 5
+    # Every seventh order comes two waves late; lines of the first fifth come first, those of the last fifth
+    # partly a wave before their orders, and some lines of old orders at the very end.
+    late = orders.iloc[:4 * n:7]
+    on_time, waves = orders.drop(late.index), []
+    for k in range(5):
+        mine = on_time[on_time.index.isin(orders.index[k * n:(k + 1) * n if k < 4 else None])]
+        waves.append([pd.concat([mine, late.iloc[len(late) // 3 * (k - 2):][:len(late) // 3 + 3 * (k == 4)]]) if k > 1 else mine,
+                      items.iloc[m * k + m // 2 * (k > 0):m * (k + 1) + m // 2 if k < 4 else None]])
+    old_lines = waves[1][1].iloc[::5]
+    waves[1][1], waves[4][1] = waves[1][1].drop(old_lines.index), pd.concat([waves[4][1], old_lines])
+    assert sum(len(o) for o, _ in waves) == len(orders) and sum(len(i) for _, i in waves) == len(items)
+
+    for k, (some_orders, some_items) in enumerate(waves):
+        drop_file(src, "market_orders", k, some_orders)
+        drop_file(src, "order_items", k, some_items)
+        result = expiring.stream_daily_order_kpis_with_expiry(spark, str(src), work, expiry_days)
+    assert_same_rows(rows_of_spark(result), rows_of_duck(duck(sf0001), DAILY_SQL), "daily")
+    last = max(subfolders(spark, f"{work}/state"), key=lambda name: int(name.split("=")[1]))
+    state = spark.read.parquet(f"{work}/state/{last}")
+    # Orders of more than five years came in; only the latest ones are still open.
+    assert state.where("purchase_date IS NOT NULL").count() < len(orders) * (expiry_days + 2) / 365
+    assert spark.read.parquet(f"{work}/late").count() > 0
+
+
 def test_review_dedup_across_files_and_restarts(spark, sf0001, tmp_path):
     src, out, ckpt = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ckpt")
     reviews = load(sf0001, "order_reviews")
