@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.scratch import Scratch, prompt_cleanup
 from bazaar.llm.text import WordHasher, blocks, mixed, word_spans
 from bazaar.session import ensure_checkpoint_dir
 
@@ -193,8 +194,7 @@ def count_neighbours(texts: DataFrame, counts: DataFrame, rare: DataFrame, frequ
                               (row + classes + behind)[(behind >= 0) & (tokens != END)])
             pairs, n = np.unique(pairs, return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(words), lists(pairs >> BITS, n << BITS | pairs & ((1 << BITS) - 1), len(words))],
-                ["word", "contexts"])
+                [pa.array(words[pairs >> BITS]), pa.array(n << BITS | pairs & ((1 << BITS) - 1))], ["word", "context"])
 
         for _, data, offsets in blocks(batches, "text"):
             words, _, _ = token_hashes(data, offsets, hasher)
@@ -219,7 +219,8 @@ def count_neighbours(texts: DataFrame, counts: DataFrame, rare: DataFrame, frequ
                 ["word", "contexts"])
 
         for batch in batches:
-            words, table = unpacked(batch, classes)
+            words, row = np.unique(batch.column("word").to_numpy(), return_inverse=True)
+            table = count_table(row, batch.column("context").to_numpy(), len(words), classes)
             if len(last) and len(words) and words[0] == last[0]:
                 table[0] += held[0]
             else:
@@ -228,23 +229,27 @@ def count_neighbours(texts: DataFrame, counts: DataFrame, rare: DataFrame, frequ
             last, held = words[-1:], table[-1:]
         yield packed(last, held)
 
-    pack = lambda n, context: F.array(F.shiftleft(n, BITS).bitwiseOR(context)).alias("contexts")
+    # One row a context, so that the shuffle carries plain numbers.
     others = (rare.join(counts.select(F.col("word").alias("other"), "class"), "other")
-              .groupBy("word", (F.col("side") + F.col("class")).alias("context")).agg(F.count("*").alias("n"))
-              .select("word", pack(F.col("n"), F.col("context"))))
-    own = counts.select("word", pack(F.col("class"), F.lit(2 * classes).cast("long")))
-    return (texts.select("text").mapInArrow(count, CONTEXTS).union(others).union(own)
+              .select("word", (F.col("side") + F.col("class") + (1 << BITS)).alias("context")))
+    own = counts.select("word", F.shiftleft("class", BITS).bitwiseOR(2 * classes).alias("context"))
+    return (texts.select("text").mapInArrow(count, "word long, context long").union(others).union(own)
             .repartition("word").sortWithinPartitions("word").mapInArrow(merge, CONTEXTS))
 
 
+def count_table(row: np.ndarray, contexts: np.ndarray, rows: int, classes: int) -> np.ndarray:
+    """A row of counts by context for each word, from packed contexts and the rows they belong to."""
+    width = 2 * classes + 1
+    cells = row * width + (contexts & ((1 << BITS) - 1))
+    return np.bincount(cells, contexts >> BITS, rows * width).astype(np.int64).reshape(-1, width)
+
+
 def unpacked(batch: pa.RecordBatch, classes: int) -> tuple[np.ndarray, np.ndarray]:
     """The different words of a batch in order, and a row of counts by context for each."""
     words, row = np.unique(batch.column("word").to_numpy(), return_inverse=True)
-    contexts, width = batch.column("contexts"), 2 * classes + 1
-    values = contexts.flatten().to_numpy()
-    cells = np.repeat(row, contexts.value_lengths().to_numpy()) * width + (values & ((1 << BITS) - 1))
-    table = np.bincount(cells, values >> BITS, len(words) * width).astype(np.int64)
-    return words, table.reshape(-1, width)
+    contexts = batch.column("contexts")
+    row = np.repeat(row, contexts.value_lengths().to_numpy())
+    return words, count_table(row, contexts.flatten().to_numpy(), len(words), classes)
 
 
 def transitions(neighbours: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -330,8 +335,14 @@ def train(texts: DataFrame, classes: int = 48, slots: int = SLOTS, rounds: int =
     ``slots``, a power of two, bounds the frequent words whose counts go to every task. In each
     of the ``rounds`` every word may change its class.
     """
-    ensure_checkpoint_dir(texts.sparkSession)
-    counts = count_words(texts).checkpoint()
+    with prompt_cleanup(texts.sparkSession):
+        return _train(texts, classes, slots, rounds)
+
+
+def _train(texts: DataFrame, classes: int, slots: int, rounds: int) -> ClassModel:
+    """Each pass stores its tables and deletes those of the pass before it."""
+    scratch = Scratch(texts.sparkSession, "class-model")
+    counts = scratch.store(count_words(texts), "words")
     total = counts.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     frequent = frequent_words(counts.withColumn("class", F.lit(0)), slots)
     slot_word, slot_unit = frequent.word, np.zeros(slots, np.int16)
@@ -347,14 +358,18 @@ def train(texts: DataFrame, classes: int = 48, slots: int = SLOTS, rounds: int =
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(of), batch.column("n")],
                                              ["word", "class", "n"])
 
-    rare = rare_neighbours(texts, frequent, classes).checkpoint()
-    counts = counts.mapInArrow(start, "word long, class long, n long").checkpoint()
+    rare = scratch.store(rare_neighbours(texts, frequent, classes), "rare")
+    counts = scratch.store(counts.mapInArrow(start, "word long, class long, n long"), f"counts-{rounds}")
+    scratch.drop("words")
     for left in range(rounds, -1, -1):
         frequent = frequent_words(counts, slots)
-        neighbours = count_neighbours(texts, counts, rare, frequent, classes).checkpoint()
+        neighbours = scratch.store(count_neighbours(texts, counts, rare, frequent, classes), f"neighbours-{left}")
         follows, size = transitions(neighbours, classes)
         if left:
-            counts = moved(neighbours, follows, size).checkpoint()
+            counts = scratch.store(moved(neighbours, follows, size), f"counts-{left - 1}")
+            scratch.drop(f"counts-{left}")
+        scratch.drop(f"neighbours-{left}")
+    scratch.drop("rare")
     return ClassModel(counts, total.tokens, total.types, frequent, follows - size, unit_class[1 + FREQUENT:])
 
 
