@@ -98,3 +98,12 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job wrote itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within one file system, making the target's parent folders."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"{source} could not be moved to {target}")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
-from bazaar.session import new_run_id, subfolders
+from bazaar.session import move_folder, new_run_id, path_exists, subfolders
 
 # Field texts read as NULL, the same set pandas' CSV reader treats as missing.
 NULL_TOKENS = (
@@ -151,14 +151,22 @@ def ingest_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def ingest_raw_tables(spark: SparkSession, load_dir: str, raw_root: str) -> DataFrame:
     """Replace each raw table ``<raw_root>/<name>.parquet`` with its landed file.
 
-    Returns ``(table_name, row_count)`` counted from the written tables.
+    The new tables are written aside and take their places only when all are complete, so a
+    failed load leaves the earlier ones readable. What they replace is kept in
+    ``<raw_root>/_replaced/<time>`` until you remove it. On stores that copy files to rename them a
+    table may be missing for a moment. Returns ``(table_name, row_count)`` counted from the tables.
     """
     tables = subfolders(spark, load_dir)
     if not tables:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    targets = {name: f"{raw_root.rstrip('/')}/{name}.parquet" for name in tables}
+    root, run = raw_root.rstrip("/"), new_run_id()
+    targets = {name: f"{root}/{name}.parquet" for name in tables}
     run_all({name: (lambda n=name: ingest_table(spark, f"{load_dir}/{n}", n)
-                    .write.mode("overwrite").parquet(targets[n])) for name in tables})
+                    .write.parquet(f"{root}/_loading/{run}/{n}")) for name in tables})
+    for name, target in targets.items():
+        if path_exists(spark, target):
+            move_folder(spark, target, f"{root}/_replaced/{run}/{name}")
+        move_folder(spark, f"{root}/_loading/{run}/{name}", target)
     parts = [spark.read.parquet(targets[name]).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     return reduce(DataFrame.unionByName, parts)

@@ -88,3 +88,23 @@ def test_landed_tables_are_split_and_load_whole(spark, tmp_path):
     landing.ingest_raw_tables(spark, load_dir, str(tmp_path / "raw"))
     loaded = spark.read.parquet(str(tmp_path / "raw" / "notes.parquet"))
     assert sorted(tuple(r) for r in loaded.collect()) == sorted(rows)
+
+
+def test_a_failed_load_leaves_the_earlier_raw_tables(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+
+    def load(name, prices):
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "order_items.csv").write_text("order_id,price\n" + "".join(f"o,{p}\n" for p in prices))
+        (folder / "extra.csv").write_text("a\n1\n")
+        return landing.land_files(spark, str(folder), str(tmp_path / "landing"))[0]
+
+    landing.ingest_raw_tables(spark, load("first", ["1.5", "2"]), raw)
+    with pytest.raises(Exception):
+        # A made-up export whose price is no number.
+        landing.ingest_raw_tables(spark, load("broken", ["1", "two"]), raw)
+    assert spark.read.parquet(f"{raw}/order_items.parquet").count() == 2
+    landing.ingest_raw_tables(spark, load("second", ["1", "2", "3"]), raw)
+    assert spark.read.parquet(f"{raw}/order_items.parquet").count() == 3
+    assert spark.read.parquet(f"{raw}/extra.parquet").count() == 1
