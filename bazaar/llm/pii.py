@@ -47,7 +47,8 @@ ACCOUNT_LENGTHS = {country: length for length, countries in {
     32: "LC", 33: "RU"}.items() for country in countries.split()}
 MAIL_NAME = re.compile(r"[\w.%+-]*\Z")
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-LONGEST_MAIL_NAME = 64
+# Letters and digits of a mail name that are permuted as one number; longer names take several.
+MAIL_PIECE = 64
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 BASE_36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 
@@ -106,6 +107,17 @@ def refilled(pattern: str, digits: str) -> str:
     return "".join(next(rest) if "0" <= c <= "9" else c for c in pattern)
 
 
+def mail_name(text: str, first: int, end: int) -> str:
+    """The whole name before an at sign at ``end``, not reaching back beyond ``first``."""
+    reach = 64
+    while True:
+        before = text[max(first, end - reach):end]
+        name = MAIL_NAME.search(before)[0]
+        if len(name) < len(before) or end - reach <= first:
+            return name
+        reach *= 4
+
+
 class Pseudonyms:
     """Validates values of each kind and gives their pseudonyms; None if a value doesn't hold up."""
 
@@ -178,12 +190,16 @@ class Pseudonyms:
         letters = [c for c in name.lower() if c in BASE_36]
         if not letters:
             return None
-        number, count = int("".join(letters), 36), 36 ** len(letters)
-        number, new = self.permute(number, count, "mail"), []
-        for _ in letters:
-            number, digit = divmod(number, 36)
-            new.append(BASE_36[digit])
-        return "".join(new.pop() if c in BASE_36 else c for c in name.lower())
+        new = []
+        for at in range(0, len(letters), MAIL_PIECE):
+            piece = letters[at:at + MAIL_PIECE]
+            number, digits = self.permute(int("".join(piece), 36), 36 ** len(piece), "mail"), []
+            for _ in piece:
+                number, digit = divmod(number, 36)
+                digits.append(BASE_36[digit])
+            new += reversed(digits)
+        rest = iter(new)
+        return "".join(next(rest) if c in BASE_36 else c for c in name.lower())
 
     def find(self, text: str) -> list[tuple[str, int, int, str]]:
         """Kind, start, length and pseudonym of all personal data in a text, in order."""
@@ -195,8 +211,7 @@ class Pseudonyms:
             if text[at] == "@":
                 if not MAIL_DOMAIN.match(text, at):
                     continue
-                kind, before = "mail", text[max(end, at - LONGEST_MAIL_NAME):at]
-                value = MAIL_NAME.search(before)[0]
+                kind, value = "mail", mail_name(text, end, at)
                 at -= len(value)
             elif match := FORMATS.match(text, at):
                 kind, value = match.lastgroup, match[0]

@@ -3,6 +3,8 @@
 All personal data here is made up for the tests.
 """
 
+from hashlib import blake2b
+
 import pytest
 
 from bazaar.llm.pii import Permutation, Pseudonyms, account_digits, luhn_digit, pseudonymise, replaced
@@ -82,3 +84,35 @@ def test_documents(spark):
     phone = found[0][0][5:-4]
     assert found == [(f"call {phone} now", [5]), (None, []), (f"é {phone}", [2]), ("clean", [])]
     assert pseudonymise(docs.limit(0), b"key").count() == 0
+
+
+@pytest.mark.parametrize("length", [63, 64, 65, 100, 257, 20_000])
+def test_long_mail_names_leave_nothing_in_clear_text(length):
+    name = ("john.smith" * (length // 10 + 1))[:length - 1] + "x"
+    text = f"mail {name}@example.com now"
+    (kind, start, size, new), = Pseudonyms(b"key").find(text)
+    assert (kind, start, size) == ("mail", 5, length) and len(new) == length
+    assert "john" not in new and [c == "." for c in new] == [c == "." for c in name]
+    others = {Pseudonyms(b"key").find(text.replace("x@", f"{c}@"))[0][3] for c in "xyz"}
+    assert len(others) == 3
+
+
+def test_values_are_permuted_by_a_keyed_feistel_network():
+    """The permutation against its definition, step by step."""
+    key, count, kind = b"key", 1000, "card"
+    secret = blake2b(key, digest_size=32).digest()
+
+    def mask(turn, half):
+        return int.from_bytes(blake2b(f"{kind} {turn} 5 {half}".encode(), key=secret, digest_size=1).digest()) % 32
+
+    def once(number):
+        halves = list(divmod(number, 32))
+        for turn in range(8):
+            halves[1 - turn % 2] ^= mask(turn, halves[turn % 2])
+        return halves[0] * 32 + halves[1]
+
+    for number in range(0, count, 37):
+        expected = once(number)
+        while expected >= count:
+            expected = once(expected)
+        assert Permutation(key).forward(number, count, kind) == expected
