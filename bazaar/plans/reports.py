@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
-from bazaar.operators import approx, auditing, gold, measures, models, places, quality, reports, silver
+from bazaar.operators import approx, auditing, gold, measures, models, operations, places, quality, reports, silver
 from bazaar.plans import quarantine, warehouse
 from bazaar.plans.marketplace import Marketplace
 from bazaar.schemas import PRIMARY_KEYS
@@ -381,6 +381,32 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str,
     return reports.customer_rfm_scores(m.orders, m.customers, m.items, as_of)
 
 
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of every calendar day."""
+    m = _m(spark, source_dir)
+    return operations.daily_order_backlog(m.orders, m.calendar)
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each seller's late orders were handed over late, carried slowly or both."""
+    m = _m(spark, source_dir)
+    return operations.late_delivery_causes(m.orders, m.items)
+
+
+def revenue_change_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue changes by category, customer state and seller state."""
+    m = _m(spark, source_dir)
+    return operations.revenue_change_by_segment(m.fact_order_items, m.dim_products, m.customers, m.sellers,
+                                                m.start, m.end)
+
+
+def repeat_rate_by_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often persons order again within 180 days, by traits of their first order."""
+    m = _m(spark, source_dir)
+    return operations.repeat_rate_by_first_order(m.orders, m.items, m.payments, m.reviews, m.customers,
+                                                 m.dim_products, within_days=180)
+
+
 # builds ---------------------------------------------------------------------
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate keys, type and write the nine silver tables into a new build."""

@@ -123,3 +123,86 @@ FROM s_orders o LEFT JOIN customers c ON c.customer_id = o.customer_id
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL
   AND CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)""")
+
+DAILY_ORDER_BACKLOG = _q("""
+, o AS (
+  SELECT CAST(order_purchase_timestamp AS DATE) AS p, CAST(order_approved_at AS DATE) AS a,
+    CAST(order_delivered_carrier_date AS DATE) AS c, CAST(order_estimated_delivery_date AS DATE) AS e,
+    CAST(order_delivered_customer_date AS DATE) AS d
+  FROM s_orders WHERE order_status NOT IN ('canceled', 'unavailable')
+    AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)),
+b AS (
+  SELECT date_key, full_date, p IS NOT NULL AS open, COALESCE(c <= full_date, FALSE) AS carried,
+    COALESCE(a <= full_date, FALSE) AS approved, COALESCE(e < full_date, FALSE) AS overdue
+  FROM cal LEFT JOIN o ON p <= full_date AND (d IS NULL OR d > full_date))
+SELECT date_key, full_date, COUNT(*) FILTER (open AND NOT carried AND NOT approved) AS awaiting_approval,
+  COUNT(*) FILTER (open AND NOT carried AND approved) AS awaiting_carrier,
+  COUNT(*) FILTER (open AND carried) AS in_transit, COUNT(*) FILTER (open) AS open_orders,
+  COUNT(*) FILTER (open AND overdue) AS overdue_orders
+FROM b GROUP BY 1, 2""")
+
+LATE_DELIVERY_CAUSES = _q("""
+, late AS (
+  SELECT order_id, CAST(order_delivered_carrier_date AS DATE) AS carried,
+    datediff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS days
+  FROM s_orders WHERE order_status = 'delivered'),
+x AS (
+  SELECT seller_id, days, carried, datediff('day', CAST(MAX(shipping_limit_date) AS DATE), carried) AS handover
+  FROM late JOIN s_items USING (order_id) WHERE days > 0 AND seller_id IS NOT NULL
+  GROUP BY order_id, seller_id, days, carried)
+SELECT seller_id, COUNT(*) AS late_orders, COUNT(*) FILTER (handover >= days) AS caused_by_seller,
+  COUNT(*) FILTER (handover <= 0) AS caused_by_carrier,
+  COUNT(*) FILTER (handover > 0 AND handover < days) AS caused_by_both,
+  COUNT(*) FILTER (carried IS NULL) AS cause_unknown
+FROM x GROUP BY 1""")
+
+REVENUE_CHANGE_BY_SEGMENT = _q("""
+, l AS (
+  SELECT CAST(date_trunc('month', p.full_date) AS DATE) AS month, i.price,
+    COALESCE(t.product_category_name_english, 'unknown') AS category,
+    COALESCE(c.customer_state, 'unknown') AS customer_state, COALESCE(s.seller_state, 'unknown') AS seller_state
+  FROM s_items i JOIN s_orders o USING (order_id)
+  JOIN cal p ON p.full_date = CAST(o.order_purchase_timestamp AS DATE)
+  JOIN cal q ON q.full_date = CAST(i.shipping_limit_date AS DATE)
+  LEFT JOIN products r ON r.product_id = i.product_id
+  LEFT JOIN product_category_name_translation t ON t.product_category_name = r.product_category_name
+  LEFT JOIN customers c ON c.customer_id = o.customer_id LEFT JOIN sellers s ON s.seller_id = i.seller_id),
+g AS (
+  SELECT month, category, customer_state, seller_state, SUM(price) AS v, COUNT(*) AS n
+  FROM l GROUP BY month, CUBE (category, customer_state, seller_state)),
+h AS (SELECT * REPLACE (CAST(month + INTERVAL 1 MONTH AS DATE) AS month) FROM g)
+SELECT COALESCE(g.month, h.month) AS month, COALESCE(g.category, h.category) AS category,
+  COALESCE(g.customer_state, h.customer_state) AS customer_state, COALESCE(g.seller_state, h.seller_state) AS seller_state,
+  COALESCE(g.v, 0) AS gross_revenue, COALESCE(h.v, 0) AS previous_revenue,
+  COALESCE(g.v, 0) - COALESCE(h.v, 0) AS revenue_change, COALESCE(g.n, 0) AS lines_count,
+  COALESCE(h.n, 0) AS previous_lines
+FROM g FULL JOIN h ON g.month = h.month AND g.category IS NOT DISTINCT FROM h.category
+  AND g.customer_state IS NOT DISTINCT FROM h.customer_state AND g.seller_state IS NOT DISTINCT FROM h.seller_state
+WHERE COALESCE(g.month, h.month) BETWEEN DATE '2016-02-01' AND DATE '2020-12-31'""")
+
+REPEAT_RATE_BY_FIRST_ORDER = _q("""
+, o AS (
+  SELECT c.customer_unique_id AS person, c.customer_state, o.*, CAST(order_purchase_timestamp AS DATE) AS day,
+    row_number() OVER (PARTITION BY c.customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS place
+  FROM s_orders o JOIN customers c USING (customer_id)),
+f AS (
+  SELECT *, EXISTS (SELECT 1 FROM o n WHERE n.person = o.person AND n.place > 1
+                    AND datediff('day', o.day, n.day) <= 180) AS repeats
+  FROM o WHERE place = 1 AND datediff('day', day, (SELECT MAX(day) FROM o)) >= 180),
+v AS (
+  SELECT person, repeats, 'delivery_status' AS factor, CASE
+    WHEN order_status <> 'delivered' OR order_delivered_customer_date IS NULL THEN 'unknown'
+    WHEN CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) THEN 'late'
+    ELSE 'on_time' END AS value FROM f
+  UNION ALL SELECT person, repeats, 'customer_state', customer_state FROM f
+  UNION ALL SELECT DISTINCT person, repeats, 'review_score', COALESCE(CAST(r.review_score AS VARCHAR), 'none')
+    FROM f LEFT JOIN order_reviews r USING (order_id)
+  UNION ALL SELECT DISTINCT person, repeats, 'payment_type', COALESCE(p.payment_type, 'none')
+    FROM f LEFT JOIN order_payments p USING (order_id)
+  UNION ALL SELECT DISTINCT person, repeats, 'category', CASE WHEN i.order_id IS NULL THEN 'none'
+      ELSE COALESCE(t.product_category_name_english, 'unknown') END
+    FROM f LEFT JOIN order_items i USING (order_id) LEFT JOIN products r USING (product_id)
+    LEFT JOIN product_category_name_translation t USING (product_category_name))
+SELECT factor, value, COUNT(*) AS persons, COUNT(*) FILTER (repeats) AS repeat_persons,
+  CAST(COUNT(*) FILTER (repeats) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM v GROUP BY 1, 2""")

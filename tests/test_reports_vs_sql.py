@@ -25,6 +25,10 @@ CASES = {
     "review_response_time": reports_sql.REVIEW_RESPONSE_TIME,
     "order_status_counts": reports_sql.ORDER_STATUS_COUNTS,
     "late_delivery_orders": reports_sql.LATE_DELIVERY_ORDERS,
+    "daily_order_backlog": reports_sql.DAILY_ORDER_BACKLOG,
+    "late_delivery_causes": reports_sql.LATE_DELIVERY_CAUSES,
+    "revenue_change_by_segment": reports_sql.REVENUE_CHANGE_BY_SEGMENT,
+    "repeat_rate_by_first_order": reports_sql.REPEAT_RATE_BY_FIRST_ORDER,
 }
 
 
