@@ -158,11 +158,12 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, longest: int
     gains = bucket_gains(count_features(docs, longest), count_features(target, longest))
     weighted = with_weights(docs.select("doc_id", "text"), gains, longest)
     # Sorted into ranges, so that a row's rank is its place in its range plus the rows of earlier ranges.
+    # Finding the ranges takes a pass of its own; it runs over the stored scores, not over the texts.
     able = F.col("n_words") >= least_words
     order = (able.desc(), F.desc("score"), F.col("doc_id").asc_nulls_last())
     scored = (weighted.select("record.doc_id", "n_words", "n_features", "weight")
               .withColumn("score", F.col("weight") + F.coalesce(gumbel_noise(F.col("doc_id"), seed), F.lit(0)))
-              .repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint())
+              .checkpoint().repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint())
     sizes = scored.groupBy("part").agg(F.count_if(able).alias("n")).orderBy("part").collect()
     before = dict(zip((r.part for r in sizes), accumulate((r.n for r in sizes), initial=0)))
     drawn = percent * sum(r.n for r in sizes) // 100
