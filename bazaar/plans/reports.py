@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
-from bazaar.operators import approx, auditing, gold, measures, models, operations, places, quality, reports, silver
+from bazaar.operators import (
+    approx, auditing, gold, measures, models, operations, places, quality, references, reports, silver,
+)
 from bazaar.plans import quarantine, warehouse
 from bazaar.plans.marketplace import Marketplace
-from bazaar.schemas import PRIMARY_KEYS
+from bazaar.schemas import PRIMARY_KEYS, RAW_SCHEMAS
 from bazaar.sources.tables import read_raw, read_table
 from bazaar.streaming import expiring
 from bazaar.streaming import orders as stream_orders
@@ -407,6 +409,11 @@ def repeat_rate_by_first_order(spark: SparkSession, source_dir: str) -> DataFram
                                                  m.dim_products, within_days=180)
 
 
+def discover_table_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the raw tables refer to which keys, and how many rows are orphans."""
+    return references.table_references({name: read_raw(spark, source_dir, name) for name in RAW_SCHEMAS})
+
+
 # builds ---------------------------------------------------------------------
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate keys, type and write the nine silver tables into a new build."""
