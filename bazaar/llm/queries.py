@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,9 +110,10 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal numbers, dates and mail addresses replaced by pseudonyms.
 
     The secret key is the setting ``spark.bazaar.pseudonymKey``; runs with one key link equal
-    values. Without the setting the result is linked, but anyone can undo it.
+    values. Without the setting a run has a random key: it links equal values within itself, and
+    nobody can undo the pseudonyms.
     """
-    key = spark.conf.get("spark.bazaar.pseudonymKey", "no secret")
+    key = spark.conf.get("spark.bazaar.pseudonymKey", None) or secrets.token_hex(32)
     return pii.pseudonymise(read_table(spark, folder, "documents"), key.encode()).select(
         "record.doc_id", "record.text", "found")
 

@@ -7,7 +7,8 @@ pass through every shard in blocks. A query first goes down to the leaf that it
 By the triangle inequality another half holds nothing nearer if the query's distance to
 it exceeds that of the k-th neighbour so far. ``relaxation`` multiplies the former:
 one gives the exact search, more skips further halves and may miss neighbours. Each
-shard returns at most k + 1 entries a query, scored anew on the original vectors.
+shard returns at most k + 1 entries a query, scored anew on the original vectors. If more
+entries lie at the last distance, such as one vector at several lengths, all of them are scored first.
 
 Defined cases: vectors that are null, empty or zero or hold null or non-finite
 components take no part; vectors of other dimensions than the query's are not compared.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 LEAF = 128
 # Queries that pass through a tree together.
 BLOCK = 1024
+# Distances this close may be equal but for rounding.
+ROUNDING = 1e-7
 
 
 class VantagePointTree:
@@ -98,6 +102,32 @@ class VantagePointTree:
         return found
 
 
+    def within(self, query: np.ndarray, radius: float) -> np.ndarray:
+        """Indices of all entries at most so far from one unit query."""
+        found = []
+
+        def walk(node) -> None:
+            if isinstance(node, np.ndarray):
+                found.append(node[chords(query[None], self.units[node])[0] <= radius])
+                return
+            point, inner_end, outer_start, inner, outer = node
+            distance = chords(query[None], self.units[point:point + 1])[0, 0]
+            if distance <= radius:
+                found.append(np.array([point]))
+            if distance - inner_end <= radius:
+                walk(inner)
+            if outer_start - distance <= radius:
+                walk(outer)
+
+        walk(self.root)
+        return np.concatenate(found)
+
+
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of a with the same row of b."""
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+
+
 def chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances of all unit vectors a from all unit vectors b."""
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
@@ -138,16 +168,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, relax
 
         def search(part: pa.RecordBatch) -> pa.RecordBatch:
             asking = _matrix(part.column("embedding"))
-            found = tree.nearest(_units(asking), k + 1, relaxation)
-            row, place = np.nonzero(found >= 0)
+            units = _units(asking)
+            found = tree.nearest(units, k + 2, relaxation)
+            nearer, last = (np.sqrt(np.maximum(0, 2 - 2 * (units * tree.units[column]).sum(axis=1)))
+                            for column in (found[:, -2], found[:, -1]))
+            for tied in np.flatnonzero((found[:, -1] >= 0) & (last - nearer < ROUNDING)):
+                near = tree.within(units[tied], last[tied] + ROUNDING)
+                scores = cosines(np.broadcast_to(asking[tied], (len(near), asking.shape[1])), vectors_[near])
+                found[tied, :-1] = near[np.lexsort((first_ids[near], -scores))[:k + 1]]
+            row, place = np.nonzero(found[:, :-1] >= 0)
             entry = found[row, place]
-            a, b = asking[row], vectors_[entry]
-            scores = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+            scores = cosines(asking[row], vectors_[entry])
             return pa.RecordBatch.from_arrays(
                 [part.column("query_id").take(pa.array(row)), ids.take(pa.array(entry)), pa.array(scores)],
                 ["query_id", "ids", "score"])
 
-        vectors_ = ids = None
+        vectors_ = ids = first_ids = None
         for batch in batches:
             keys = np.stack([batch.column(c).to_numpy() for c in ("shard", "size")])
             is_query = batch.column("query_id").is_valid().to_numpy(zero_copy_only=False)
@@ -163,6 +199,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, relax
                 if held and tree is None:
                     vectors_ = np.concatenate([_matrix(x.column("embedding")) for x in held])
                     ids = pa.chunked_array([x.column("ids") for x in held]).combine_chunks()
+                    first_ids = pc.list_element(ids, 0).to_numpy()
                     tree = VantagePointTree(_units(vectors_))
                 if tree is not None:
                     for at in range(0, len(part), BLOCK):

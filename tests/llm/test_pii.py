@@ -8,6 +8,7 @@ from hashlib import blake2b
 import pytest
 
 from bazaar.llm.pii import Permutation, Pseudonyms, account_digits, luhn_digit, pseudonymise, replaced
+from bazaar.llm.queries import pseudonymised_documents
 
 
 @pytest.mark.parametrize("count", [1, 2, 10, 997, 5000])
@@ -116,3 +117,21 @@ def test_values_are_permuted_by_a_keyed_feistel_network():
         while expected >= count:
             expected = once(expected)
         assert Permutation(key).forward(number, count, kind) == expected
+
+
+def test_runs_without_a_key_link_values_and_cannot_be_undone(spark, tmp_path):
+    mail = "ann.example.long@mail.example.com"
+    spark.createDataFrame([(1, mail), (2, f"to {mail}")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+
+    def run():
+        rows = {r.doc_id: r.text for r in pseudonymised_documents(spark, str(tmp_path)).collect()}
+        assert rows[2] == f"to {rows[1]}" and rows[1] != mail
+        return rows[1]
+
+    assert run() != run()
+    spark.conf.set("spark.bazaar.pseudonymKey", "a key made up for the test")
+    try:
+        assert run() == run()
+    finally:
+        spark.conf.unset("spark.bazaar.pseudonymKey")

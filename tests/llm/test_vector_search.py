@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bazaar.llm.queries import VECTOR_RELAXATION
-from bazaar.llm.vector_search import VantagePointTree, chords, nearest_neighbours
+from bazaar.llm.vector_search import VantagePointTree, chords, cosines, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
 
@@ -66,3 +66,22 @@ def test_large_shards_keep_their_recall(spread):
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(vectors, vectors).count() == 0
+
+
+def test_one_vector_at_many_lengths(spark):
+    """Scores differ in their last bits at most; the highest come first, whatever the shard's order."""
+    dice = np.random.default_rng(7)
+    vectors = np.concatenate([np.outer(dice.permutation(1000) + 1, dice.integers(-9, 9, 8)),
+                              dice.integers(-9, 9, (500, 8))]).astype(np.float64)
+    vectors = vectors[(vectors != 0).any(axis=1)][dice.permutation(len(vectors))]
+    rows = [(i, v.tolist(), None) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q, best in found.items():
+        a = np.broadcast_to(vectors[q], vectors.shape)
+        scores = cosines(a, vectors)
+        order = np.lexsort((np.arange(len(vectors)), -scores))
+        assert best == order[order != q][:5].tolist()
+    assert len(found) == 30
