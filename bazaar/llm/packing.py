@@ -2,11 +2,13 @@
 
 Documents are tokenized once and stored, then dealt over shards. A shard keeps one
 queue per source and serves them by deficit round-robin: in each round a source is
-credited its proportion of a sequence, and sends whole documents while its credit lasts.
+credited its proportion of a sequence, and sends documents while its credit lasts. Short
+documents are sent whole; a longer one is cut where the credit ends, and its rest stays
+at the head of the queue, so that it leaves room for the other sources in every sequence.
 Credits left over are carried to the next sequence, and those a shard can't settle to
-the shards after it. Documents follow each other without gaps and are cut only where
-a sequence is full, so each sequence but the last of a shard is full; what is left at
-the end of a shard fills shorter sequences whose lengths are powers of two.
+the shards after it. Pieces follow each other without gaps, so each sequence but the last
+of a shard is full; what is left at the end of a shard fills shorter sequences whose
+lengths are powers of two.
 
 Defined cases: a null or empty text is its end token alone, a null source is a source
 of its own, and rows that repeat an id are packed each by itself.
@@ -15,6 +17,7 @@ of its own, and rows that repeat an id are packed each by itself.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import deque
 from collections.abc import Iterator, Mapping
 
@@ -28,7 +31,9 @@ from bazaar.llm.tokens import encoder, id_type
 from bazaar.session import ensure_checkpoint_dir, new_run_dir
 
 # Sequences' worth of tokens that wait in a shard's queues before it starts to serve them.
-LOOKAHEAD = 64
+LOOKAHEAD = 1024
+# A document, or what is left of it, is sent whole if it is no longer than this part of a sequence.
+WHOLE = 1 / 16
 PIECES = ("doc_id long, source string, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, tokens binary")
 
@@ -81,9 +86,9 @@ class Shard:
         self.base, self.length = number << 32, length
         self.credit: dict[str | None, list[float]] = {}
         self.queues: dict[str | None, deque] = {}
-        self.turns: list[tuple[int, int, str | None]] = []
+        self.turns: list[tuple[int, int, int, str | None]] = []
         self.waiting = self.sequence = self.filled = 0
-        self.open: list[tuple] = []
+        self.open: list[list] = []
         self.done: list[tuple] = []
 
     def join(self, source: str | None, proportion: float, owed: float) -> None:
@@ -92,49 +97,57 @@ class Shard:
         self.queues[source] = deque()
 
     def _wait(self, source: str | None) -> None:
-        """Note the round in which the source's credit covers its next document."""
+        """Note the round in which the source's credit covers its next document, or enough of a long one."""
         pay, sent, order = self.credit[source]
-        size = len(self.queues[source][0][1])
-        heapq.heappush(self.turns, (max(0, -int(-(sent + size) // pay)), order, source))
+        _, ids, start = self.queues[source][0]
+        size = min(len(ids) - start, max(1, int(self.length * WHOLE)))
+        heapq.heappush(self.turns, (max(0, math.ceil((sent + size) / pay)), order, size, source))
 
     def add(self, source: str | None, doc_id: int | None, ids: np.ndarray) -> None:
-        self.queues[source].append((doc_id, ids))
+        self.queues[source].append((doc_id, ids, 0))
         self.waiting += len(ids)
         if len(self.queues[source]) == 1:
             self._wait(source)
 
     def serve(self, until: int) -> None:
-        """Send documents, the earliest round first, until so few tokens wait."""
+        """Send what the credits cover, the earliest round first, until so few tokens wait."""
         while self.turns and self.waiting > until:
-            source = heapq.heappop(self.turns)[2]
-            doc_id, ids = self.queues[source].popleft()
-            self.credit[source][1] += len(ids)
-            self.waiting -= len(ids)
+            turn, _, size, source = heapq.heappop(self.turns)
+            pay, sent, _ = self.credit[source]
+            doc_id, ids, start = self.queues[source].popleft()
+            end = min(len(ids), start + max(size, int(turn * pay - sent)))
+            if end < len(ids):
+                self.queues[source].appendleft((doc_id, ids, end))
+            self.credit[source][1] += end - start
+            self.waiting -= end - start
             if self.queues[source]:
                 self._wait(source)
-            self._lay(doc_id, source, ids)
-
-    def _lay(self, doc_id: int | None, source: str | None, ids: np.ndarray) -> None:
-        start = 0
-        while start < len(ids):
-            part = ids[start:start + self.length - self.filled]
-            self.open.append((doc_id, source, start, part, len(ids)))
-            self.filled += len(part)
-            start += len(part)
+            self._lay(doc_id, source, ids, start, end)
+
+    def _lay(self, doc_id: int | None, source: str | None, ids: np.ndarray, start: int, end: int) -> None:
+        """Put a document's tokens from ``start`` to ``end`` behind those laid before."""
+        while start < end:
+            stop = min(end, start + self.length - self.filled)
+            if self.open and self.open[-1][2] is ids:
+                self.open[-1][4] = stop
+            else:
+                self.open.append([doc_id, source, ids, start, stop])
+            self.filled += stop - start
+            start = stop
             if self.filled == self.length:
                 self._close(self.length)
 
     def _close(self, length: int) -> None:
         """Number the first ``length`` tokens that were laid as one sequence."""
         offset, rest = 0, []
-        for doc_id, source, start, part, total in self.open:
-            taken = part[:length - offset]
-            if len(taken):
-                self.done.append((doc_id, source, start, len(taken), total, self.base + self.sequence,
-                                  offset, taken.astype("<u4").tobytes()))
-            if len(taken) < len(part):
-                rest.append((doc_id, source, start + len(taken), part[len(taken):], total))
-            offset += len(taken)
+        for doc_id, source, ids, start, end in self.open:
+            stop = min(end, start + length - offset)
+            if start < stop:
+                self.done.append((doc_id, source, start, stop - start, len(ids), self.base + self.sequence,
+                                  offset, ids[start:stop].astype("<u4").tobytes()))
+            if stop < end:
+                rest.append([doc_id, source, ids, stop, end])
+            offset += stop - start
         self.open, self.filled = rest, self.filled - length
         self.sequence += 1
 

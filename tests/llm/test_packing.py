@@ -6,9 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bazaar.llm.packing import pack
+from bazaar.llm.packing import WHOLE, Shard, pack
 from bazaar.llm.tokens import WordIds
 
 LENGTH, END = 64, 2
@@ -79,6 +80,47 @@ def test_sequences_hold_the_sources_in_proportion(spark, definition):
     assert ((parts > 32) & (parts < 96)).mean() > 0.9
 
 
+def test_long_documents_leave_room_for_other_sources(spark, definition):
+    rows = [(i, "word " * (3000 if i % 4 else 1000), "a" if i % 4 else "b") for i in range(1600)]
+    pieces = pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), definition, END, 256,
+                  words_apart=True)
+    found = (pieces.groupBy("sequence_id").agg(F.sum("length").alias("all"), F.count("*").alias("pieces"), F.sum(
+        F.when(F.col("source") == "b", F.col("length")).otherwise(0)).alias("b")).where("all = 256").toPandas())
+    assert len(found) > 15_000
+    # A tenth of all tokens are of source b, so 25.6 of each sequence; it waits until it can send 16.
+    assert found.b.mean() == pytest.approx(25.6, abs=1)
+    assert (found.b <= 64).mean() > 0.9 and (found.b > 0).mean() > 0.7
+    assert found.pieces.max() <= 6
+
+
+def test_a_shard_serves_queues_as_a_plain_round_robin(definition):
+    """Against rounds that are walked through one by one."""
+    dice = random.Random(4)
+    docs = [(dice.choice("ab"), i, dice.choice([1, 3, 8, 9, 40, 200])) for i in range(300)]
+    pay = {"a": 48.0, "b": 16.0}
+    shard = Shard(0, LENGTH)
+    for source in pay:
+        shard.join(source, pay[source] / LENGTH, 0)
+    for source, doc_id, size in docs:
+        shard.add(source, doc_id, np.full(size, doc_id, np.uint16))
+    shard.finish()
+    found = [i for piece in shard.done for i in np.frombuffer(piece[-1], "<u4").tolist()]
+
+    queues = {s: [[i, n] for source, i, n in docs if source == s] for s in pay}
+    credit, expected = dict.fromkeys(pay, 0.0), []
+    while any(queues.values()):
+        for source, queue in queues.items():
+            credit[source] += pay[source]
+            while queue and credit[source] >= min(queue[0][1], LENGTH * WHOLE):
+                sent = min(queue[0][1], int(credit[source]))
+                expected += [queue[0][0]] * sent
+                credit[source] -= sent
+                queue[0][1] -= sent
+                if not queue[0][1]:
+                    queue.pop(0)
+    assert found == expected
+
+
 def test_empty_table(spark, definition):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert pack(docs, definition, END).count() == 0
