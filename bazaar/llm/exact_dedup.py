@@ -3,9 +3,10 @@
 Texts are equal when they are identical after lower-casing A-Z; a null text is
 empty. Each task first elects one owner among the equal texts it has read, so a
 text repeated in a third of all rows leaves every task once. The owners are then
-partitioned by text length and content hash and sorted by both: all candidates for
-equality form one subtree, which a trie of full byte strings resolves before the
-next one begins. Spark's sort spills what does not fit in memory, subtree by subtree.
+partitioned by text length and content hash and sorted by both, so that all candidates
+for equality follow each other. Each task inserts the full byte strings that it holds into
+one compressed trie, whose terminal nodes store the owners, and passes these on before it
+reads further. Spark's sort spills what does not fit in memory.
 
 Defined cases: the owner is the row with the largest (or smallest) id, null ids last;
 of rows that repeat an id and a text, any one may be the owner.
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -87,38 +90,27 @@ def _electing(sorted_input: bool, keep_largest: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        tries: dict[tuple[int, int], RadixTrie] = {}
-        owners: dict[tuple[int, int], list[list]] = {}
-        size = 0
-
-        def release(keys) -> Iterator[pa.RecordBatch]:
-            rows = sorted(row for key in keys for row in owners.pop(key))
-            for key in keys:
-                del tries[key]
-            chosen: dict[int, list[list]] = {}
-            for row in rows:
-                chosen.setdefault(row[0], []).append(row)
-            for number, found in chosen.items():
+        trie, owners, size = RadixTrie(), [], 0
+
+        def release(rows: list[list]) -> Iterator[pa.RecordBatch]:
+            for number, found in groupby(sorted(rows, key=itemgetter(0, 1)), itemgetter(0)):
+                found = list(found)
                 batch = held[number].take(pa.array([row[1] for row in found], pa.int64()))
                 copies = pa.array([row[2] for row in found], pa.int64())
-                yield batch.set_column(batch.schema.get_field_index("group_size"),
-                                       "group_size", copies)
+                yield batch.set_column(batch.schema.get_field_index("group_size"), "group_size", copies)
 
-        def insert(batch: pa.RecordBatch) -> tuple[int, int] | None:
-            number, key = len(held), None
+        def insert(batch: pa.RecordBatch) -> list[int]:
+            """Put a batch's texts into the trie; gives the length and hash of the last one."""
+            number = len(held)
             held.append(batch)
             data, offsets = lowered(batch.column("record").field("text"))
             ids = batch.column("record").field("doc_id").to_pylist()
-            for i, (size_, hash_, copies) in enumerate(zip(
-                    batch.column("length").to_pylist(), batch.column("content_hash").to_pylist(),
-                    batch.column("group_size").to_pylist())):
-                key = size_, hash_
-                if key not in tries:
-                    tries[key], owners[key] = RadixTrie(), []
-                node = tries[key].terminal(data[offsets[i]:offsets[i + 1]])
+            for i, (*key, copies) in enumerate(zip(*(
+                    batch.column(c).to_pylist() for c in ("length", "content_hash", "group_size")))):
+                node = trie.terminal(data[offsets[i]:offsets[i + 1]])
                 if node.value is None:
-                    node.value = [number, i, copies, ids[i]]
-                    owners[key].append(node.value)
+                    node.value = [number, i, copies, ids[i], key]
+                    owners.append(node.value)
                 else:
                     node.value[2] += copies
                     if better(ids[i], node.value[3]):
@@ -126,18 +118,18 @@ def _electing(sorted_input: bool, keep_largest: bool):
             return key
 
         for batch in batches:
+            if not batch.num_rows:
+                continue
             last = insert(batch)
             size += batch.nbytes
-            if sorted_input and last is not None:
-                yield from release([key for key in tries if key != last])
-                waiting = list(release([last]))
-                held, size = [], 0
+            if sorted_input or size > WINDOW_BYTES:
+                going_on = last if sorted_input else None
+                yield from release([row for row in owners if row[4] != going_on])
+                waiting = list(release([row for row in owners if row[4] == going_on]))
+                held, trie, owners, size = [], RadixTrie(), [], 0
                 for rest in waiting:
                     insert(rest)
-            elif size > WINDOW_BYTES:
-                yield from release(list(tries))
-                held, size = [], 0
-        yield from release(list(tries))
+        yield from release(owners)
 
     return run
 
