@@ -14,6 +14,7 @@ is any non-null string; without labelled texts every document is ``und``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.schemas import extended
-from bazaar.llm.text import IS_SPACE, blocks, mixed, word_spans
+from bazaar.llm.text import IS_SPACE, blocks, mixed
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -32,6 +33,9 @@ PRIOR = 0.5
 # A language joins a document's set if it adds this much log-likelihood times log(words).
 PENALTY = 3.0
 ROUNDS = 12
+# Bytes times languages that are looked up at once, and that a block of texts holds.
+CELLS = 1 << 20
+BLOCK_CELLS = 8 << 20
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -51,39 +55,69 @@ class LanguageModel:
     languages: list[str]
     table: np.ndarray
 
-    def word_likelihoods(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def word_likelihoods(self, words: list[bytes]) -> np.ndarray:
         """The log-likelihood of each word in each language."""
-        sums = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(self.table[trigram_buckets(data)], axis=0, out=sums[1:])
-        return sums[ends] - sums[starts]
-
-    def proportions(self, logs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        data = b" ".join([b"", *words, b""])
+        # Where the white space behind each word stands.
+        spaces = np.cumsum([len(word) + 1 for word in words])
+        logs = np.zeros((len(words), len(self.languages)))
+        step = max(1, CELLS // len(self.languages))
+        for start in range(1, len(data) - 1, step):
+            end = min(start + step, len(data) - 1)
+            found = self.table[trigram_buckets(data[start - 1:end + 1])[1:-1]]
+            first, last = np.searchsorted(spaces, [start, end])
+            found[spaces[first:last] - start] = 0
+            heads = np.append(start, spaces[first:last] + 1)
+            heads = heads[heads < end] - start
+            logs[first:first + len(heads)] += np.add.reduceat(found, heads, axis=0)
+        return logs
+
+    def mixtures(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``proportions`` of texts, none of which may be without words.
+
+        Memory is needed for the different words of a text only, however often they are repeated.
+        """
+        numbers: dict[bytes, int] = {}
+        words, times, first = [], [], [0]
+        for text in texts:
+            found = Counter(text.split())
+            words += [numbers.setdefault(word, len(numbers)) for word in found]
+            times += found.values()
+            first.append(len(words))
+        return self.proportions(self.word_likelihoods(list(numbers))[words], np.array(times), np.array(first))
+
+    def proportions(self, logs: np.ndarray, times: np.ndarray,
+                    first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Proportions of the languages in each text, and which of them are in its set.
 
-        ``logs`` holds the words' log-likelihoods, ``first`` the number of words before each text,
-        none of which may be without words.
+        ``logs`` holds the log-likelihoods of each text's different words, ``times`` how often
+        each occurs in it, ``first`` the number of rows before each text.
         """
-        counts = np.diff(first)
+        rows, counts = np.diff(first), np.add.reduceat(times, first[:-1])
         top = logs.max(axis=1, keepdims=True)
         likelihood = np.exp(logs - top)
 
-        def fit(words: np.ndarray, heads: np.ndarray, sizes: np.ndarray, allowed: np.ndarray):
+        def fit(words: np.ndarray, often: np.ndarray, sizes: np.ndarray, allowed: np.ndarray):
+            heads = np.cumsum(sizes) - sizes
+            total = np.add.reduceat(often, heads)[:, None]
             shares = allowed / allowed.sum(axis=1, keepdims=True)
             for _ in range(ROUNDS):
-                joint = words * np.repeat(shares, sizes, axis=0)
-                total = np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)
-                shares = np.add.reduceat(joint / total, heads, axis=0) / sizes[:, None]
-            joint = (words * np.repeat(shares, sizes, axis=0)).sum(axis=1)
-            return shares, np.add.reduceat(np.log(np.maximum(joint, 1e-300)), heads)
+                joint = np.repeat(shares, sizes, axis=0)
+                joint *= words
+                joint *= (often / np.maximum(joint.sum(axis=1), 1e-300))[:, None]
+                shares = np.add.reduceat(joint, heads, axis=0) / total
+            joint = np.repeat(shares, sizes, axis=0)
+            joint *= words
+            return shares, np.add.reduceat(often * np.log(np.maximum(joint.sum(axis=1), 1e-300)), heads)
 
         every = np.ones((len(counts), len(self.languages)))
-        full, _ = fit(likelihood, first[:-1], counts, every)
+        full, _ = fit(likelihood, times, rows, every)
         order = np.argsort(-full, axis=1, kind="stable")
         chosen = np.zeros_like(every)
         np.put_along_axis(chosen, order[:, :1], 1, axis=1)
         shares = chosen.copy()
-        alone = np.take_along_axis(logs - top, np.repeat(order[:, :1], counts, axis=0), axis=1)[:, 0]
-        score = np.add.reduceat(alone, first[:-1])
+        alone = np.take_along_axis(logs - top, np.repeat(order[:, :1], rows, axis=0), axis=1)[:, 0]
+        score = np.add.reduceat(times * alone, first[:-1])
         growing = np.arange(len(counts))
         for size in range(1, len(self.languages)):
             growing = growing[full[growing, order[growing, size]] > 0.5 / counts[growing]]
@@ -93,9 +127,9 @@ class LanguageModel:
             np.put_along_axis(wider, order[growing, size:size + 1], 1, axis=1)
             mine = np.zeros(len(counts), bool)
             mine[growing] = True
-            sizes = counts[growing]
-            found, likelier = fit(likelihood[np.repeat(mine, counts)], np.cumsum(sizes) - sizes, sizes, wider)
-            better = likelier - score[growing] > PENALTY * np.log(sizes + 1)
+            used = np.repeat(mine, rows)
+            found, likelier = fit(likelihood[used], times[used], rows[growing], wider)
+            better = likelier - score[growing] > PENALTY * np.log(counts[growing] + 1)
             growing = growing[better]
             chosen[growing], shares[growing], score[growing] = wider[better], found[better], likelier[better]
         return shares, chosen > 0
@@ -121,11 +155,10 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, parts: int = 8) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for rows, data, offsets in blocks(batches, "text"):
-            found = trigram_buckets(data)
             for lang, a, b in zip(rows.column("lang").to_pylist(), offsets[:-1], offsets[1:]):
                 if lang not in totals:
                     totals[lang] = np.zeros(BUCKETS)
-                totals[lang] += np.bincount(found[a:b], minlength=BUCKETS)
+                totals[lang] += np.bincount(trigram_buckets(data[a:b]), minlength=BUCKETS)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -147,8 +180,7 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.select(F.struct("*").alias("record"), F.col("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in blocks(batches, "text"):
-            starts, ends, first = word_spans(data, offsets)
+        for part, data, offsets in blocks(batches, "text", BLOCK_CELLS // max(8, len(model.languages))):
             lettered = np.array([
                 bool(ASCII_LETTER.search(data, a, b)) or any(map(str.isalpha, data[a:b].decode()))
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
@@ -156,10 +188,8 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = np.full(len(lettered), UNKNOWN, object), np.zeros(len(lettered))
             sets: list[list[str]] = [[] for _ in names]
             if lettered.any():
-                sizes = np.diff(first)
-                used = np.repeat(lettered, sizes)
-                logs = model.word_likelihoods(data, starts[used], ends[used])
-                shares, chosen = model.proportions(logs, np.append(0, np.cumsum(sizes[lettered])))
+                shares, chosen = model.mixtures(
+                    [data[offsets[i]:offsets[i + 1]] for i in np.flatnonzero(lettered)])
                 best = shares.argmax(axis=1)
                 names[lettered] = np.array(model.languages, object)[best]
                 scores[lettered] = np.clip(shares.max(axis=1), 0, 1)

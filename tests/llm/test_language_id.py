@@ -1,10 +1,16 @@
 """Language prediction: held-out accuracy, mixtures and odd texts."""
 
+import math
+import random
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm.language_id import drop_unknown, train, with_languages
+from bazaar.llm import language_id
+from bazaar.llm.language_id import (BUCKETS, PENALTY, ROUNDS, LanguageModel, drop_unknown, train, trigram_buckets,
+                                    with_languages)
 from bazaar.llm.queries import document_languages
 
 
@@ -64,9 +70,65 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert np.ptp(model.table, axis=0).min() > 1
 
 
-def test_proportions_maximise_the_likelihood(model):
-    dice = np.random.default_rng(0)
-    logs = np.log(dice.random((500, len(model.languages))))
-    shares, chosen = model.proportions(logs, np.array([0, 200, 500]))
-    assert shares.sum(axis=1) == pytest.approx([1, 1])
-    assert (shares[~chosen] == 0).all()
+def plain_fit(words, allowed):
+    """Proportions of the allowed languages and the log-likelihood, word by word."""
+    shares = {k: 1 / len(allowed) for k in allowed}
+    for _ in range(ROUNDS):
+        sums = dict.fromkeys(allowed, 0.0)
+        for word in words:
+            total = sum(shares[k] * word[k] for k in allowed)
+            for k in allowed:
+                sums[k] += shares[k] * word[k] / total
+        shares = {k: sums[k] / len(words) for k in allowed}
+    return shares, sum(math.log(sum(shares[k] * word[k] for k in allowed)) for word in words)
+
+
+def plain_mixture(words, languages):
+    full, _ = plain_fit(words, range(languages))
+    order = sorted(full, key=lambda k: -full[k])
+    shares, score = plain_fit(words, order[:1])
+    for size in range(2, languages + 1):
+        wider, likelier = plain_fit(words, order[:size])
+        if full[order[size - 1]] <= 0.5 / len(words) or likelier - score <= PENALTY * math.log(len(words) + 1):
+            break
+        shares, score = wider, likelier
+    return [shares.get(k, 0) for k in range(languages)]
+
+
+def test_mixtures_match_a_plain_word_by_word_computation():
+    dice = random.Random(6)
+    table = np.log(np.random.default_rng(0).dirichlet(np.full(BUCKETS, 0.3), 4).T + 1e-6)
+    model = LanguageModel(["a", "b", "c", "d"], table)
+    vocabulary = ["".join(dice.choices("abcdeé", k=dice.randrange(1, 9))).encode() for _ in range(60)]
+    texts = [dice.choices(vocabulary[:dice.choice([5, 60])], k=dice.choice([1, 2, 30, 200])) for _ in range(25)]
+    shares, chosen = model.mixtures([b" \n".join(words) for words in texts])
+    sizes = set()
+    for words, found, used in zip(texts, shares, chosen):
+        logs = [table[trigram_buckets(b" " + word + b" ")[1:-1]].sum(axis=0) for word in words]
+        expected = plain_mixture([np.exp(log - log.max()).tolist() for log in logs], 4)
+        assert found == pytest.approx(expected, abs=1e-6)
+        assert (found[~used] == 0).all()
+        sizes.add(int(used.sum()))
+    assert len(sizes) > 1
+
+
+def test_words_are_summed_alike_in_any_number_of_steps(monkeypatch):
+    model = LanguageModel(["a", "b"], np.random.default_rng(1).random((BUCKETS, 2)))
+    words = [b"a", b"bc", b"x" * 50, "é".encode(), b"last"]
+    whole = model.word_likelihoods(words)
+    for cells in (2, 6, 14, 100):
+        monkeypatch.setattr(language_id, "CELLS", cells)
+        assert model.word_likelihoods(words) == pytest.approx(whole)
+
+
+def test_memory_for_many_languages_and_a_very_long_text():
+    """Twenty million bytes and a hundred languages take less than 600 MB."""
+    model = LanguageModel([str(i) for i in range(100)], np.random.default_rng(1).random((BUCKETS, 100)))
+    text = b" ".join(b"word%d" % (i * i % 50_021) for i in range(2_000_000))
+    assert len(text) > 19_000_000
+    tracemalloc.start()
+    try:
+        model.mixtures([text])
+        assert tracemalloc.get_traced_memory()[1] < 600e6
+    finally:
+        tracemalloc.stop()
