@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from bazaar.session import ensure_checkpoint_dir, new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}+[.,;:!?]?(?![^\x20\x09-\x0D])"
+# Letters with their marks and the full-width or native stops of scripts that set no spaces around them.
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}、。，．！？；：।؟،؛]+[.,;:!?]?(?![^\x20\x09-\x0D])"
 LEAST_QUALITY = 0.1
-# Parts of each source's order; the part that holds the end of a target goes to one task.
-SLICES = 4096
+# Parts of each source's order; the part that holds the end of a target goes to one task. Whatever
+# the texts' quality, about 1 / (SLICES * LEAST_QUALITY) of a source's texts fall into a part at most.
+SLICES = 1 << 16
 
 
 def quality(text: Column, size: Column) -> Column:
@@ -41,7 +43,8 @@ def _ordered(rows: DataFrame, text: str, doc_id: str, seed: int) -> DataFrame:
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, content), 11) + 0.5) / 2.0**53
     return (rows.withColumn("size", F.regexp_count(content, F.lit(WORD)).cast("long"))
             .withColumn("key", -F.log(unit) / quality(content, F.col("size")))
-            .withColumn("slice", F.least(F.lit(SLICES - 1), F.floor((1 - F.exp(-F.col("key"))) * SLICES))))
+            .withColumn("slice", F.least(F.lit(SLICES - 1), F.floor(
+                (1 - F.exp(-LEAST_QUALITY * F.col("key"))) * SLICES))))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
