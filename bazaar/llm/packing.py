@@ -32,8 +32,10 @@ from bazaar.session import ensure_checkpoint_dir, new_run_dir
 
 # Sequences' worth of tokens that wait in a shard's queues before it starts to serve them.
 LOOKAHEAD = 1024
-# A document, or what is left of it, is sent whole if it is no longer than this part of a sequence.
-WHOLE = 1 / 16
+# Documents up to this part of a sequence are sent whole; of a longer one, a source sends at least so
+# large a part of a sequence at once.
+WHOLE = 1 / 4
+LEAST = 1 / 16
 PIECES = ("doc_id long, source string, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, tokens binary")
 
@@ -100,7 +102,9 @@ class Shard:
         """Note the round in which the source's credit covers its next document, or enough of a long one."""
         pay, sent, order = self.credit[source]
         _, ids, start = self.queues[source][0]
-        size = min(len(ids) - start, max(1, int(self.length * WHOLE)))
+        size = len(ids) - start
+        if len(ids) > self.length * WHOLE:
+            size = min(size, max(1, int(self.length * LEAST)))
         heapq.heappush(self.turns, (max(0, math.ceil((sent + size) / pay)), order, size, source))
 
     def add(self, source: str | None, doc_id: int | None, ids: np.ndarray) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bazaar.llm.packing import WHOLE, Shard, pack
+from bazaar.llm.packing import LEAST, WHOLE, Shard, pack
 from bazaar.llm.tokens import WordIds
 
 LENGTH, END = 64, 2
@@ -106,12 +106,13 @@ def test_a_shard_serves_queues_as_a_plain_round_robin(definition):
     shard.finish()
     found = [i for piece in shard.done for i in np.frombuffer(piece[-1], "<u4").tolist()]
 
-    queues = {s: [[i, n] for source, i, n in docs if source == s] for s in pay}
+    queues = {s: [[i, n, n] for source, i, n in docs if source == s] for s in pay}
     credit, expected = dict.fromkeys(pay, 0.0), []
     while any(queues.values()):
         for source, queue in queues.items():
             credit[source] += pay[source]
-            while queue and credit[source] >= min(queue[0][1], LENGTH * WHOLE):
+            while queue and credit[source] >= (
+                    queue[0][1] if queue[0][2] <= LENGTH * WHOLE else min(queue[0][1], LENGTH * LEAST)):
                 sent = min(queue[0][1], int(credit[source]))
                 expected += [queue[0][0]] * sent
                 credit[source] -= sent
