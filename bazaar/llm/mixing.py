@@ -28,7 +28,7 @@ PLAIN_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}、。，．！？；：।؟،؛
 LEAST_QUALITY = 0.1
 # Parts of each source's order; the part that holds the end of a target goes to one task. Whatever
 # the texts' quality, about 1 / (SLICES * LEAST_QUALITY) of a source's texts fall into a part at most.
-SLICES = 1 << 16
+SLICES = 4096
 
 
 def quality(text: Column, size: Column) -> Column:
