@@ -6,16 +6,19 @@ load folder into raw Parquet tables, mapping the usual null tokens to NULL and
 casting the nine known tables to their declared types.
 
 Each table is one scan-to-write Spark job with no shuffle; no row passes
-through the driver (only file names do). Reading with ``multiLine`` is needed
-for quoted line breaks and makes each file one task, so large exports should
-arrive as several files. Landed tables are split into files of a set number of
-rows, so that loading them runs in parallel however the exports arrived.
+through the driver (only file names do). Quoted line breaks need a reader that takes a
+file as a whole, in one task. Exports above ``WHOLE_FILE_BYTES`` are therefore cut at
+the ends of records and read in parallel, see :func:`read_in_parts`. Landed tables are split into
+files of a set number of rows, so that loading them runs in parallel however the exports arrived.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 
 from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
-from bazaar.session import move_folder, new_run_id, path_exists, subfolders
+from bazaar.session import file_bytes, move_folder, new_run_id, path_exists, subfolders
 
 # Field texts read as NULL, the same set pandas' CSV reader treats as missing.
 NULL_TOKENS = (
@@ -40,6 +43,10 @@ CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll":
 
 
 ROWS_PER_LANDED_FILE = 1_000_000
+# Larger exports are read in parts of about half this size.
+WHOLE_FILE_BYTES = 64 << 20
+# A line, begun outside quotes, that ends inside a quoted field.
+OPEN_LINE = re.compile(r'(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\Z')
 
 
 class DuplicateTableName(ValueError):
@@ -78,10 +85,96 @@ def discover_csv_files(spark: SparkSession, source_dir: str,
     return found
 
 
+def stays_open(line: str, is_open: bool) -> bool:
+    """Whether a quoted field is open after a line, given whether one was before it."""
+    if '"' not in line:
+        return is_open
+    return OPEN_LINE.match(f'"{line}' if is_open else line) is not None
+
+
+def _state_of_part(lines: Iterable[str]) -> Iterator[tuple[int, bool, bool, bool]]:
+    """Lines of a part, whether the first ends with CR, and whether a field is open at
+    the end if none or one was at the start."""
+    count, returns, after_closed, after_open = 0, False, False, True
+    for line in lines:
+        returns = returns or (count == 0 and line.endswith("\r"))
+        count += 1
+        if after_closed == after_open:
+            after_closed = after_open = stays_open(line, after_open)
+        else:
+            after_closed, after_open = stays_open(line, after_closed), stays_open(line, after_open)
+    yield count, returns, after_closed, after_open
+
+
+def _rest_of_record(lines: Iterable[str]) -> tuple[list[str], bool]:
+    """The first lines of a part that begins inside a quoted field, up to the record's end, if it is there."""
+    rest = []
+    for line in lines:
+        rest.append(line)
+        if not stays_open(line, True):
+            return rest, True
+    return rest, False
+
+
+def read_in_parts(spark: SparkSession, path: str, columns: list[str],
+                  part_bytes: int = WHOLE_FILE_BYTES // 2) -> DataFrame:
+    """Read one large CSV file with a header in parallel, every field as text.
+
+    A line break ends a record unless a quoted field is open. Each part of the file first tells how it
+    changes that; then every part yields the records that begin in it. Of each part only these marks and the
+    rest of a record cut at its start pass through the driver.
+    """
+    lines = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text", conf={"textinputformat.record.delimiter": "\n",
+                                           "mapreduce.input.fileinputformat.split.maxsize": str(part_bytes)}).values()
+    parts = lines.mapPartitions(_state_of_part).collect()
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    if sum(count for count, *_ in parts) < 2:
+        # No line feeds: the file ends its lines otherwise, which Spark's own reader finds out.
+        return spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(path)
+    starts_open = [False]
+    for _, _, after_closed, after_open in parts:
+        starts_open.append(after_open if starts_open[-1] else after_closed)
+    rests = dict(lines.mapPartitionsWithIndex(
+        lambda i, part: [(i, _rest_of_record(part))] if starts_open[i] else []).collect())
+    line_end = "\r" if parts[0][1] else ""
+
+    def records(i: int, part: Iterator[str]) -> Iterator[tuple[str]]:
+        if starts_open[i]:
+            _rest_of_record(part)
+        begun: list[str] = []
+        is_open = False
+        for line in part:
+            begun.append(line)
+            is_open = stays_open(line, is_open)
+            if not is_open:
+                yield ("\n".join(begun).removesuffix(line_end),)
+                begun = []
+        if begun:
+            for j in range(i + 1, len(parts)):
+                rest, ended = rests[j]
+                begun += rest
+                if ended:
+                    break
+            yield ("\n".join(begun).removesuffix(line_end),)
+
+    def rows(i: int, part: Iterator[str]) -> Iterator[tuple[str]]:
+        # Empty lines are no records; the first record is the header.
+        return islice((r for r in records(i, part) if r[0]), 1 if i == 0 else 0, None)
+
+    fields = [f"c{i}" for i in range(len(columns))]
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "inferSchema")} | {"lineSep": "\n"}
+    found = spark.createDataFrame(lines.mapPartitionsWithIndex(rows), "record string").select(
+        F.from_csv("record", ", ".join(f"{f} string" for f in fields), options).alias("row"))
+    return found.select(*[F.col(f"row.{f}") for f in fields]).toDF(*columns)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read one CSV export with a header, every field as text (byte-order mark dropped)."""
     df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+    columns = [c.lstrip("\ufeff") for c in df.columns]
+    return read_in_parts(spark, path, columns) if file_bytes(spark, path) > WHOLE_FILE_BYTES else df.toDF(*columns)
 
 
 def _summary_schema() -> T.StructType:

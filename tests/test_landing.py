@@ -108,3 +108,33 @@ def test_a_failed_load_leaves_the_earlier_raw_tables(spark, tmp_path):
     landing.ingest_raw_tables(spark, load("second", ["1", "2", "3"]), raw)
     assert spark.read.parquet(f"{raw}/order_items.parquet").count() == 3
     assert spark.read.parquet(f"{raw}/extra.parquet").count() == 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_export_is_cut_at_record_ends_only(spark, tmp_path, line_end):
+    # Made-up fields for the test: quoted line breaks, doubled and stray quotes, and a value longer than a part.
+    fields = ['"a\nb, ""c""\n"', '5" pipe', '""', "", '"\n\n"', '"x""\n"', "plain", '"' + "long\n" * 60 + '"', '"a\r\nb"']
+    lines = ["\ufeffid,text,more"] + [f"{i},{fields[i % 9]},{fields[i * 5 % 7]}" for i in range(200)] + [""]
+    path = tmp_path / "notes.csv"
+    path.write_bytes(line_end.join(lines).encode())
+    whole = landing.read_export(spark, str(path))
+    cut = landing.read_in_parts(spark, str(path), whole.columns, part_bytes=150)
+    assert cut.rdd.getNumPartitions() > 20
+    assert cut.columns == ["id", "text", "more"] and cut.count() == 200
+    rows = sorted(map(tuple, cut.collect()), key=lambda r: int(r[0]))
+    assert rows[8][1] == "a\r\nb"
+    # Of a file with CR LF line ends, the reader of whole files turns those inside quotes into LF.
+    expected = [tuple(r) for r in whole.collect()]
+    assert rows == expected if line_end == "\n" else [
+        tuple(v and v.replace("\r", "") for v in r) for r in rows] == expected
+
+
+def test_exports_above_the_limit_are_read_in_parts(spark, tmp_path, monkeypatch):
+    write(tmp_path / "src" / "notes.csv", "k,text\n" + "".join(f'{i},"line\n{i}"\n' for i in range(2000)))
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(landing.read_in_parts, "__defaults__", (500,))
+    load_dir, _ = landing.land_files(spark, str(tmp_path / "src"), str(tmp_path / "landing"))
+    assert len(list(Path(load_dir, "notes").glob("*.csv"))) > 10
+    landing.ingest_raw_tables(spark, load_dir, str(tmp_path / "raw"))
+    loaded = spark.read.parquet(str(tmp_path / "raw" / "notes.parquet"))
+    assert sorted(map(tuple, loaded.collect())) == sorted((str(i), f"line\n{i}") for i in range(2000))
