@@ -25,8 +25,14 @@ from pyspark.sql import types as T
 
 from bazaar.concurrency import run_all
 from bazaar.schemas import RAW_SCHEMAS
-from bazaar.session import is_directory, path_exists
-from bazaar.sources.landing import CSV_READ_OPTIONS, null_tokens_to_null, type_raw_table
+from bazaar.session import file_bytes, is_directory, path_exists
+from bazaar.sources.landing import (
+    CSV_READ_OPTIONS,
+    WHOLE_FILE_BYTES,
+    null_tokens_to_null,
+    read_in_parts,
+    type_raw_table,
+)
 from bazaar.streaming.common import run_to_completion
 
 # What Spark gives of each file in a binary file stream.
@@ -70,8 +76,12 @@ def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     parts = [spark.createDataFrame([], RAW_SCHEMAS[name])]
     for header, group in files_by_header(spark, name, paths).items():
         text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(group)
-        parts.append(type_raw_table(name, null_tokens_to_null(raw)))
+        large = [path for path in group if file_bytes(spark, path) > WHOLE_FILE_BYTES]
+        raws = [read_in_parts(spark, path, list(header)) for path in large]
+        if len(large) < len(group):
+            raws.append(spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(
+                [path for path in group if path not in large]))
+        parts += [type_raw_table(name, null_tokens_to_null(raw)) for raw in raws]
     return reduce(DataFrame.unionByName, parts)
 
 
