@@ -197,3 +197,9 @@ def test_a_failed_build_leaves_every_name_as_it_was(spark, sf0001, tmp_path, mon
     warehouse.build_warehouse(spark, str(source), root, later, name_tables=True)
     days = {r.run_date for r in spark.table("silver.data_quality_violations").select("run_date").collect()}
     assert days == {AS_OF.date(), later.date()} and spark.table("gold.fact_orders").count() == 100
+
+
+def test_stored_ids_take_little_more_than_their_information(spark, tmp_path):
+    ids = spark.range(20_000).coalesce(1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    warehouse.write_table(ids, str(tmp_path / "ids"))
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 24 * 20_000
