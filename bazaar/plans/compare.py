@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.concurrency import run_all
-from bazaar.plans.warehouse import GOLD_TABLES
+from bazaar.plans.warehouse import GOLD_TABLES, write_table
 from bazaar.session import new_run_dir
 
 KEYS = {
@@ -62,7 +62,7 @@ def compare_builds(spark: SparkSession, gold_before: str, gold_after: str, out_d
     def compare(name: str) -> tuple:
         before, after = (spark.read.parquet(f"{folder}/{name}") for folder in (gold_before, gold_after))
         found = differences(before, after, KEYS.get(name))
-        found.write.partitionBy("change").parquet(f"{out_dir}/{name}")
+        write_table(found, f"{out_dir}/{name}", "errorifexists", partition_by="change")
         schema = "copies long, change string"
         n = {r.change: r.n for r in spark.read.schema(schema).parquet(f"{out_dir}/{name}")
              .groupBy("change").agg(F.sum("copies").alias("n")).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.plans import compare, warehouse
 from bazaar.schemas import RAW_SCHEMAS
@@ -54,3 +55,14 @@ def test_whole_builds(spark, sf0001, tmp_path):
     orders = there["fact_orders"]
     assert orders.changed_rows == 0 and orders.removed_rows == orders.rows_before - orders.rows_after > 0
     assert there["fact_order_items"].changed_rows is None and there["fact_daily_marketplace_kpis"].changed_rows > 0
+
+
+def test_written_differences_are_stored_small(spark, tmp_path):
+    ids = spark.range(20_000).coalesce(1).select(F.md5(F.col("id").cast("string")).alias("customer_id"))
+    for name in compare.GOLD_TABLES:
+        for build, rows in (("before", ids.limit(0)), ("after", ids if name == "dim_customers" else ids.limit(0))):
+            rows.withColumn(compare.KEYS.get(name, "customer_id"), F.col("customer_id")).write.parquet(
+                str(tmp_path / build / name))
+    compare.compare_builds(spark, str(tmp_path / "before"), str(tmp_path / "after"), str(tmp_path / "out"))
+    files = (tmp_path / "out" / "dim_customers" / "change=added").glob("*.parquet")
+    assert sum(f.stat().st_size for f in files) < 24 * 20_000
