@@ -9,7 +9,7 @@ import pytest
 from golden import golden_raw
 from pyspark.sql import functions as F
 
-from bazaar.operators import auditing
+from bazaar.operators import auditing, models
 from bazaar.operators.places import standard_city
 from bazaar.operators.quality import quality_report
 from bazaar.plans import quarantine, reports
@@ -84,3 +84,24 @@ def test_delivery_estimates_beat_the_median(spark, sf001):
     errors = timed.join(estimates, "order_id").agg(
         F.avg(F.abs(F.col("days") - F.col("expected_days"))), F.avg(F.abs(F.col("days") - median))).first()
     assert errors[0] <= 0.85 * errors[1]
+
+
+def test_delivery_estimates_learn_from_orders_without_lines_and_customer(spark):
+    day = dt.datetime(2019, 1, 1)
+    delivered = [(f"o{i}", f"c{i}", "delivered", day, day + dt.timedelta(days=4 + i % 3), day + dt.timedelta(days=20))
+                 for i in range(6)]
+    # Order o6 has neither lines nor a customer record, so it has no states and no route.
+    lone = ("o6", "gone", "delivered", day, day + dt.timedelta(days=5), day + dt.timedelta(days=20))
+    new = [(o, c, "created", dt.datetime(2019, 8, 1), None, dt.datetime(2019, 8, 21))
+           for o, c in (("n1", "c1"), ("n2", "gone"))]
+    orders = spark.createDataFrame([*delivered, lone, *new], """order_id string, customer_id string,
+        order_status string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz,
+        order_estimated_delivery_date timestamp_ntz""")
+    items = spark.createDataFrame([(f"o{i}", "s1", 5.0, 1.0) for i in range(6)],
+                                  "order_id string, seller_id string, price double, freight_value double")
+    customers = spark.createDataFrame([(f"c{i}", "SP") for i in range(6)], "customer_id string, customer_state string")
+    sellers = spark.createDataFrame([("s1", "RJ")], "seller_id string, seller_state string")
+    estimates = {r.order_id: r.expected_days for r in
+                 models.delivery_time_estimates(orders, items, customers, sellers).collect()}
+    assert sorted(estimates) == ["n1", "n2"]
+    assert all(3 < days < 7 for days in estimates.values())
